@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.plans import behaviour, membership, sales
+from tillpoint.operators.catalog import open_database, quote
+from tillpoint.plans import behaviour, membership, sales, uploads
 from tillpoint.sources.tables import Tables
 
 
@@ -198,3 +199,100 @@ def online_share_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_members_by_name(spark: SparkSession, data_dir: str, q: str = "ma") -> DataFrame:
     return membership.find_members_by_name(_t(spark, data_dir).members, q)
+
+
+# --- upload files ------------------------------------------------------------
+
+def _persist(spark: SparkSession, df: DataFrame, database: str, name: str) -> DataFrame:
+    table = f"{quote(database)}.{name}"
+    df.write.format("parquet").saveAsTable(table)
+    return spark.table(table)
+
+
+def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    database = open_database(spark, "uploads")
+    return uploads.create_upload_tables(spark, _t(spark, data_dir).upload_lines, database)
+
+
+def read_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.read_upload_files(_t(spark, data_dir).upload_lines)
+
+
+def infer_upload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.infer_upload_columns(_t(spark, data_dir).upload_lines)
+
+
+def upload_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    database = open_database(spark, "uploads")
+    report = uploads.upload_file_report(_t(spark, data_dir).upload_lines)
+    return _persist(spark, report, database, "upload_file_report")
+
+
+def quarantine_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    database = open_database(spark, "uploads")
+    bad = uploads.quarantine_upload_lines(_t(spark, data_dir).upload_lines)
+    return _persist(spark, bad, database, "quarantined_lines")
+
+
+def import_member_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    database = open_database(spark, "uploads")
+    table = uploads.import_uploads(
+        spark, _t(spark, data_dir).upload_lines, "members", f"{quote(database)}.members_import"
+    )
+    return uploads.ordered_columns(spark.table(table), uploads.MEMBER_IMPORT_COLUMNS)
+
+
+def import_purchase_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    database = open_database(spark, "uploads")
+    table = uploads.import_uploads(
+        spark, _t(spark, data_dir).upload_lines, "purchases", f"{quote(database)}.purchases_import"
+    )
+    return uploads.ordered_columns(spark.table(table), uploads.PURCHASE_IMPORT_COLUMNS)
+
+
+def add_upload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    database = open_database(spark, "uploads")
+    return uploads.add_upload_columns(spark, _t(spark, data_dir).upload_lines, database)
+
+
+def resume_member_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import member files two per commit, stopping after the first commit, then resume until done."""
+    database = open_database(spark, "uploads")
+    lines = _t(spark, data_dir).upload_lines
+    table, ledger = f"{quote(database)}.members_import", f"{quote(database)}.loaded_files"
+    uploads.resume_member_import(spark, lines, table, ledger, files_per_commit=2, stop_after_commits=1)
+    while uploads.resume_member_import(spark, lines, table, ledger, files_per_commit=2) > 0:
+        pass
+    return uploads.ordered_columns(spark.table(table), uploads.MEMBER_IMPORT_COLUMNS)
+
+
+def reimport_uploads_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append-import once, then re-import in overwrite mode twice; the table holds each row once."""
+    database = open_database(spark, "uploads")
+    lines = _t(spark, data_dir).upload_lines
+    table = uploads.import_uploads(spark, lines, "members", f"{quote(database)}.members_import")
+    for _ in range(2):
+        uploads.reimport_uploads_overwrite(spark, lines, table)
+    return uploads.ordered_columns(spark.table(table), uploads.MEMBER_IMPORT_COLUMNS)
+
+
+def import_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    database = open_database(spark, "uploads")
+    return uploads.import_and_report(spark, _t(spark, data_dir).upload_lines, database)
+
+
+def new_member_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return uploads.new_member_uploads(spark, t.upload_lines, t.members)
+
+
+def upsert_member_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    database = open_database(spark, "uploads")
+    merged = uploads.upsert_member_uploads(spark, t.upload_lines, t.members)
+    return _persist(spark, merged, database, "members")
+
+
+def upload_changes_vs_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return uploads.upload_changes_vs_table(spark, t.upload_lines, t.members)
