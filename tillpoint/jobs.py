@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.operators.catalog import open_database, quote
-from tillpoint.plans import behaviour, membership, sales, uploads
+from tillpoint.operators.catalog import open_database, quote, replace_rows
+from tillpoint.plans import behaviour, changes, membership, quality, sales, uploads
+from tillpoint.session import new_run_dir
 from tillpoint.sources.tables import Tables
 
 
@@ -296,3 +297,90 @@ def upsert_member_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_changes_vs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return uploads.upload_changes_vs_table(spark, t.upload_lines, t.members)
+
+
+# --- purchase log maintenance --------------------------------------------------
+
+DEFAULT_AS_OF = "2026-01-01 00:00:00"
+
+
+def current_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    database = open_database(spark, "purchases")
+    return _persist(spark, quality.current_purchases(_t(spark, data_dir).purchases), database, "current_purchases")
+
+
+def purchase_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.purchase_corrections(_t(spark, data_dir).purchases)
+
+
+def resent_purchase_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.resent_purchase_rows(_t(spark, data_dir).purchases)
+
+
+def purchase_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return quality.purchase_quality_issues(t.purchases, t.members)
+
+
+def profile_purchase_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.profile_purchase_columns(_t(spark, data_dir).purchases)
+
+
+def enrich_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    database = open_database(spark, "purchases")
+    wide = quality.enrich_purchases(t.purchases, t.members, t.postal_areas)
+    return _persist(spark, wide, database, "enriched_purchases")
+
+
+def purchases_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return quality.purchases_as_of(_t(spark, data_dir).purchases, as_of)
+
+
+def export_purchases_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    out_dir = new_run_dir(spark, "purchases_by_month")
+    return quality.export_purchases_by_month(_t(spark, data_dir).purchases, out_dir)
+
+
+# --- member records ------------------------------------------------------------
+
+def member_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    database = open_database(spark, "members")
+    issues = membership.member_quality_issues(t.members, t.postal_areas)
+    return _persist(spark, issues, database, "member_quality_issues")
+
+
+def standardize_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    database = open_database(spark, "members")
+    return _persist(spark, membership.standardize_members(t.members, t.postal_areas), database, "members_clean")
+
+
+def _members_table(spark: SparkSession, data_dir: str, database: str) -> str:
+    """A catalog copy of the member master to apply changes to."""
+    table = f"{quote(database)}.members"
+    _t(spark, data_dir).members.select("member_id", *changes.FIELDS).write.format("parquet").saveAsTable(table)
+    return table
+
+
+def apply_member_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the change feed into a members table and return the current records."""
+    t = _t(spark, data_dir)
+    database = open_database(spark, "members")
+    table = _members_table(spark, data_dir, database)
+    spark.sql(f"ALTER TABLE {table} ADD COLUMNS (last_change_id BIGINT)")
+    merged = changes.apply_member_updates(t.members, t.member_updates)
+    replace_rows(spark, merged, table)
+    return spark.table(table)
+
+
+def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    database = open_database(spark, "members")
+    return _persist(spark, changes.member_history(t.members, t.member_updates), database, "member_history")
+
+
+def members_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return changes.members_as_of(changes.member_history(t.members, t.member_updates), as_of)

@@ -393,6 +393,109 @@ SELECT interest, count(*) AS n_members, count(r.rev) AS n_buyers, CAST(coalesce(
 FROM t LEFT JOIN r USING (member_id) WHERE interest IS NOT NULL GROUP BY 1
 """
 
+
+CURRENT_PURCHASES_SQL = f"""
+WITH {CURRENT},
+c AS (SELECT purchase_id, CAST(count(DISTINCT recorded_at) AS INTEGER) AS n_versions,
+             CAST(count(*) AS INTEGER) AS n_copies FROM purchases GROUP BY 1)
+SELECT cur.*, c.n_versions, c.n_copies FROM cur JOIN c USING (purchase_id)
+"""
+
+STATUS_LABEL = "upper(substr(trim({0}), 1, 1)) || lower(substr(trim({0}), 2))"
+
+PURCHASE_CORRECTIONS_SQL = f"""
+WITH v AS (SELECT DISTINCT purchase_id, recorded_at, status, list_price FROM purchases),
+g AS (SELECT purchase_id, count(*) AS n, min(recorded_at) AS fr, max(recorded_at) AS lr,
+             arg_min(status, recorded_at) AS fs, arg_max(status, recorded_at) AS ls,
+             arg_min(list_price, recorded_at) AS fp, arg_max(list_price, recorded_at) AS lp
+      FROM v GROUP BY 1)
+SELECT purchase_id, fr AS first_recorded_at, lr AS last_recorded_at,
+       {STATUS_LABEL.format('fs')} AS first_status, {STATUS_LABEL.format('ls')} AS last_status,
+       CAST(round(fp * 100) AS BIGINT) AS first_price_cents, CAST(round(lp * 100) AS BIGINT) AS last_price_cents
+FROM g WHERE n >= 2 AND (lower(trim(fs)) <> lower(trim(ls)) OR fp <> lp)
+"""
+
+RESENT_PURCHASE_ROWS_SQL = """
+SELECT purchase_id, recorded_at, count(*) AS copies FROM purchases
+GROUP BY purchase_id, member_id, product_id, purchased_at, recorded_at, online_order, status, brand,
+         product_line, product_class, product_size, list_price, standard_cost
+HAVING count(*) >= 2
+"""
+
+PURCHASE_QUALITY_ISSUES_SQL = """
+WITH p AS (SELECT p.*, m.member_id AS known FROM purchases p LEFT JOIN members m ON p.member_id = m.member_id)
+SELECT DISTINCT purchase_id, recorded_at, rule FROM (
+  SELECT purchase_id, recorded_at, 'member_missing' AS rule FROM p WHERE member_id IS NULL
+  UNION ALL SELECT purchase_id, recorded_at, 'member_unknown' FROM p WHERE member_id IS NOT NULL AND known IS NULL
+  UNION ALL SELECT purchase_id, recorded_at, 'status_noncanonical' FROM p WHERE status NOT IN ('Approved', 'Cancelled')
+  UNION ALL SELECT purchase_id, recorded_at, 'brand_missing' FROM p WHERE brand IS NULL
+  UNION ALL SELECT purchase_id, recorded_at, 'cost_missing' FROM p WHERE standard_cost IS NULL
+  UNION ALL SELECT purchase_id, recorded_at, 'cost_above_price' FROM p WHERE standard_cost > list_price
+  UNION ALL SELECT purchase_id, recorded_at, 'late' FROM p WHERE epoch_us(recorded_at) - epoch_us(purchased_at) > 86400000000
+)
+"""
+
+ENRICH_PURCHASES_SQL = f"""
+WITH {CURRENT},
+pc AS (SELECT postcode, min(state_code) AS postcode_state FROM postal_areas GROUP BY 1)
+SELECT cur.purchase_id, cur.member_id, cur.purchased_at, cur.status, cur.brand, cur.list_price, cur.standard_cost,
+       m.wealth_segment, m.job_industry, m.gender, m.birth_date, pc.postcode_state, m.member_id IS NOT NULL AS member_known
+FROM cur LEFT JOIN members m ON cur.member_id = m.member_id LEFT JOIN pc ON pc.postcode = m.postcode
+"""
+
+PURCHASES_AS_OF_SQL = """
+WITH k AS (SELECT * FROM purchases WHERE recorded_at <= TIMESTAMP '2026-01-01 00:00:00'),
+latest AS (SELECT purchase_id, arg_max(recorded_at, recorded_at) AS recorded_at, arg_max(status, recorded_at) AS status,
+                  arg_max(list_price, recorded_at) AS list_price FROM k GROUP BY 1),
+later AS (SELECT purchase_id, count(DISTINCT recorded_at) AS n FROM purchases
+          WHERE recorded_at > TIMESTAMP '2026-01-01 00:00:00' GROUP BY 1)
+SELECT latest.*, CAST(coalesce(later.n, 0) AS INTEGER) AS later_versions FROM latest LEFT JOIN later USING (purchase_id)
+"""
+
+EXPORT_PURCHASES_BY_MONTH_SQL = f"""
+WITH {CURRENT}
+SELECT strftime(purchased_at, '%Y-%m') AS year_month, count(*) AS n_rows,
+       min(purchase_id) AS min_purchase_id, max(purchase_id) AS max_purchase_id
+FROM cur GROUP BY 1
+"""
+
+MEMBER_QUALITY_ISSUES_SQL = f"""
+WITH {STATES},
+m AS (SELECT m.*, lower(trim(gender)) AS g,
+             EXISTS (SELECT 1 FROM postal_areas p WHERE p.postcode = m.postcode) AS pc_known,
+             EXISTS (SELECT 1 FROM states s WHERE s.k = lower(trim(m.state))) AS state_known
+      FROM members m)
+SELECT DISTINCT member_id, rule FROM (
+  SELECT member_id, 'last_name_missing' AS rule FROM m WHERE last_name IS NULL OR trim(last_name) = ''
+  UNION ALL SELECT member_id, 'gender_unknown' FROM m WHERE g IS NULL OR g NOT IN ('female', 'male', 'f', 'm')
+  UNION ALL SELECT member_id, 'birth_date_implausible' FROM m
+    WHERE birth_date IS NULL OR birth_date < DATE '1900-01-01' OR birth_date > DATE '2026-07-01'
+  UNION ALL SELECT member_id, 'email_invalid' FROM m
+    WHERE email IS NOT NULL AND NOT regexp_full_match(email, '[^ @]+@[^ @]*\\.[^ @]*')
+  UNION ALL SELECT member_id, 'postcode_unknown' FROM m WHERE postcode IS NOT NULL AND NOT pc_known
+  UNION ALL SELECT member_id, 'state_unknown' FROM m WHERE NOT state_known
+  UNION ALL SELECT member_id, 'names_untidy' FROM m WHERE first_name <> trim(first_name) OR last_name <> trim(last_name)
+)
+"""
+
+TIDY = "nullif(trim(regexp_replace({0}, '\\s+', ' ', 'g')), '')"
+
+STANDARDIZE_MEMBERS_SQL = f"""
+WITH {STATES}
+SELECT m.member_id, {TIDY.format('m.first_name')} AS first_name, {TIDY.format('m.last_name')} AS last_name,
+       CASE WHEN lower(trim(m.gender)) IN ('female', 'f', 'femal') THEN 'Female'
+            WHEN lower(trim(m.gender)) IN ('male', 'm') THEN 'Male' ELSE 'Unknown' END AS gender,
+       m.birth_date, {TIDY.format('m.job_title')} AS job_title,
+       CASE WHEN m.job_industry = 'n/a' THEN NULL ELSE m.job_industry END AS job_industry,
+       m.wealth_segment,
+       CASE WHEN m.deceased IN ('Y', 'Yes') THEN true WHEN m.deceased IN ('N', 'No') THEN false END AS deceased,
+       CASE WHEN m.owns_car IN ('Y', 'Yes') THEN true WHEN m.owns_car IN ('N', 'No') THEN false END AS owns_car,
+       lower(trim(m.email)) AS email, m.postcode, s.state_code,
+       CASE WHEN lower(trim(m.country)) IN ('avalonia', 'avl') THEN 'Avalonia' ELSE m.country END AS country,
+       m.created_at
+FROM members m LEFT JOIN states s ON s.k = lower(trim(m.state))
+"""
+
 REFERENCE_SQL = {
     "segment_purchase_totals": SEGMENT_PURCHASE_TOTALS_SQL,
     "brand_revenue": BRAND_REVENUE_SQL,
@@ -433,4 +536,13 @@ REFERENCE_SQL = {
     "member_localities": MEMBER_LOCALITIES_SQL,
     "state_postcode_mismatch": STATE_POSTCODE_MISMATCH_SQL,
     "interest_revenue": INTEREST_REVENUE_SQL,
+    "current_purchases": CURRENT_PURCHASES_SQL,
+    "purchase_corrections": PURCHASE_CORRECTIONS_SQL,
+    "resent_purchase_rows": RESENT_PURCHASE_ROWS_SQL,
+    "purchase_quality_issues": PURCHASE_QUALITY_ISSUES_SQL,
+    "enrich_purchases": ENRICH_PURCHASES_SQL,
+    "purchases_as_of": PURCHASES_AS_OF_SQL,
+    "export_purchases_by_month": EXPORT_PURCHASES_BY_MONTH_SQL,
+    "member_quality_issues": MEMBER_QUALITY_ISSUES_SQL,
+    "standardize_members": STANDARDIZE_MEMBERS_SQL,
 }
