@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.operators.catalog import open_database, quote, replace_rows
-from tillpoint.plans import behaviour, changes, membership, quality, sales, uploads
+from tillpoint.operators.catalog import open_database, quote, replace_rows, run_script
+from tillpoint.plans import approx, behaviour, changes, identity, membership, quality, sales, scripts, uploads
 from tillpoint.session import new_run_dir
-from tillpoint.sources.tables import Tables
+from tillpoint.sources.tables import Tables, table_path
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -384,3 +384,48 @@ def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def members_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, data_dir)
     return changes.members_as_of(changes.member_history(t.members, t.member_updates), as_of)
+
+
+# --- identity ------------------------------------------------------------------
+
+def duplicate_member_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.duplicate_member_pairs(_t(spark, data_dir).members)
+
+
+def member_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.member_identity_clusters(_t(spark, data_dir).members)
+
+
+def similar_name_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.similar_name_members(_t(spark, data_dir).members)
+
+
+# --- approximate and sampled -----------------------------------------------------
+
+def approx_distinct_buyers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_buyers_monthly(_t(spark, data_dir).purchases)
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_price_quantiles(_t(spark, data_dir).purchases)
+
+
+def heavy_hitter_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_hitter_members(_t(spark, data_dir).purchases)
+
+
+def sample_purchases_by_segment(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    t = _t(spark, data_dir)
+    return approx.sample_purchases_by_segment(t.purchases, t.members, seed=seed)
+
+
+# --- SQL scripts -------------------------------------------------------------------
+
+def run_sql_script(spark: SparkSession, data_dir: str, script=None) -> DataFrame:
+    """Register members and purchases as catalog tables and run a SQL script over them."""
+    database = open_database(spark, "sql")
+    for name in ("members", "purchases"):
+        spark.sql(
+            f"CREATE TABLE {quote(database)}.{name} USING parquet LOCATION '{table_path(data_dir, name)}'"
+        )
+    return run_script(spark, script or scripts.segment_revenue_script(database))

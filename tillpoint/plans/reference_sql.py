@@ -496,6 +496,38 @@ SELECT m.member_id, {TIDY.format('m.first_name')} AS first_name, {TIDY.format('m
 FROM members m LEFT JOIN states s ON s.k = lower(trim(m.state))
 """
 
+KEYS = """
+k AS (
+  SELECT member_id, 'email' AS kind, nullif(lower(trim(email)), '') AS key FROM members
+  UNION
+  SELECT member_id, 'phone', nullif(CASE WHEN regexp_replace(phone, '[^0-9]', '', 'g') LIKE '99%'
+                                         THEN '0' || substr(regexp_replace(phone, '[^0-9]', '', 'g'), 3)
+                                         ELSE regexp_replace(phone, '[^0-9]', '', 'g') END, '')
+  FROM members
+)"""
+
+DUPLICATE_MEMBER_PAIRS_SQL = f"""
+WITH {KEYS},
+p AS (SELECT a.member_id AS member_id_a, b.member_id AS member_id_b,
+             bool_or(a.kind = 'email') AS same_email, bool_or(a.kind = 'phone') AS same_phone
+      FROM k a JOIN k b ON a.kind = b.kind AND a.key = b.key AND a.member_id < b.member_id
+      WHERE a.key IS NOT NULL GROUP BY 1, 2)
+SELECT p.*, coalesce(ma.birth_date = mb.birth_date, false) AS same_birth_date,
+       coalesce(ma.first_name IS NOT NULL AND ma.last_name IS NOT NULL
+                AND lower(trim(ma.first_name)) = lower(trim(mb.first_name))
+                AND lower(trim(ma.last_name)) = lower(trim(mb.last_name)), false) AS same_name
+FROM p JOIN members ma ON ma.member_id = p.member_id_a JOIN members mb ON mb.member_id = p.member_id_b
+"""
+
+SIMILAR_NAME_MEMBERS_SQL = """
+WITH n AS (SELECT member_id, birth_date, postcode, lower(trim(first_name)) || ' ' || lower(trim(last_name)) AS name
+           FROM members WHERE first_name IS NOT NULL AND last_name IS NOT NULL
+             AND birth_date IS NOT NULL AND postcode IS NOT NULL)
+SELECT a.member_id AS member_id_a, b.member_id AS member_id_b, CAST(levenshtein(a.name, b.name) AS INTEGER) AS distance
+FROM n a JOIN n b ON a.birth_date = b.birth_date AND a.postcode = b.postcode AND a.member_id < b.member_id
+WHERE levenshtein(a.name, b.name) <= 2
+"""
+
 REFERENCE_SQL = {
     "segment_purchase_totals": SEGMENT_PURCHASE_TOTALS_SQL,
     "brand_revenue": BRAND_REVENUE_SQL,
@@ -545,4 +577,6 @@ REFERENCE_SQL = {
     "export_purchases_by_month": EXPORT_PURCHASES_BY_MONTH_SQL,
     "member_quality_issues": MEMBER_QUALITY_ISSUES_SQL,
     "standardize_members": STANDARDIZE_MEMBERS_SQL,
+    "duplicate_member_pairs": DUPLICATE_MEMBER_PAIRS_SQL,
+    "similar_name_members": SIMILAR_NAME_MEMBERS_SQL,
 }
