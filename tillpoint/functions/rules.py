@@ -105,8 +105,29 @@ def age_band(birth: str | Column, on: str | Column) -> Column:
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    """end minus start in microseconds (both TIMESTAMP_NTZ)."""
-    return F.unix_micros(_c(end).cast("timestamp")) - F.unix_micros(_c(start).cast("timestamp"))
+    """end minus start in microseconds of wall-clock time (both TIMESTAMP_NTZ).
+
+    Computed on the local values themselves, so the session time zone and its
+    daylight-saving changes never shift the result.
+    """
+    return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+
+
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_micros(col: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ value, zone-independent."""
+    return micros_between(F.lit(EPOCH_NTZ).cast("timestamp_ntz"), _c(col))
+
+
+def ntz_as_event_time(col: str | Column) -> Column:
+    """A TIMESTAMP instant whose UTC reading equals the TIMESTAMP_NTZ value.
+
+    Structured Streaming watermarks need TIMESTAMP; this keeps day windows
+    aligned with the local calendar dates whatever the session time zone.
+    """
+    return F.timestamp_micros(ntz_micros(col))
 
 
 def days_between_dates(start: str | Column, end: str | Column) -> Column:

@@ -15,6 +15,7 @@ from tillpoint.operators.catalog import open_database, quote, replace_rows, run_
 from tillpoint.plans import approx, behaviour, changes, identity, membership, quality, sales, scripts, uploads
 from tillpoint.session import new_run_dir
 from tillpoint.sources.tables import Tables, table_path
+from tillpoint.streaming import daily_revenue, incremental, member_updates, upload_import
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -429,3 +430,41 @@ def run_sql_script(spark: SparkSession, data_dir: str, script=None) -> DataFrame
             f"CREATE TABLE {quote(database)}.{name} USING parquet LOCATION '{table_path(data_dir, name)}'"
         )
     return run_script(spark, script or scripts.segment_revenue_script(database))
+
+
+# --- streams and incremental batches ------------------------------------------------
+
+def _stream_source(data_dir: str, name: str) -> str:
+    """A glob matching the table's Parquet files, usable as a file-stream source (file or folder)."""
+    return table_path(data_dir, name) + "*"
+
+def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_daily_revenue")
+    return daily_revenue.run_daily_revenue(
+        spark, _stream_source(data_dir, "purchases"), f"{run}/days", f"{run}/checkpoint"
+    )
+
+
+def stream_apply_member_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_member_updates")
+    return member_updates.run_member_updates(
+        spark, _t(spark, data_dir).members, _stream_source(data_dir, "member_updates"), f"{run}/state",
+        f"{run}/checkpoint",
+    )
+
+
+def stream_import_purchase_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_uploads")
+    database = open_database(spark, "uploads")
+    return upload_import.run_upload_import(
+        spark, _stream_source(data_dir, "upload_lines"), f"{run}/state", f"{run}/checkpoint",
+        f"{quote(database)}.purchases_import",
+    )
+
+
+def incremental_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the purchase log one recorded day at a time, then restart once to show nothing is redone."""
+    run = new_run_dir(spark, "incremental_monthly_revenue")
+    purchases = _t(spark, data_dir).purchases
+    incremental.run_incremental(spark, purchases, f"{run}/state")
+    return incremental.run_incremental(spark, purchases, f"{run}/state")

@@ -20,6 +20,7 @@ from tillpoint.functions.rules import (
     folded,
     is_approved,
     is_cancelled,
+    micros_between,
     month_start,
     to_cents,
 )
@@ -276,9 +277,7 @@ def channel_by_brand(purchases: DataFrame) -> DataFrame:
 
 def late_arrival_daily(purchases: DataFrame) -> DataFrame:
     """Per purchase day: rows, late rows (over 24 hours), late share and the largest lag."""
-    lag_us = F.unix_micros(F.col("recorded_at").cast("timestamp")) - F.unix_micros(
-        F.col("purchased_at").cast("timestamp")
-    )
+    lag_us = micros_between("purchased_at", "recorded_at")
     return (
         purchases.select(F.to_date("purchased_at").alias("purchase_date"), lag_us.alias("_lag"))
         .groupBy("purchase_date")

@@ -77,7 +77,7 @@ KNOWN_COLUMNS = {
 SOURCE_COLUMNS = [("file_name", "STRING"), ("line_no", "BIGINT")]
 
 
-def _struct(cols) -> T.StructType:
+def struct_of(cols) -> T.StructType:
     return T.StructType([T.StructField(n, T._parse_datatype_string(t.lower())) for n, t in cols])
 
 
@@ -168,7 +168,7 @@ def create_upload_tables(spark: SparkSession, lines: DataFrame, database: str) -
     out = None
     for target in sorted(targets):
         table = f"{quote(database)}.{target}"
-        create_table(spark, table, _struct(DECLARED_KEYS[target]))
+        create_table(spark, table, struct_of(DECLARED_KEYS[target]))
         d = describe_columns(spark, table)
         out = d if out is None else out.unionByName(d)
     if out is None:
@@ -240,7 +240,7 @@ def upload_rows(lines: DataFrame, target: str, files: DataFrame | None = None) -
     return wide, columns
 
 
-def _target_types(lines: DataFrame, target: str, wide: DataFrame, columns: list[str]) -> T.StructType:
+def target_types(lines: DataFrame, target: str, wide: DataFrame, columns: list[str]) -> T.StructType:
     known = dict(KNOWN_COLUMNS[target])
     unknown = [c for c in columns if c not in known]
     inferred = {}
@@ -249,7 +249,7 @@ def _target_types(lines: DataFrame, target: str, wide: DataFrame, columns: list[
         row = prof.select(*[decide_type(f"c{i}_").alias(f"c{i}") for i in range(len(unknown))]).first()
         inferred = {c: row[f"c{i}"] for i, c in enumerate(unknown)}
     cols = [(c, known.get(c) or inferred[c]) for c in columns]
-    return _struct(cols)
+    return struct_of(cols)
 
 
 def import_uploads(
@@ -257,10 +257,10 @@ def import_uploads(
 ) -> str:
     """Import all accepted `target` files into `table`, creating and extending it as needed."""
     wide, columns = upload_rows(lines, target)
-    schema = _target_types(lines, target, wide, columns)
+    schema = target_types(lines, target, wide, columns)
     key = KEY_COLUMNS[target]
     if not table_exists(spark, table):
-        create_table(spark, table, _struct(SOURCE_COLUMNS + [(key, "BIGINT")]))
+        create_table(spark, table, struct_of(SOURCE_COLUMNS + [(key, "BIGINT")]))
     add_columns(spark, table, schema)
     load_rows(spark, wide, table, mode=mode)
     return table
@@ -281,7 +281,7 @@ def ordered_columns(df: DataFrame, preferred: list[str]) -> DataFrame:
 def member_upload_rows(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """The rows a member import produces, typed, without writing a table."""
     wide, columns = upload_rows(lines, "members")
-    schema = _target_types(lines, "members", wide, columns)
+    schema = target_types(lines, "members", wide, columns)
     typed = wide.select(
         "file_name",
         "line_no",
@@ -315,11 +315,11 @@ def resume_member_import(
     key = KEY_COLUMNS["members"]
     if not table_exists(spark, table):
         create_table(
-            spark, table, _struct([("line_no", "BIGINT"), (key, "BIGINT"), ("file_name", "STRING")]),
+            spark, table, struct_of([("line_no", "BIGINT"), (key, "BIGINT"), ("file_name", "STRING")]),
             partition_by=["file_name"],
         )
     if not table_exists(spark, ledger):
-        create_table(spark, ledger, _struct([("file_name", "STRING"), ("loaded_at", "TIMESTAMP")]))
+        create_table(spark, ledger, struct_of([("file_name", "STRING"), ("loaded_at", "TIMESTAMP")]))
     done = spark.table(ledger).select("file_name")
     pending = accepted_files(lines, "members").join(done, "file_name", "left_anti")
     names = [r.file_name for r in pending.orderBy(_delivery_order()).collect()]
@@ -331,7 +331,7 @@ def resume_member_import(
         batch = names[start : start + step]
         files = spark.createDataFrame([(n, "members") for n in batch], "file_name string, target string")
         wide, columns = upload_rows(lines, "members", files)
-        add_columns(spark, table, _target_types(lines, "members", wide, columns))
+        add_columns(spark, table, target_types(lines, "members", wide, columns))
         aligned_rows(spark, wide, table).write.option("partitionOverwriteMode", "dynamic").insertInto(
             table, overwrite=True
         )
@@ -352,10 +352,10 @@ def aligned_rows(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
 def reimport_uploads_overwrite(spark: SparkSession, lines: DataFrame, table: str) -> str:
     """Replace the member import table's rows with those of all accepted files, keeping its columns."""
     wide, columns = upload_rows(lines, "members")
-    schema = _target_types(lines, "members", wide, columns)
+    schema = target_types(lines, "members", wide, columns)
     key = KEY_COLUMNS["members"]
     if not table_exists(spark, table):
-        create_table(spark, table, _struct(SOURCE_COLUMNS + [(key, "BIGINT")]))
+        create_table(spark, table, struct_of(SOURCE_COLUMNS + [(key, "BIGINT")]))
     add_columns(spark, table, schema)
     replace_rows(spark, wide, table)
     return table
