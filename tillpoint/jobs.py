@@ -12,7 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillpoint.operators.catalog import open_database, quote, replace_rows, run_script
-from tillpoint.plans import approx, behaviour, changes, identity, membership, quality, sales, scripts, uploads
+from tillpoint.plans import (
+    approx,
+    behaviour,
+    changes,
+    identity,
+    membership,
+    models,
+    quality,
+    sales,
+    scripts,
+    uploads,
+)
 from tillpoint.session import new_run_dir
 from tillpoint.sources.tables import Tables, table_path
 from tillpoint.streaming import daily_revenue, incremental, member_updates, upload_import
@@ -468,3 +479,15 @@ def incremental_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame
     purchases = _t(spark, data_dir).purchases
     incremental.run_incremental(spark, purchases, f"{run}/state")
     return incremental.run_incremental(spark, purchases, f"{run}/state")
+
+
+# --- models --------------------------------------------------------------------------
+
+def member_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return models.member_behaviour_clusters(t.purchases, t.members)
+
+
+def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return models.churn_risk_scores(t.purchases, t.members)
