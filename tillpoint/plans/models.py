@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions.rules import REPORT_DATE, brand_label, whole_years_between
 from tillpoint.operators.current import approved_current
+from tillpoint.session import cut_lineage
 
 BEHAVIOUR_FEATURES = ["recency_days", "log_frequency", "log_monetary", "online_share", "n_brands", "high_class_share"]
 CHURN_FEATURES = BEHAVIOUR_FEATURES + ["tenure_days", "age_years", "avg_gap_days", "log_recent_90d", "log_recent_30d"]
@@ -72,7 +73,8 @@ def member_behaviour_clusters(
     purchases: DataFrame, members: DataFrame, k: int = 5, seed: int = 42
 ) -> DataFrame:
     """Each buying member's behaviour cluster (k-means on standardised features)."""
-    feats = member_features(purchases, members)
+    # One row per buying member, materialised once so the fitting passes reread it.
+    feats = cut_lineage(member_features(purchases, members))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=BEHAVIOUR_FEATURES, outputCol="_raw"),
@@ -127,7 +129,8 @@ def churn_risk_scores(
 ) -> DataFrame:
     """Each buying member's probability of making no purchase in the next `horizon_days`."""
     cutoff = on - dt.timedelta(days=horizon_days)
-    model = churn_model(churn_training_set(purchases, members, cutoff, horizon_days))
+    # One row per member, materialised once so the fitting passes reread it.
+    model = churn_model(cut_lineage(churn_training_set(purchases, members, cutoff, horizon_days)))
     scored = model.transform(member_features(purchases, members, on=on))
     risk = vector_to_array("probability")[1]
     return scored.select(

@@ -72,33 +72,45 @@ def purchase_quality_issues(purchases: DataFrame, members: DataFrame) -> DataFra
 def profile_purchase_columns(purchases: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct non-null values, and min/max written as text.
 
-    One aggregation computes every column's figures; the result row is then
-    turned into one row per column.
+    Two single-row aggregations over the log: one for counts and extremes, one
+    for the exact distinct counts (which Spark plans as one shared expansion).
+    Each is turned into one row per column and the two are joined by name.
     """
     cols = purchases.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs += [
+    basic = purchases.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[a for i, c in enumerate(cols) for a in (
             F.count(F.col(c)).alias(f"_nn{i}"),
-            F.countDistinct(F.col(c)).alias(f"_nd{i}"),
             F.min(F.col(c)).cast("string").alias(f"_min{i}"),
             F.max(F.col(c)).cast("string").alias(f"_max{i}"),
-        ]
-    row = purchases.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col("_rows").alias("n_rows"),
-                (F.col("_rows") - F.col(f"_nn{i}")).alias("n_nulls"),
-                F.col(f"_nd{i}").cast("long").alias("n_distinct"),
-                F.col(f"_min{i}").alias("min_value"),
-                F.col(f"_max{i}").alias("max_value"),
-            )
-            for i, c in enumerate(cols)
-        ]
+        )],
+    )
+    basic_rows = basic.select(
+        F.explode(
+            F.array(*[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col("_rows").alias("n_rows"),
+                    (F.col("_rows") - F.col(f"_nn{i}")).alias("n_nulls"),
+                    F.col(f"_min{i}").alias("min_value"),
+                    F.col(f"_max{i}").alias("max_value"),
+                )
+                for i, c in enumerate(cols)
+            ])
+        ).alias("e")
+    ).select("e.*")
+    distinct = purchases.agg(*[F.countDistinct(F.col(c)).alias(f"_nd{i}") for i, c in enumerate(cols)])
+    distinct_rows = distinct.select(
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(c).alias("column_name"), F.col(f"_nd{i}").cast("long").alias("n_distinct"))
+                for i, c in enumerate(cols)
+            ])
+        ).alias("e")
+    ).select("e.*")
+    return basic_rows.join(distinct_rows, "column_name").select(
+        "column_name", "n_rows", "n_nulls", "n_distinct", "min_value", "max_value"
     )
-    return row.select(F.explode(entries).alias("e")).select("e.*")
 
 
 def enrich_purchases(purchases: DataFrame, members: DataFrame, postal_areas: DataFrame) -> DataFrame:
