@@ -95,11 +95,25 @@ def read_upload_files(lines: DataFrame) -> DataFrame:
 def upload_file_report(lines: DataFrame) -> DataFrame:
     """Per file: data and bad line counts, first bad line, whether it is accepted and why not."""
     checked = checked_lines(lines)
+    # The first bad line and its reason travel as one number, line_no * 2 plus 1 for
+    # a bad value, so every aggregate here is a fixed-width hash aggregate.
+    coded = F.when(
+        F.col("reason").isNotNull(),
+        F.col("line_no") * 2 + F.when(F.col("reason") == "bad_value", 1).otherwise(0),
+    )
     per_file = checked.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_data_lines"),
         F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).cast("long").alias("n_bad_lines"),
-        F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_bad_line"),
-        F.min_by("reason", F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("_line_reason"),
+        F.min(coded).alias("_first_bad"),
+    ).select(
+        "file_name",
+        "n_data_lines",
+        "n_bad_lines",
+        F.floor(F.col("_first_bad") / 2).cast("long").alias("first_bad_line"),
+        F.when(F.col("_first_bad").isNull(), F.lit(None))
+        .when(F.col("_first_bad") % 2 == 1, F.lit("bad_value"))
+        .otherwise(F.lit("field_count"))
+        .alias("_line_reason"),
     )
     head = headers(lines)
     key = F.when(F.col("target") == "members", F.lit(KEY_COLUMNS["members"])).when(
