@@ -138,3 +138,53 @@ def test_sample_is_seeded_and_near_one_percent(spark, data_dir):
     assert a == b and a != c
     total = spark.read.parquet(f"{data_dir}/purchases.parquet").select("purchase_id").distinct().count()
     assert abs(len(a) - 0.01 * total) <= 4 * math.sqrt(0.01 * total) + 5
+
+
+def test_similar_names_segment_filter_matches_all_pairs(spark):
+    import random
+
+    rng = random.Random(11)
+    letters = "abcdeéø"
+    base = ["".join(rng.choice(letters) for _ in range(rng.randrange(1, 9))) for _ in range(25)]
+    rows = []
+    for i in range(160):
+        first = rng.choice(base)
+        if rng.random() < 0.5:
+            # Made-up misspelling: up to three random edits of a shared name.
+            chars = list(first)
+            for _ in range(rng.randrange(0, 4)):
+                op = rng.randrange(3)
+                pos = rng.randrange(len(chars) + 1)
+                if op == 0:
+                    chars.insert(pos, rng.choice(letters))
+                elif chars and op == 1:
+                    del chars[min(pos, len(chars) - 1)]
+                elif chars:
+                    chars[min(pos, len(chars) - 1)] = rng.choice(letters)
+            first = "".join(chars)
+        rows.append((i, first or None, rng.choice(["", "x", "xy"]), dt_date(rng), "0001"))
+    members = spark.createDataFrame(rows, "member_id long, first_name string, last_name string, birth_date date, postcode string")
+
+    def lev(a, b):
+        prev = list(range(len(b) + 1))
+        for i, ca in enumerate(a, 1):
+            cur = [i]
+            for j, cb in enumerate(b, 1):
+                cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+            prev = cur
+        return prev[-1]
+
+    named = [(r[0], f"{r[1].strip().lower()} {r[2].strip().lower()}", r[3]) for r in rows if r[1] is not None]
+    want = {
+        (a[0], b[0], lev(a[1], b[1]))
+        for a in named for b in named
+        if a[0] < b[0] and a[2] == b[2] and lev(a[1], b[1]) <= 2
+    }
+    got = {(r.member_id_a, r.member_id_b, r.distance) for r in identity.similar_name_members(members).collect()}
+    assert got == want
+
+
+def dt_date(rng):
+    import datetime
+
+    return datetime.date(1990, 1, 1 + rng.randrange(2))

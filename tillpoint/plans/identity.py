@@ -95,24 +95,71 @@ def full_name(members: DataFrame) -> DataFrame:
     )
 
 
+def _segment_len(length: str, i: str, parts: int) -> str:
+    return f"(({length}) div {parts} + CASE WHEN {i} >= {parts} - ({length}) % {parts} THEN 1 ELSE 0 END)"
+
+
+def _segment_pos(length: str, i: str, parts: int) -> str:
+    return f"({i} * (({length}) div {parts}) + greatest(0, {i} - ({parts} - ({length}) % {parts})))"
+
+
 def similar_name_members(members: DataFrame, max_distance: int = 2) -> DataFrame:
     """Pairs with equal birth date and postcode whose full names are within `max_distance` edits.
 
-    The equi-join on (birth_date, postcode) keeps comparisons inside small
-    blocks; the length difference bounds the edit distance from below, so it
-    filters candidates before the distance is computed.
+    Candidate pairs come from an exact equi-join, never from all pairs of a
+    block.  Each name of length L is cut into max_distance + 1 segments; by
+    the pigeonhole principle a name within max_distance edits of it contains
+    one of those segments, starting at most max_distance characters away from
+    the segment's own position (the segment filter of PassJoin, Li, Deng and
+    Feng, 2011).  So the index side emits (block, L, i, segment i) and the
+    probe side emits, for every length L within max_distance of its own and
+    every segment i, the substrings at the possible shifted positions; equal
+    keys give the candidates, and the edit distance is computed only for them.
+    Names shorter than max_distance + 1 characters are matched on length alone.
     """
+    tau, parts = max_distance, max_distance + 1
     names = full_name(members).where(
         F.col("_named") & F.col("birth_date").isNotNull() & F.col("postcode").isNotNull()
-    ).withColumn("_len", F.length("full_name"))
-    a = names.select(F.col("member_id").alias("member_id_a"), "birth_date", "postcode",
-                     F.col("full_name").alias("name_a"), F.col("_len").alias("len_a"))
-    b = names.select(F.col("member_id").alias("member_id_b"), "birth_date", "postcode",
-                     F.col("full_name").alias("name_b"), F.col("_len").alias("len_b"))
-    pairs = a.join(b, ["birth_date", "postcode"]).where(
-        (F.col("member_id_a") < F.col("member_id_b")) & (F.abs(F.col("len_a") - F.col("len_b")) <= max_distance)
+    ).select("member_id", "birth_date", "postcode", "full_name", F.length("full_name").alias("len"))
+
+    seg_len, seg_pos = _segment_len("len", "i", parts), _segment_pos("len", "i", parts)
+    index = names.select(
+        "member_id", "birth_date", "postcode", "full_name", "len",
+        F.explode(
+            F.expr(
+                f"CASE WHEN len < {parts} THEN array(named_struct('i', -1, 'seg', '')) "
+                f"ELSE transform(sequence(0, {tau}), i -> named_struct('i', i, "
+                f"'seg', substring(full_name, {seg_pos} + 1, {seg_len}))) END"
+            )
+        ).alias("k"),
+    ).select(
+        F.col("member_id").alias("member_id_a"), "birth_date", "postcode",
+        F.col("full_name").alias("name_a"), F.col("len").alias("target_len"), "k.i", "k.seg",
+    )
+
+    probe_len, probe_pos = _segment_len("l", "i", parts), _segment_pos("l", "i", parts)
+    probe_keys = (
+        f"flatten(transform(filter(sequence(len - {tau}, len + {tau}), l -> l >= 0), l -> "
+        f"CASE WHEN l < {parts} THEN array(named_struct('l', l, 'i', -1, 'seg', '')) "
+        f"ELSE flatten(transform(sequence(0, {tau}), i -> "
+        f"transform(filter(sequence({probe_pos} - {tau}, {probe_pos} + {tau}), "
+        f"q -> q >= 0 AND q <= len - {probe_len}), "
+        f"q -> named_struct('l', l, 'i', i, 'seg', substring(full_name, q + 1, {probe_len}))))) END))"
+    )
+    probe = names.select(
+        "member_id", "birth_date", "postcode", "full_name", F.explode(F.expr(probe_keys)).alias("k")
+    ).select(
+        F.col("member_id").alias("member_id_b"), "birth_date", "postcode",
+        F.col("full_name").alias("name_b"), F.col("k.l").alias("target_len"), "k.i", "k.seg",
+    )
+
+    candidates = (
+        index.join(probe, ["birth_date", "postcode", "target_len", "i", "seg"])
+        .where(F.col("member_id_a") < F.col("member_id_b"))
+        .select("member_id_a", "member_id_b", "name_a", "name_b")
+        .distinct()
     )
     dist = F.levenshtein("name_a", "name_b", max_distance)
-    return pairs.select("member_id_a", "member_id_b", dist.cast("int").alias("distance")).where(
+    return candidates.select("member_id_a", "member_id_b", dist.cast("int").alias("distance")).where(
         F.col("distance") >= 0
     )
