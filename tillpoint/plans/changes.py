@@ -3,8 +3,11 @@
 Events (insert, update, delete) are applied per member in order of changed_at,
 ties broken by change_id; a change_id delivered twice counts once.
 
-The per-member state machine is expressed with window functions over the
-member's ordered events instead of a row-by-row loop:
+The current records (`apply_member_updates`) need only aggregations, so a
+member with very many events is reduced map-side.  The dated history needs
+the state before and after every event, and expresses the per-member state
+machine with window functions over the member's ordered events instead of a
+row-by-row loop:
 
 * existence after an event is the last insert/delete marker so far (falling
   back to whether the member is in the base table);
@@ -50,31 +53,61 @@ def annotated_events(members: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def apply_member_updates(members: DataFrame, updates: DataFrame) -> DataFrame:
-    """Current member records after the whole change feed, with the last applied change_id."""
-    ev = annotated_events(members, updates)
-    final_gen = F.max("gen").over(Window.partitionBy("member_id"))
-    ev = ev.withColumn("_final_gen", final_gen)
+    """Current member records after the whole change feed, with the last applied change_id.
+
+    Computed with aggregations only, so a member with a huge number of events
+    is reduced map-side instead of being sorted in one task:
+
+    * a member exists at the end when its last insert/delete is an insert (or,
+      with neither, when it is in the base table);
+    * the surviving generation starts at the first insert after the member's
+      last delete; with no delete, a base member keeps its base values and
+      every event applies, and a new member starts at its first insert;
+    * each field is the last non-null value set from that start on;
+    * the last event of a member that exists at the end is always applied, so
+      it gives last_change_id.
+    """
+    events = updates.dropDuplicates(["change_id"])
     order = F.struct(*_order())
-    in_final = F.col("valued") & (F.col("gen") == F.col("_final_gen"))
-    per_member = ev.groupBy("member_id").agg(
-        F.max_by("exists_after", order).alias("_exists"),
-        F.max("gen").alias("_gen"),
-        F.max_by("change_id", F.when(F.col("applied"), order)).alias("last_change_id"),
-        *[F.max_by(f, F.when(in_final & F.col(f).isNotNull(), order)).alias(f"_new_{f}") for f in FIELDS],
+    marker = F.col("op").isin("insert", "delete")
+    summary = events.groupBy("member_id").agg(
+        F.max(F.when(F.col("op") == "delete", order)).alias("_last_delete"),
+        F.max_by(F.col("op") == "insert", F.when(marker, order)).alias("_ends_inserted"),
+        F.max(order).alias("_last_event"),
+    )
+    after_delete = events.join(summary.select("member_id", "_last_delete"), "member_id").where(
+        (F.col("op") == "insert") & (F.col("_last_delete").isNull() | (order > F.col("_last_delete")))
     )
+    starts = after_delete.groupBy("member_id").agg(F.min(order).alias("_first_insert"))
     base = members.select("member_id", *FIELDS, F.lit(True).alias("_in_base"))
-    merged = base.join(per_member, "member_id", "full")
-    keep_base = F.coalesce(F.col("_gen"), F.lit(0)) == 0
-    exists = F.coalesce(F.col("_exists"), F.col("_in_base"), F.lit(False))
-    out = merged.where(exists).select(
+    state = (
+        summary.join(starts, "member_id", "left")
+        .join(base.select("member_id", "_in_base"), "member_id", "left")
+        .select(
+            "member_id",
+            "_ends_inserted",
+            "_last_event",
+            (F.col("_last_delete").isNull() & F.col("_in_base").isNotNull()).alias("_keep_base"),
+            "_first_insert",
+        )
+    )
+    valued = events.join(state.select("member_id", "_keep_base", "_first_insert"), "member_id").where(
+        (F.col("op") != "delete") & (F.col("_keep_base") | (order >= F.col("_first_insert")))
+    )
+    values = valued.groupBy("member_id").agg(
+        *[F.max_by(f, F.when(F.col(f).isNotNull(), order)).alias(f"_new_{f}") for f in FIELDS]
+    )
+    merged = base.join(state, "member_id", "full").join(values, "member_id", "left")
+    keep_base = F.coalesce(F.col("_keep_base"), F.col("_in_base").isNotNull())
+    exists = F.coalesce(F.col("_ends_inserted"), F.col("_in_base"), F.lit(False))
+    return merged.where(exists).select(
         "member_id",
         *[
             F.when(keep_base, F.coalesce(F.col(f"_new_{f}"), F.col(f))).otherwise(F.col(f"_new_{f}")).alias(f)
             for f in FIELDS
         ],
-        "last_change_id",
+        F.col("_last_event.change_id").alias("last_change_id"),
     )
-    return out
 
 
 def member_history(members: DataFrame, updates: DataFrame) -> DataFrame:
