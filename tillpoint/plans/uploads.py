@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillpoint.functions.typing import decide_type, profile_aggs
+from tillpoint.session import cut_lineage
 from tillpoint.operators.catalog import (
     add_columns,
     create_table,
@@ -247,11 +248,14 @@ def upload_rows(lines: DataFrame, target: str, files: DataFrame | None = None) -
     Returns the DataFrame (file_name, line_no, one column per header name) and
     the header names in the order they are first seen.
     """
-    files = files if files is not None else accepted_files(lines, target)
+    # The accepted-file list is one row per file: materialise it once rather than
+    # re-validating every line for each use below.
+    files = cut_lineage(files if files is not None else accepted_files(lines, target))
     columns = [c for t, c in _header_columns(lines, files) if t == target]
     data = parsed_data_lines(lines).join(files, ["file_name", "target"], "left_semi")
     wide = data.select("file_name", "line_no", *[field_of(c).alias(c) for c in columns])
-    return wide, columns
+    # The parsed rows feed type inference, the value check and the write: parse once.
+    return cut_lineage(wide), columns
 
 
 def target_types(lines: DataFrame, target: str, wide: DataFrame, columns: list[str]) -> T.StructType:
