@@ -134,3 +134,84 @@ def imported_rows(lines, target, columns):
                 row.append(None if v is None else types.get(c, str)(v))
             out.append(tuple(row))
     return out
+
+
+def infer_type(values) -> str:
+    """The type rule for a column's text values (None is a null)."""
+    vals = [v for v in values if v is not None]
+    if not vals:
+        return "STRING"
+    if all(v.lower() in ("true", "false") for v in vals):
+        return "BOOLEAN"
+    if all(re.fullmatch(r"-?(0|[1-9][0-9]*)", v) and -(2**63) <= int(v) < 2**63 for v in vals):
+        return "BIGINT"
+    if all(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v) for v in vals) and any("." in v for v in vals):
+        scale = max(len(v.split(".")[1]) if "." in v else 0 for v in vals)
+        ints = max(len(v.lstrip("-").split(".")[0]) for v in vals)
+        if ints + scale <= 38:
+            return f"DECIMAL({18 if ints + scale <= 18 else 38},{scale})"
+    if all(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?", v) for v in vals) and any(
+        "e" in v.lower() for v in vals
+    ):
+        return "DOUBLE"
+    if all(_is_date(v) for v in vals):
+        return "DATE"
+    if all(_is_ts(v) for v in vals):
+        return "TIMESTAMP_NTZ"
+    return "STRING"
+
+
+def inferred_columns(lines):
+    """{(target, column): (type, n_values, n_nulls)} over the well-formed lines of all files."""
+    values = {}
+    for f in analyse(lines).values():
+        for d in f["data"]:
+            if d["reason"] == "field_count":
+                continue
+            for h, v in zip(f["header"], d["fields"]):
+                values.setdefault((f["target"], h), []).append(v)
+    return {
+        k: (infer_type(vs), sum(v is not None for v in vs), sum(v is None for v in vs)) for k, vs in values.items()
+    }
+
+
+DECLARED = {"members": ["member_id"], "purchases": ["purchase_id", "member_id"]}
+
+
+def _delivery_key(name):
+    m = re.search(r"_([0-9]{8})_", name)
+    return (m.group(1) if m else "", name)
+
+
+def added_columns(lines):
+    """[(target, file, column, type)] columns accepted files add, in delivery order."""
+    files = analyse(lines)
+    have = {t: set(cs) for t, cs in DECLARED.items()}
+    out = []
+    for name in sorted(files, key=_delivery_key):
+        f = files[name]
+        if not f["report"]["accepted"] or f["target"] not in have:
+            continue
+        for i, h in enumerate(f["header"]):
+            if h not in have[f["target"]]:
+                have[f["target"]].add(h)
+                out.append((f["target"], name, h, infer_type([d["fields"][i] for d in f["data"]])))
+    return out
+
+
+MEMBER_FIELDS = ["first_name", "last_name", "gender", "birth_date", "email", "phone", "postcode", "state",
+                 "wealth_segment"]
+
+
+def member_upload_records(lines):
+    """[(file_name, line_no, header, {column: typed value})] of accepted member files."""
+    out = []
+    for name, f in analyse(lines).items():
+        if f["target"] != "members" or not f["report"]["accepted"]:
+            continue
+        for d in f["data"]:
+            vals = {}
+            for h, v in zip(f["header"], d["fields"]):
+                vals[h] = None if v is None else MEMBER_TYPES.get(h, str)(v)
+            out.append((name, d["line_no"], f["header"], vals))
+    return out
