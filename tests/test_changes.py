@@ -67,3 +67,21 @@ def test_delete_then_insert_recreates_with_insert_values(spark):
     assert [(h.version, h.wealth_segment, h.valid_to is None) for h in hist] == [
         (1, "Mass Customer", False), (2, "Affluent Customer", True)
     ]
+
+
+def test_segment_migration_from_replayed_history(spark, feed):
+    members, updates, _, history = feed
+    h = pd.DataFrame(history).sort_values(["member_id", "version"])
+    moves = {}
+    for _, g in h.groupby("member_id"):
+        prev = None
+        for r in g.itertuples(index=False):
+            if prev is not None and prev.valid_to == r.valid_from and prev.wealth_segment != r.wealth_segment:
+                key = (r.valid_from.date().replace(day=1), prev.wealth_segment, r.wealth_segment)
+                n, ids = moves.get(key, (0, set()))
+                moves[key] = (n + 1, ids | {r.member_id})
+            prev = r
+    want = pd.DataFrame([(*k, n, len(ids)) for k, (n, ids) in moves.items()],
+                        columns=["month", "from_segment", "to_segment", "n_moves", "n_members"])
+    got = changes.member_segment_migration(changes.member_history(members, updates)).toPandas()
+    assert diff_rows(got, want) == ""

@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_rows

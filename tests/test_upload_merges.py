@@ -137,3 +137,19 @@ def test_import_and_report(spark, data_dir):
                         columns=["wealth_segment", "n_transactions", "total_cents"])
     got = jobs.import_and_report(spark, data_dir).toPandas()
     assert diff_rows(got, want) == ""
+
+
+def test_upload_delivery_delay(spark, data_dir):
+    rows = ref.imported_rows(_lines(data_dir), "purchases", ["purchased_at"])
+    per = {}
+    for name, _, ts in rows:
+        file_date = dt.datetime.strptime(ref._delivery_key(name)[0], "%Y%m%d").date()
+        delay = (file_date - ts.date()).days
+        per.setdefault((name, file_date), []).append(delay)
+    want = pd.DataFrame(
+        [(n, d, len(v), min(v), max(v), sum(v) / len(v), sum(x < 0 for x in v)) for (n, d), v in per.items()],
+        columns=["file_name", "file_date", "n_rows", "min_delay_days", "max_delay_days", "avg_delay_days",
+                 "n_dated_after_file"],
+    )
+    got = jobs.upload_delivery_delay(spark, data_dir).toPandas()
+    assert diff_rows(got, want) == ""

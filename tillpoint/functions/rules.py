@@ -130,10 +130,6 @@ def ntz_as_event_time(col: str | Column) -> Column:
     return F.timestamp_micros(ntz_micros(col))
 
 
-def days_between_dates(start: str | Column, end: str | Column) -> Column:
-    return F.datediff(_c(end), _c(start)).cast("int")
-
-
 def tidy_spaces(col: str | Column) -> Column:
     """Trim and collapse inner runs of white space to one space; empty becomes null."""
     t = F.trim(F.regexp_replace(_c(col), r"\s+", " "))

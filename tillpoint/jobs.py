@@ -306,6 +306,10 @@ def upsert_member_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return _persist(spark, merged, database, "members")
 
 
+def upload_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_delivery_delay(spark, _t(spark, data_dir).upload_lines)
+
+
 def upload_changes_vs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return uploads.upload_changes_vs_table(spark, t.upload_lines, t.members)
@@ -393,6 +397,11 @@ def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _persist(spark, changes.member_history(t.members, t.member_updates), database, "member_history")
 
 
+def member_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return changes.member_segment_migration(changes.member_history(t.members, t.member_updates))
+
+
 def members_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, data_dir)
     return changes.members_as_of(changes.member_history(t.members, t.member_updates), as_of)

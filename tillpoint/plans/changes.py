@@ -174,3 +174,26 @@ def members_as_of(history: DataFrame, as_of) -> DataFrame:
     t = F.lit(as_of).cast("timestamp_ntz")
     valid = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))
     return history.where(valid).select("member_id", "version", *TRACKED)
+
+
+def member_segment_migration(history: DataFrame) -> DataFrame:
+    """Per month, members moving from one wealth segment to another.
+
+    A move is a version whose wealth_segment differs from the member's
+    previous version when that previous version ended exactly where this one
+    starts (a re-created member's first version after a deletion is not a move).
+    """
+    w = Window.partitionBy("member_id").orderBy("version")
+    steps = history.select(
+        "member_id",
+        "valid_from",
+        F.col("wealth_segment").alias("to_segment"),
+        F.lag("wealth_segment").over(w).alias("from_segment"),
+        F.lag("valid_to").over(w).alias("_prev_end"),
+    )
+    moves = steps.where(
+        (F.col("_prev_end") == F.col("valid_from")) & ~F.col("from_segment").eqNullSafe(F.col("to_segment"))
+    )
+    return moves.groupBy(
+        F.trunc(F.to_date("valid_from"), "month").alias("month"), "from_segment", "to_segment"
+    ).agg(F.count(F.lit(1)).alias("n_moves"), F.countDistinct("member_id").alias("n_members"))

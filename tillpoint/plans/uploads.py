@@ -16,18 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillpoint.functions.typing import decide_type, profile_aggs
-from tillpoint.session import cut_lineage
+from tillpoint.functions.typing import convert, decide_type, profile_aggs
 from tillpoint.operators.catalog import (
     add_columns,
+    aligned_to_table,
     create_table,
     describe_columns,
     load_rows,
-    open_database,
     quote,
     replace_rows,
     table_exists,
 )
+from tillpoint.session import cut_lineage
 from tillpoint.sources.uploads import (
     KEY_COLUMNS,
     checked_lines,
@@ -309,8 +309,6 @@ def member_upload_rows(spark: SparkSession, lines: DataFrame) -> DataFrame:
 
 
 def _typed(v: Column, dt: T.DataType) -> Column:
-    from tillpoint.functions.typing import convert
-
     return convert(v, dt.simpleString())
 
 
@@ -361,8 +359,7 @@ def resume_member_import(
 
 
 def aligned_rows(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    from tillpoint.operators.catalog import aligned_to_table
-
+    """`df` cast to `table`'s columns in table order (values already validated)."""
     aligned, _ = aligned_to_table(spark, df, table)
     return aligned
 
@@ -473,5 +470,27 @@ def upload_changes_vs_table(spark: SparkSession, lines: DataFrame, members: Data
     )
 
 
-def open_upload_database(spark: SparkSession) -> str:
-    return open_database(spark, "uploads")
+def upload_delivery_delay(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Per accepted purchase file: how many days its purchases lag behind the file's date.
+
+    The delay of a row is the file date (yyyyMMdd in the name) minus the
+    purchase date; a negative delay means a purchase dated after its file.
+    """
+    wide, columns = upload_rows(lines, "purchases")
+    if "purchased_at" not in columns:
+        return spark.createDataFrame(
+            [], "file_name string, file_date date, n_rows long, min_delay_days int, "
+                "max_delay_days int, avg_delay_days double, n_dated_after_file long"
+        )
+    dated = wide.select(
+        "file_name",
+        F.to_date(file_date_of(F.col("file_name")), "yyyyMMdd").alias("file_date"),
+        F.to_date(convert(F.col("purchased_at"), "TIMESTAMP_NTZ")).alias("purchase_date"),
+    ).withColumn("delay", F.datediff("file_date", "purchase_date"))
+    return dated.groupBy("file_name", "file_date").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("delay").cast("int").alias("min_delay_days"),
+        F.max("delay").cast("int").alias("max_delay_days"),
+        F.avg("delay").alias("avg_delay_days"),
+        F.sum(F.when(F.col("delay") < 0, 1).otherwise(0)).cast("long").alias("n_dated_after_file"),
+    )
