@@ -85,3 +85,51 @@ def test_segment_migration_from_replayed_history(spark, feed):
                         columns=["month", "from_segment", "to_segment", "n_moves", "n_members"])
     got = changes.member_segment_migration(changes.member_history(members, updates)).toPandas()
     assert diff_rows(got, want) == ""
+
+
+def _busy_member_feed(spark, seed=7, n_events=600):
+    """Made-up feed: one member with hundreds of events over many days, plus a few quiet ones."""
+    import random
+
+    rnd = random.Random(seed)
+    t0 = dt.datetime(2025, 1, 1)
+    members = spark.createDataFrame(
+        [
+            (1, "Ann", "Lee", None, None, "1 Road", "0001", "NR", "Mass Customer", None, t0),
+            (2, "Bo", "Kim", None, None, "2 Lane", "0002", "SV", "Affluent Customer", None, t0),
+        ],
+        "member_id long, first_name string, last_name string, email string, phone string, address string, "
+        "postcode string, state string, wealth_segment string, job_title string, created_at timestamp_ntz",
+    )
+    segments = ["Mass Customer", "Affluent Customer", "High Net Worth", None, None]
+    rows = []
+    for cid in range(1, n_events + 1):
+        member = 1 if rnd.random() < 0.85 else rnd.choice([2, 3])
+        op = rnd.choices(["update", "insert", "delete"], [0.7, 0.15, 0.15])[0]
+        # Several events share a day, and some share the exact time.
+        at = t0 + dt.timedelta(days=rnd.randrange(60), hours=rnd.choice([0, 0, 5]))
+        vals = [None] * 9
+        if op != "delete":
+            vals[4] = rnd.choice([None, "1 Road", "9 Hill"])
+            vals[5] = rnd.choice([None, None, "0001", "0007"])
+            vals[7] = rnd.choice(segments)
+            vals[0] = rnd.choice([None, "Ann", "Anna"])
+        rows.append((cid, member, op, at, *vals))
+    rows += rows[:20]  # re-delivered events
+    schema = (
+        "change_id long, member_id long, op string, changed_at timestamp_ntz, first_name string, last_name string, "
+        "email string, phone string, address string, postcode string, state string, wealth_segment string, "
+        "job_title string"
+    )
+    return members, spark.createDataFrame(rows, schema)
+
+
+def test_history_of_a_very_busy_member_matches_replay(spark):
+    members, updates = _busy_member_feed(spark)
+    state, history = ref.replay(_records(members.toPandas()), _records(updates.toPandas()))
+    got = changes.member_history(members, updates).toPandas()
+    assert len(got) > 50
+    assert diff_rows(got, pd.DataFrame(history)[got.columns]) == ""
+    want_state = pd.DataFrame([dict(member_id=k, **v) for k, v in state.items()])
+    got_state = changes.apply_member_updates(members, updates).toPandas()
+    assert diff_rows(got_state, want_state[got_state.columns]) == ""

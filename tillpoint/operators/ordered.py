@@ -2,13 +2,15 @@
 
 A plain `Window.partitionBy(key).orderBy(...)` sends every row of a key to one
 task.  The shared walk-in account alone holds a large share of all purchases,
-so running positions, running sums and previous-row lookups are computed in
-two levels instead:
+so running positions, running sums, values carried forward (the last non-null
+value so far) and previous- or next-row lookups are computed in two levels
+instead:
 
 1. a local window per (key, bucket), where the bucket is an ordered slice of
    the key's rows (for purchases: the calendar day);
-2. one small summary row per (key, bucket) with its row count, sums and last
-   row; a window over these summaries per key yields the offsets to add.
+2. one small summary row per (key, bucket) with its row count, sums, first and
+   last rows and last non-null carried values; a window over these summaries
+   per key yields the offsets and carry-ins to add.
 
 The big side is exchanged once, on (key, bucket); the summaries are small and
 are joined back on the same keys, so the big side is not shuffled again.
@@ -35,38 +37,66 @@ def within_key_prefix(
     bucket: Column,
     sums: dict[str, Column] | None = None,
     previous: Sequence[str] = (),
+    carries: dict[str, Column] | None = None,
+    following: Sequence[str] = (),
 ) -> DataFrame:
-    """Add per-key running position, running sums and previous-row values.
+    """Add per-key running position, running sums, carried values and neighbour values.
 
     `order` must be a total order within a key, and `bucket` must be
     non-decreasing along it.  Adds `seq` (1-based position within the key),
-    `cum_<name>` for each entry of `sums` (this row included), and
-    `prev_<col>` for each column of `previous` (null on a key's first row).
+    `cum_<name>` for each entry of `sums` (this row included), `prev_<col>`
+    for each column of `previous` (null on a key's first row), `next_<col>`
+    for each column of `following` (null on a key's last row), and for each
+    entry of `carries` the last non-null value of its expression so far:
+    `last_<name>` with this row included and `last_before_<name>` without it.
     """
     sums = sums or {}
+    carries = carries or {}
     b = df.withColumn("_bucket", bucket)
+    for name, col in carries.items():
+        b = b.withColumn(f"_cval_{name}", col)
     local = Window.partitionBy(key, "_bucket").orderBy(*order)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = local.rowsBetween(Window.unboundedPreceding, -1)
     b = b.withColumn("_lseq", F.row_number().over(local))
     for name, col in sums.items():
         b = b.withColumn(f"_lsum_{name}", F.sum(col).over(running))
     for col in previous:
         b = b.withColumn(f"_lprev_{col}", F.lag(col).over(local))
+    for col in following:
+        b = b.withColumn(f"_lnext_{col}", F.lead(col).over(local))
+    for name in carries:
+        b = b.withColumn(f"_lcar_{name}", F.last(f"_cval_{name}", ignorenulls=True).over(running))
+        b = b.withColumn(f"_lcarb_{name}", F.last(f"_cval_{name}", ignorenulls=True).over(earlier))
 
     last_cols = list(dict.fromkeys([*order, *previous]))
+    first_cols = list(dict.fromkeys([*order, *following]))
+    order_struct = F.struct(*[F.col(c) for c in order])
     summary = b.groupBy(key, "_bucket").agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(col).alias(f"_tsum_{name}") for name, col in sums.items()],
         F.max(F.struct(*[F.col(c) for c in last_cols])).alias("_last"),
+        F.min(F.struct(*[F.col(c) for c in first_cols])).alias("_first"),
+        *[
+            F.max_by(f"_cval_{name}", F.when(F.col(f"_cval_{name}").isNotNull(), order_struct)).alias(
+                f"_tcar_{name}"
+            )
+            for name in carries
+        ],
     )
+    # One summary row per (key, bucket): a hot key has as many as it has
+    # buckets, so these windows stay small.
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     ordered_buckets = Window.partitionBy(key).orderBy("_bucket")
     summary = summary.select(
         key,
         "_bucket",
+        F.col("_n").alias("_bucket_n"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         *[F.sum(f"_tsum_{name}").over(before).alias(f"_off_{name}") for name in sums],
         F.lag("_last").over(ordered_buckets).alias("_prev_last"),
+        F.lead("_first").over(ordered_buckets).alias("_next_first"),
+        *[F.last(f"_tcar_{name}", ignorenulls=True).over(before).alias(f"_in_{name}") for name in carries],
     )
     out = b.join(summary, [key, "_bucket"])
     out = out.withColumn("seq", (F.col("_lseq") + F.col("_off_n")).cast("int"))
@@ -79,7 +109,17 @@ def within_key_prefix(
             f"prev_{col}",
             F.when(F.col("_lseq") == 1, F.col("_prev_last").getField(col)).otherwise(F.col(f"_lprev_{col}")),
         )
-    helper = [c for c in out.columns if c.startswith("_")]
+    for col in following:
+        out = out.withColumn(
+            f"next_{col}",
+            F.when(F.col("_lseq") == F.col("_bucket_n"), F.col("_next_first").getField(col)).otherwise(
+                F.col(f"_lnext_{col}")
+            ),
+        )
+    for name in carries:
+        out = out.withColumn(f"last_{name}", F.coalesce(F.col(f"_lcar_{name}"), F.col(f"_in_{name}")))
+        out = out.withColumn(f"last_before_{name}", F.coalesce(F.col(f"_lcarb_{name}"), F.col(f"_in_{name}")))
+    helper = [c for c in out.columns if c.startswith("_") and c not in df.columns]
     return out.drop(*helper)
 
 

@@ -5,51 +5,67 @@ ties broken by change_id; a change_id delivered twice counts once.
 
 The current records (`apply_member_updates`) need only aggregations, so a
 member with very many events is reduced map-side.  The dated history needs
-the state before and after every event, and expresses the per-member state
-machine with window functions over the member's ordered events instead of a
-row-by-row loop:
+the state before and after every event; it expresses the per-member state
+machine as ordered scans that carry values forward, instead of a row-by-row
+loop:
 
 * existence after an event is the last insert/delete marker so far (falling
   back to whether the member is in the base table);
-* an insert while absent starts a new *generation* (a re-created member keeps
-  none of its earlier values); the generation number is a running count;
+* an insert while absent is a *creation*: a re-created member keeps none of
+  its earlier values;
 * an update applies only while the member exists; a field's value is the last
-  non-null value set within the member's final generation, or the base value
-  when the member was never deleted.
+  non-null value set since the latest creation, or, before any creation, the
+  last value set or else the base value.
 
-Events are hash-partitioned on member_id once; de-duplication and the windows
-reuse that partitioning.
+The scans are bucketed by day within a member (`within_key_prefix`), so a
+member with an enormous change history is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.operators.ordered import within_key_prefix
+
 FIELDS = [
     "first_name", "last_name", "email", "phone", "address", "postcode", "state", "wealth_segment", "job_title",
 ]
 TRACKED = ["wealth_segment", "address", "postcode", "state"]
+ORDER = ["changed_at", "change_id"]
+# Bucket of a member's base (registration) version: before every event day.
+BASE_BUCKET = "0001-01-01"
+# A member's versions are scanned in slices of this many versions.
+VERSIONS_PER_BUCKET = 4096
 
 
 def _order() -> list[Column]:
-    return [F.col("changed_at"), F.col("change_id")]
+    return [F.col(c) for c in ORDER]
+
+
+def _day(ts: str) -> Column:
+    return F.to_date(ts)
 
 
 def annotated_events(members: DataFrame, updates: DataFrame) -> DataFrame:
-    """Distinct events with existence before/after, generation and whether each applies."""
-    events = updates.repartition("member_id").dropDuplicates(["member_id", "change_id"])
+    """Distinct events with existence before/after, creation, and whether each applies.
+
+    Existence after an event is the last insert/delete marker carried forward
+    (falling back to membership of the base table); the scan is bucketed by
+    day within a member, so a member with a huge change history is spread over
+    many tasks.
+    """
+    events = updates.dropDuplicates(["change_id"])
     base = members.select("member_id", F.lit(True).alias("_base"))
     ev = events.join(base, "member_id", "left").withColumn("_base", F.coalesce("_base", F.lit(False)))
-    w = Window.partitionBy("member_id").orderBy(*_order())
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marker = F.when(F.col("op") == "insert", True).when(F.col("op") == "delete", False)
-    ev = ev.withColumn("exists_after", F.coalesce(F.last(marker, ignorenulls=True).over(upto), F.col("_base")))
-    ev = ev.withColumn("exists_before", F.coalesce(F.lag("exists_after").over(w), F.col("_base")))
+    ev = within_key_prefix(ev, "member_id", ORDER, bucket=_day("changed_at"), carries={"marker": marker})
+    ev = ev.withColumn("exists_after", F.coalesce(F.col("last_marker"), F.col("_base")))
+    ev = ev.withColumn("exists_before", F.coalesce(F.col("last_before_marker"), F.col("_base")))
     ev = ev.withColumn("creation", (F.col("op") == "insert") & ~F.col("exists_before"))
-    ev = ev.withColumn("gen", F.sum(F.col("creation").cast("int")).over(upto))
     applied = (F.col("op") == "insert") | (F.col("exists_before") & F.col("op").isin("update", "delete"))
-    return ev.withColumn("applied", applied).withColumn("valued", applied & (F.col("op") != "delete"))
+    ev = ev.withColumn("applied", applied).withColumn("valued", applied & (F.col("op") != "delete"))
+    return ev.drop("seq", "last_marker", "last_before_marker")
 
 
 def apply_member_updates(members: DataFrame, updates: DataFrame) -> DataFrame:
@@ -110,22 +126,42 @@ def apply_member_updates(members: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _state(creation: Column, value: Column, base_value: Column, f: str) -> Column:
+    """A tracked field given the last creation and the last value set so far.
+
+    Before any creation the member is in its base generation: the last value
+    set, else the base value.  After a creation only values set at or after
+    it count (a re-created member keeps none of its earlier values).
+    """
+    set_at = F.struct(value.getField("changed_at"), value.getField("change_id"))
+    return F.when(creation.isNull(), F.coalesce(value.getField(f), base_value)).otherwise(
+        F.when(set_at >= creation, value.getField(f))
+    )
+
+
 def member_history(members: DataFrame, updates: DataFrame) -> DataFrame:
-    """One row per version of each member's segment and address fields, with validity dates."""
+    """One row per version of each member's segment and address fields, with validity dates.
+
+    Three day-bucketed ordered scans (`within_key_prefix`), none of which puts
+    all of one member's events into a single task: existence markers, then the
+    last creation and the last value of every tracked field carried forward
+    (state after each event, and before it for change detection), then the
+    version boundaries with their running number and the next boundary's time.
+    """
     ev = annotated_events(members, updates)
-    by_gen = Window.partitionBy("member_id", "gen").orderBy(*_order()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
     base_vals = members.select("member_id", "created_at", *[F.col(f).alias(f"_b_{f}") for f in TRACKED])
     ev = ev.join(base_vals, "member_id", "left")
+    at = F.struct("changed_at", "change_id")
+    carries = {"create": F.when(F.col("creation"), at)}
     for f in TRACKED:
-        latest = F.last(F.when(F.col("valued"), F.col(f)), ignorenulls=True).over(by_gen)
-        fallback = F.when(F.col("gen") == 0, F.col(f"_b_{f}"))
-        ev = ev.withColumn(f"_after_{f}", F.coalesce(latest, fallback))
-    w = Window.partitionBy("member_id").orderBy(*_order())
+        carries[f] = F.when(F.col("valued") & F.col(f).isNotNull(), F.struct("changed_at", "change_id", f))
+    ev = within_key_prefix(ev, "member_id", ORDER, bucket=_day("changed_at"), carries=carries)
     changed = F.lit(False)
     for f in TRACKED:
-        before = F.when(F.lag("change_id").over(w).isNull(), F.col(f"_b_{f}")).otherwise(F.lag(f"_after_{f}").over(w))
+        ev = ev.withColumn(
+            f"_after_{f}", _state(F.col("last_create"), F.col(f"last_{f}"), F.col(f"_b_{f}"), f)
+        )
+        before = _state(F.col("last_before_create"), F.col(f"last_before_{f}"), F.col(f"_b_{f}"), f)
         changed = changed | (F.col(f).isNotNull() & ~F.col(f).eqNullSafe(before))
     ev = ev.withColumn(
         "_starts", F.col("creation") | (F.col("valued") & ~F.col("creation") & changed)
@@ -156,16 +192,23 @@ def member_history(members: DataFrame, updates: DataFrame) -> DataFrame:
         *TRACKED,
     )
     bounds = first.unionByName(starts).unionByName(ends)
-    wb = Window.partitionBy("member_id").orderBy("_kind", "changed_at", "change_id")
-    bounds = bounds.withColumn("valid_to", F.lead("changed_at").over(wb))
-    versions = bounds.where("_is_start")
-    wv = Window.partitionBy("member_id").orderBy("_kind", "changed_at", "change_id")
-    return versions.select(
+    # The base version sorts before every event, so it gets a bucket of its own
+    # before all event days.
+    bucket = F.when(F.col("_kind") == 0, F.lit(BASE_BUCKET).cast("date")).otherwise(_day("changed_at"))
+    bounds = within_key_prefix(
+        bounds,
+        "member_id",
+        ["_kind", "changed_at", "change_id"],
+        bucket=bucket,
+        sums={"version": F.col("_is_start").cast("int")},
+        following=["changed_at"],
+    )
+    return bounds.where("_is_start").select(
         "member_id",
-        F.row_number().over(wv).cast("int").alias("version"),
+        F.col("cum_version").cast("int").alias("version"),
         *TRACKED,
         F.col("changed_at").alias("valid_from"),
-        "valid_to",
+        F.col("next_changed_at").alias("valid_to"),
     )
 
 
@@ -183,13 +226,18 @@ def member_segment_migration(history: DataFrame) -> DataFrame:
     previous version when that previous version ended exactly where this one
     starts (a re-created member's first version after a deletion is not a move).
     """
-    w = Window.partitionBy("member_id").orderBy("version")
-    steps = history.select(
+    steps = within_key_prefix(
+        history,
+        "member_id",
+        ["version"],
+        bucket=(F.col("version") / VERSIONS_PER_BUCKET).cast("int"),
+        previous=["wealth_segment", "valid_to"],
+    ).select(
         "member_id",
         "valid_from",
         F.col("wealth_segment").alias("to_segment"),
-        F.lag("wealth_segment").over(w).alias("from_segment"),
-        F.lag("valid_to").over(w).alias("_prev_end"),
+        F.col("prev_wealth_segment").alias("from_segment"),
+        F.col("prev_valid_to").alias("_prev_end"),
     )
     moves = steps.where(
         (F.col("_prev_end") == F.col("valid_from")) & ~F.col("from_segment").eqNullSafe(F.col("to_segment"))
