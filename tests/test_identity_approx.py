@@ -73,6 +73,23 @@ def test_chain_of_links_forms_one_person(spark):
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 5: (5, 1)}
 
 
+def test_long_chain_settles_in_few_rounds(spark):
+    # Made-up contact details: member i shares a phone with member i + 1, and
+    # ids are shuffled along the chain so the smallest id sits in the middle.
+    n = 96
+    ids = [(i * 37) % n + 1 for i in range(n)]
+    rows = []
+    for pos, mid in enumerate(ids):
+        email = f"m{pos}@chain.example"
+        phone = f"04{pos:06d}" if pos % 2 == 0 else f"04{pos - 1:06d}"
+        rows.append((mid, email if pos % 2 == 0 else f"m{pos + 1}@chain.example", phone))
+    rows += [(1000 + i, "shared@hot.example", None) for i in range(200)]
+    members = spark.createDataFrame(rows, "member_id long, email string, phone string")
+    got = {r.member_id: (r.person_id, r.group_size) for r in identity.member_identity_clusters(members, max_rounds=16).collect()}
+    assert {got[m] for m in ids} == {(1, n)}
+    assert {got[1000 + i] for i in range(200)} == {(1000, 200)}
+
+
 def _current_approved(data_dir):
     p = pd.read_parquet(f"{data_dir}/purchases.parquet")
     p = p.sort_values("recorded_at").groupby("purchase_id").tail(1)

@@ -3,10 +3,12 @@
 Links come from shared normalised emails and phones.  Pairs are found with an
 equi-join on the shared key (never a cross join); persons are the connected
 groups of the link graph, found by iterated minimum-label propagation over the
-bipartite graph member <-> key.  Each round is two aggregations (map-side
-combined, so a key shared by very many members costs one partial aggregate per
-task) and two joins; the labels are checkpointed every round so lineage stays
-short however many rounds the longest chain needs.
+bipartite graph member <-> key, with pointer jumping (each member also takes
+its label's label) so that a long chain of links settles in a number of rounds
+that grows with the logarithm of its length, not with its length.  Each round
+is two aggregations (map-side combined, so a key shared by very many members
+costs one partial aggregate per task) and three joins; the labels are
+checkpointed every round so lineage stays short.
 """
 
 from __future__ import annotations
@@ -67,10 +69,19 @@ def member_identity_clusters(members: DataFrame, max_rounds: int = 100) -> DataF
     for _ in range(max_rounds):
         key_label = edges.join(labels, "member_id").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_label, "key").groupBy("member_id").agg(F.min("key_label").alias("offer"))
-        updated = labels.join(offered, "member_id", "left").select(
+        propagated = labels.join(offered, "member_id", "left").select(
             "member_id",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_changed"),
+            "label",
+            F.least("label", F.coalesce("offer", "label")).alias("_new"),
+        )
+        propagated = cut_lineage(propagated)
+        # Pointer jumping: a member also takes the label of its label, which
+        # halves the remaining distance along long chains each round.
+        parents = propagated.select(F.col("member_id").alias("_new"), F.col("_new").alias("_grand"))
+        updated = propagated.join(parents, "_new").select(
+            "member_id",
+            F.least("_new", "_grand").alias("label"),
+            (F.least("_new", "_grand") < F.col("label")).alias("_changed"),
         )
         updated = cut_lineage(updated)
         changed = updated.where("_changed").limit(1).count()
