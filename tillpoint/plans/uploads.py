@@ -27,6 +27,7 @@ from tillpoint.operators.catalog import (
     replace_rows,
     table_exists,
 )
+from tillpoint.operators.ordered import global_positions
 from tillpoint.session import cut_lineage
 from tillpoint.sources.uploads import (
     KEY_COLUMNS,
@@ -338,23 +339,28 @@ def resume_member_import(
         create_table(spark, ledger, struct_of([("file_name", "STRING"), ("loaded_at", "TIMESTAMP")]))
     done = spark.table(ledger).select("file_name")
     pending = accepted_files(lines, "members").join(done, "file_name", "left_anti")
-    names = [r.file_name for r in pending.orderBy(_delivery_order()).collect()]
-    step = files_per_commit or max(len(names), 1)
+    # Commit numbers are assigned in Spark (position in delivery order divided
+    # by the batch size); only the number of commits reaches the driver.
+    ranked = global_positions(pending.select("file_name", "target"), [_delivery_order()])
+    if files_per_commit:
+        ranked = ranked.withColumn("commit_no", F.floor(F.col("pos") / files_per_commit))
+    else:
+        ranked = ranked.withColumn("commit_no", F.lit(0).cast("long"))
+    n_files, last_commit = ranked.agg(F.count(F.lit(1)), F.max("commit_no")).first()
+    if not n_files:
+        return 0
     loaded = 0
-    for i, start in enumerate(range(0, len(names), step)):
+    for i in range(int(last_commit) + 1):
         if stop_after_commits is not None and i >= stop_after_commits:
             break
-        batch = names[start : start + step]
-        files = spark.createDataFrame([(n, "members") for n in batch], "file_name string, target string")
+        files = cut_lineage(ranked.where(F.col("commit_no") == i).select("file_name", "target"))
         wide, columns = upload_rows(lines, "members", files)
         add_columns(spark, table, target_types(lines, "members", wide, columns))
         aligned_rows(spark, wide, table).write.option("partitionOverwriteMode", "dynamic").insertInto(
             table, overwrite=True
         )
-        spark.createDataFrame([(n,) for n in batch], "file_name string").select(
-            "file_name", F.current_timestamp().alias("loaded_at")
-        ).write.insertInto(ledger)
-        loaded += len(batch)
+        files.select("file_name", F.current_timestamp().alias("loaded_at")).write.insertInto(ledger)
+        loaded += files.count()
     return loaded
 
 
