@@ -52,22 +52,21 @@ def within_key_prefix(
     """
     sums = sums or {}
     carries = carries or {}
-    b = df.withColumn("_bucket", bucket)
-    for name, col in carries.items():
-        b = b.withColumn(f"_cval_{name}", col)
+    # Columns are added in a few wide selects rather than one withColumn each,
+    # which keeps the plan (and its analysis time) small.
+    b = df.select("*", bucket.alias("_bucket"), *[col.alias(f"_cval_{name}") for name, col in carries.items()])
     local = Window.partitionBy(key, "_bucket").orderBy(*order)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = local.rowsBetween(Window.unboundedPreceding, -1)
-    b = b.withColumn("_lseq", F.row_number().over(local))
-    for name, col in sums.items():
-        b = b.withColumn(f"_lsum_{name}", F.sum(col).over(running))
-    for col in previous:
-        b = b.withColumn(f"_lprev_{col}", F.lag(col).over(local))
-    for col in following:
-        b = b.withColumn(f"_lnext_{col}", F.lead(col).over(local))
-    for name in carries:
-        b = b.withColumn(f"_lcar_{name}", F.last(f"_cval_{name}", ignorenulls=True).over(running))
-        b = b.withColumn(f"_lcarb_{name}", F.last(f"_cval_{name}", ignorenulls=True).over(earlier))
+    b = b.select(
+        "*",
+        F.row_number().over(local).alias("_lseq"),
+        *[F.sum(col).over(running).alias(f"_lsum_{name}") for name, col in sums.items()],
+        *[F.lag(col).over(local).alias(f"_lprev_{col}") for col in previous],
+        *[F.lead(col).over(local).alias(f"_lnext_{col}") for col in following],
+        *[F.last(f"_cval_{name}", ignorenulls=True).over(running).alias(f"_lcar_{name}") for name in carries],
+        *[F.last(f"_cval_{name}", ignorenulls=True).over(earlier).alias(f"_lcarb_{name}") for name in carries],
+    )
 
     last_cols = list(dict.fromkeys([*order, *previous]))
     first_cols = list(dict.fromkeys([*order, *following]))
@@ -99,28 +98,28 @@ def within_key_prefix(
         *[F.last(f"_tcar_{name}", ignorenulls=True).over(before).alias(f"_in_{name}") for name in carries],
     )
     out = b.join(summary, [key, "_bucket"])
-    out = out.withColumn("seq", (F.col("_lseq") + F.col("_off_n")).cast("int"))
+    first_in_bucket = F.col("_lseq") == 1
+    last_in_bucket = F.col("_lseq") == F.col("_bucket_n")
+    added = {"seq": (F.col("_lseq") + F.col("_off_n")).cast("int")}
     for name in sums:
-        out = out.withColumn(
-            f"cum_{name}", F.col(f"_lsum_{name}") + F.coalesce(F.col(f"_off_{name}"), F.lit(0))
-        )
+        added[f"cum_{name}"] = F.col(f"_lsum_{name}") + F.coalesce(F.col(f"_off_{name}"), F.lit(0))
     for col in previous:
-        out = out.withColumn(
-            f"prev_{col}",
-            F.when(F.col("_lseq") == 1, F.col("_prev_last").getField(col)).otherwise(F.col(f"_lprev_{col}")),
+        added[f"prev_{col}"] = F.when(first_in_bucket, F.col("_prev_last").getField(col)).otherwise(
+            F.col(f"_lprev_{col}")
         )
     for col in following:
-        out = out.withColumn(
-            f"next_{col}",
-            F.when(F.col("_lseq") == F.col("_bucket_n"), F.col("_next_first").getField(col)).otherwise(
-                F.col(f"_lnext_{col}")
-            ),
+        added[f"next_{col}"] = F.when(last_in_bucket, F.col("_next_first").getField(col)).otherwise(
+            F.col(f"_lnext_{col}")
         )
     for name in carries:
-        out = out.withColumn(f"last_{name}", F.coalesce(F.col(f"_lcar_{name}"), F.col(f"_in_{name}")))
-        out = out.withColumn(f"last_before_{name}", F.coalesce(F.col(f"_lcarb_{name}"), F.col(f"_in_{name}")))
-    helper = [c for c in out.columns if c.startswith("_") and c not in df.columns]
-    return out.drop(*helper)
+        added[f"last_{name}"] = F.coalesce(F.col(f"_lcar_{name}"), F.col(f"_in_{name}"))
+        added[f"last_before_{name}"] = F.coalesce(F.col(f"_lcarb_{name}"), F.col(f"_in_{name}"))
+    kept = [F.col(quote_name(c)) for c in df.columns if c not in added]
+    return out.select(*kept, *[col.alias(name) for name, col in added.items()])
+
+
+def quote_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.operators.ordered import within_key_prefix
+from tillpoint.session import cut_lineage
 
 FIELDS = [
     "first_name", "last_name", "email", "phone", "address", "postcode", "state", "wealth_segment", "job_title",
@@ -148,7 +149,9 @@ def member_history(members: DataFrame, updates: DataFrame) -> DataFrame:
     (state after each event, and before it for change detection), then the
     version boundaries with their running number and the next boundary's time.
     """
-    ev = annotated_events(members, updates)
+    # Each scan joins its rows with per-bucket summaries of the same rows, so
+    # every pass is materialised once before the next one builds on it.
+    ev = cut_lineage(annotated_events(members, updates))
     base_vals = members.select("member_id", "created_at", *[F.col(f).alias(f"_b_{f}") for f in TRACKED])
     ev = ev.join(base_vals, "member_id", "left")
     at = F.struct("changed_at", "change_id")
@@ -166,6 +169,7 @@ def member_history(members: DataFrame, updates: DataFrame) -> DataFrame:
     ev = ev.withColumn(
         "_starts", F.col("creation") | (F.col("valued") & ~F.col("creation") & changed)
     ).withColumn("_ends_only", (F.col("op") == "delete") & F.col("exists_before"))
+    ev = cut_lineage(ev.where(F.col("_starts") | F.col("_ends_only")))
 
     starts = ev.where("_starts").select(
         "member_id",

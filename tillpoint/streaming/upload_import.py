@@ -56,6 +56,9 @@ def settle_complete_files(
     open_files = arrivals.select("file_name").distinct().join(settled, "file_name", "left_anti")
     if just_arrived is not None:
         open_files = open_files.join(just_arrived, "file_name", "left_anti")
+    # Only the names of files still in flight reach the driver (a short list of
+    # partition values); filtering the landing folder on them prunes it to those
+    # files' partitions however large the folder grows.
     names = [r.file_name for r in open_files.collect()]
     if not names:
         return 0
