@@ -147,6 +147,10 @@ def purchase_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.purchase_sessions(_t(spark, data_dir).purchases)
 
 
+def member_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.member_reactivations(_t(spark, data_dir).purchases)
+
+
 def rolling_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.rolling_active_buyers(_t(spark, data_dir).purchases)
 

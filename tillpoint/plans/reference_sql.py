@@ -528,6 +528,28 @@ FROM n a JOIN n b ON a.birth_date = b.birth_date AND a.postcode = b.postcode AND
 WHERE levenshtein(a.name, b.name) <= 2
 """
 
+MEMBER_REACTIVATIONS_SQL = f"""
+WITH {CURRENT},
+seq AS (
+  SELECT member_id, purchase_id, purchased_at, brand, product_id, cents,
+         lag(purchased_at) OVER w AS prev_at,
+         row_number() OVER w AS seq,
+         sum(cents) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+  FROM ok WHERE member_id IS NOT NULL
+  WINDOW w AS (PARTITION BY member_id ORDER BY purchased_at, purchase_id)
+),
+back AS (
+  SELECT *, date_diff('day', CAST(prev_at AS DATE), CAST(purchased_at AS DATE)) AS gap_days
+  FROM seq WHERE prev_at IS NOT NULL
+)
+SELECT member_id,
+       CAST(row_number() OVER (PARTITION BY member_id ORDER BY purchased_at, purchase_id) AS INT) AS return_no,
+       prev_at AS last_purchase_before, purchased_at AS returned_at, CAST(gap_days AS INT) AS gap_days,
+       purchase_id AS first_purchase_id, {BRAND} AS first_brand, product_id, cents AS first_cents,
+       CAST(seq - 1 AS INT) AS purchases_before, CAST(cum - cents AS BIGINT) AS spend_before_cents
+FROM back WHERE gap_days >= 180
+"""
+
 REFERENCE_SQL = {
     "segment_purchase_totals": SEGMENT_PURCHASE_TOTALS_SQL,
     "brand_revenue": BRAND_REVENUE_SQL,
@@ -554,6 +576,7 @@ REFERENCE_SQL = {
     "price_vs_member_range": PRICE_VS_MEMBER_RANGE_SQL,
     "purchase_gaps": PURCHASE_GAPS_SQL,
     "purchase_sessions": PURCHASE_SESSIONS_SQL,
+    "member_reactivations": MEMBER_REACTIVATIONS_SQL,
     "rolling_active_buyers": ROLLING_ACTIVE_BUYERS_SQL,
     "first_brand_per_member": FIRST_BRAND_PER_MEMBER_SQL,
     "monthly_cohort_retention": MONTHLY_COHORT_RETENTION_SQL,
