@@ -273,12 +273,16 @@ def add_upload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_member_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import member files two per commit, stopping after the first commit, then resume until done."""
+    """Import member files two per commit and stop after the first commit, then restart and finish.
+
+    The restarted run loads every file the stopped run did not record, in one
+    commit; a further run finds nothing left to load.
+    """
     database = open_database(spark, "uploads")
     lines = _t(spark, data_dir).upload_lines
     table, ledger = f"{quote(database)}.members_import", f"{quote(database)}.loaded_files"
     uploads.resume_member_import(spark, lines, table, ledger, files_per_commit=2, stop_after_commits=1)
-    while uploads.resume_member_import(spark, lines, table, ledger, files_per_commit=2) > 0:
+    while uploads.resume_member_import(spark, lines, table, ledger) > 0:
         pass
     return uploads.ordered_columns(spark.table(table), uploads.MEMBER_IMPORT_COLUMNS)
 

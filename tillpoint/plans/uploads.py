@@ -353,14 +353,15 @@ def resume_member_import(
     for i in range(int(last_commit) + 1):
         if stop_after_commits is not None and i >= stop_after_commits:
             break
-        files = cut_lineage(ranked.where(F.col("commit_no") == i).select("file_name", "target"))
+        # `ranked` is materialised, so this selection is cheap to evaluate twice.
+        files = ranked.where(F.col("commit_no") == i).select("file_name", "target")
         wide, columns = upload_rows(lines, "members", files)
         add_columns(spark, table, target_types(lines, "members", wide, columns))
         aligned_rows(spark, wide, table).write.option("partitionOverwriteMode", "dynamic").insertInto(
             table, overwrite=True
         )
         files.select("file_name", F.current_timestamp().alias("loaded_at")).write.insertInto(ledger)
-        loaded += files.count()
+        loaded += min(files_per_commit, n_files - i * files_per_commit) if files_per_commit else n_files
     return loaded
 
 
