@@ -159,6 +159,10 @@ def first_brand_per_member(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.first_brand_per_member(_t(spark, data_dir).purchases)
 
 
+def brand_switching_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.brand_switching_matrix(_t(spark, data_dir).purchases)
+
+
 def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.monthly_cohort_retention(_t(spark, data_dir).purchases)
 

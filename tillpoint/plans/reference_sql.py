@@ -550,6 +550,28 @@ SELECT member_id,
 FROM back WHERE gap_days >= 180
 """
 
+BRAND_SWITCHING_MATRIX_SQL = f"""
+WITH {CURRENT},
+per_brand AS (
+  SELECT member_id, CAST(date_trunc('month', purchased_at) AS DATE) AS month, {BRAND} AS brand,
+         count(*) AS n, sum(cents) AS cents
+  FROM ok WHERE member_id IS NOT NULL AND brand IS NOT NULL GROUP BY 1, 2, 3
+),
+dominant AS (
+  SELECT member_id, month, brand FROM (
+    SELECT *, row_number() OVER (PARTITION BY member_id, month ORDER BY n DESC, cents DESC, brand) AS rn
+    FROM per_brand
+  ) WHERE rn = 1
+),
+steps AS (
+  SELECT month, brand AS to_brand, lag(brand) OVER (PARTITION BY member_id ORDER BY month) AS from_brand
+  FROM dominant
+)
+SELECT month, from_brand, to_brand, count(*) AS n_members
+FROM steps WHERE from_brand IS NOT NULL AND from_brand <> to_brand
+GROUP BY 1, 2, 3
+"""
+
 REFERENCE_SQL = {
     "segment_purchase_totals": SEGMENT_PURCHASE_TOTALS_SQL,
     "brand_revenue": BRAND_REVENUE_SQL,
@@ -580,6 +602,7 @@ REFERENCE_SQL = {
     "rolling_active_buyers": ROLLING_ACTIVE_BUYERS_SQL,
     "first_brand_per_member": FIRST_BRAND_PER_MEMBER_SQL,
     "monthly_cohort_retention": MONTHLY_COHORT_RETENTION_SQL,
+    "brand_switching_matrix": BRAND_SWITCHING_MATRIX_SQL,
     "rfm_scores": RFM_SCORES_SQL,
     "brand_pair_affinity": BRAND_PAIR_AFFINITY_SQL,
     "age_band_counts": AGE_BAND_COUNTS_SQL,
