@@ -67,6 +67,41 @@ def test_within_key_prefix_matches_brute_force(spark):
     assert got == expect
 
 
+def test_within_key_prefix_carries_and_next_rows_match_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    for pid in range(500):
+        # Member 0 is hot and spread over many days; most values are null.
+        member = 0 if rng.random() < 0.6 else rng.randrange(1, 8)
+        ts = T0 + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 30))
+        tag = rng.choice(["a", "b", "c"]) if rng.random() < 0.15 else None
+        rows.append((pid, member, ts, tag))
+    df = spark.createDataFrame(rows, "pid long, member long, ts timestamp_ntz, tag string")
+    out = within_key_prefix(
+        df,
+        key="member",
+        order=("ts", "pid"),
+        bucket=F.to_date("ts"),
+        carries={"tag": F.col("tag")},
+        following=("pid",),
+    ).collect()
+    got = {r.pid: (r.last_tag, r.last_before_tag, r.next_pid) for r in out}
+    expect = {}
+    by_member = {}
+    for r in rows:
+        by_member.setdefault(r[1], []).append(r)
+    for member_rows in by_member.values():
+        member_rows.sort(key=lambda r: (r[2], r[0]))
+        carried = None
+        for i, r in enumerate(member_rows):
+            before = carried
+            if r[3] is not None:
+                carried = r[3]
+            nxt = member_rows[i + 1][0] if i + 1 < len(member_rows) else None
+            expect[r[0]] = (carried, before, nxt)
+    assert got == expect
+
+
 def test_global_positions_and_equal_groups(spark):
     rng = random.Random(3)
     values = [(i, rng.randrange(0, 20)) for i in range(101)]
