@@ -147,6 +147,11 @@ def purchase_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.purchase_sessions(_t(spark, data_dir).purchases)
 
 
+def purchase_interval_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return behaviour.purchase_interval_by_segment(t.purchases, t.members)
+
+
 def member_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.member_reactivations(_t(spark, data_dir).purchases)
 

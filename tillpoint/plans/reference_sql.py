@@ -572,6 +572,26 @@ FROM steps WHERE from_brand IS NOT NULL AND from_brand <> to_brand
 GROUP BY 1, 2, 3
 """
 
+PURCHASE_INTERVAL_BY_SEGMENT_SQL = f"""
+WITH {CURRENT},
+seq AS (
+  SELECT member_id, purchased_at,
+         lag(purchased_at) OVER (PARTITION BY member_id ORDER BY purchased_at, purchase_id) AS prev_at
+  FROM ok WHERE member_id IS NOT NULL
+),
+gaps AS (
+  SELECT member_id, CAST(date_trunc('month', purchased_at) AS DATE) AS month,
+         date_diff('day', CAST(prev_at AS DATE), CAST(purchased_at AS DATE)) AS gap_days
+  FROM seq WHERE prev_at IS NOT NULL
+)
+SELECT m.wealth_segment, g.month, count(*) AS n_gaps,
+       CAST(quantile_cont(g.gap_days, 0.5) AS DOUBLE) AS median_gap_days,
+       CAST(quantile_cont(g.gap_days, 0.9) AS DOUBLE) AS p90_gap_days,
+       CAST(avg(g.gap_days) AS DOUBLE) AS avg_gap_days
+FROM gaps g JOIN members m ON g.member_id = m.member_id
+GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
     "segment_purchase_totals": SEGMENT_PURCHASE_TOTALS_SQL,
     "brand_revenue": BRAND_REVENUE_SQL,
@@ -598,6 +618,7 @@ REFERENCE_SQL = {
     "price_vs_member_range": PRICE_VS_MEMBER_RANGE_SQL,
     "purchase_gaps": PURCHASE_GAPS_SQL,
     "purchase_sessions": PURCHASE_SESSIONS_SQL,
+    "purchase_interval_by_segment": PURCHASE_INTERVAL_BY_SEGMENT_SQL,
     "member_reactivations": MEMBER_REACTIVATIONS_SQL,
     "rolling_active_buyers": ROLLING_ACTIVE_BUYERS_SQL,
     "first_brand_per_member": FIRST_BRAND_PER_MEMBER_SQL,
