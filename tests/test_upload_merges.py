@@ -153,3 +153,40 @@ def test_upload_delivery_delay(spark, data_dir):
     )
     got = jobs.upload_delivery_delay(spark, data_dir).toPandas()
     assert diff_rows(got, want) == ""
+
+
+def test_upload_member_conflicts(spark, data_dir):
+    seen = {}
+    for name, line_no, header, vals in ref.member_upload_records(_lines(data_dir)):
+        mid = vals.get("member_id")
+        if mid is None:
+            continue
+        day = dt.datetime.strptime(name.split("_")[1], "%Y%m%d").date()
+        for f in ref.MEMBER_FIELDS:
+            if f in header:
+                files, values = seen.setdefault((mid, day, f), (set(), set()))
+                files.add(name)
+                values.add(_text(vals.get(f)))
+    want = pd.DataFrame(
+        [(m, d, f, len(fs), len(vs)) for (m, d, f), (fs, vs) in seen.items() if len(fs) >= 2 and len(vs) >= 2],
+        columns=["member_id", "delivery_date", "field", "n_files", "n_values"],
+    )
+    got = jobs.upload_member_conflicts(spark, data_dir).toPandas()
+    assert diff_rows(got, want) == ""
+
+
+def test_upload_member_conflicts_on_same_day_files(spark):
+    # Made-up upload files: two files of 2025-01-01 disagree on member 1's email,
+    # a re-sent copy repeats the first file, and a file of the next day differs again.
+    files = {
+        "members_20250101_b0000001.csv": ["member_id,first_name,email", "1,Ann,ann@x.example", "2,Bo,bo@x.example"],
+        "members_20250101_b0000002.csv": ["Member_Id,email,phone", "1,ANN@x.example,0400", "2,bo@x.example,"],
+        "members_20250101_b0000001 (1).csv": ["member_id,first_name,email", "1,Ann,ann@x.example", "2,Bo,bo@x.example"],
+        "members_20250102_b0000003.csv": ["member_id,email", "1,other@x.example"],
+    }
+    rows = [(name, i + 1, text) for name, lines in files.items() for i, text in enumerate(lines)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    from tillpoint.plans import uploads
+
+    got = [tuple(r) for r in uploads.upload_member_conflicts(spark, lines).collect()]
+    assert got == [(1, dt.date(2025, 1, 1), "email", 3, 2)]

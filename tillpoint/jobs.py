@@ -327,6 +327,10 @@ def upload_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.upload_delivery_delay(spark, _t(spark, data_dir).upload_lines)
 
 
+def upload_member_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_member_conflicts(spark, _t(spark, data_dir).upload_lines)
+
+
 def upload_changes_vs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return uploads.upload_changes_vs_table(spark, t.upload_lines, t.members)

@@ -477,6 +477,42 @@ def upload_changes_vs_table(spark: SparkSession, lines: DataFrame, members: Data
     )
 
 
+def upload_member_conflicts(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Member ids delivered in two or more files of one day whose values for a field disagree.
+
+    These are the fields the upsert merges; when two files of the same
+    delivery day (the yyyyMMdd date in the name) disagree, the merge result
+    depends only on the order of their names.  For each field, only files
+    whose header carries it take part; values are compared as imported, and
+    an empty field (null) counts as one value among the others.  A re-sent copy
+    of a file repeats its values, so it never disagrees with the original.
+    One row per (member_id, delivery_date, field) with the number of files and
+    of distinct values.
+    """
+    rows = _rows_with_presence(spark, lines).where(F.col("member_id").isNotNull())
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("field"),
+                F.array_contains("header", F.lit(c)).alias("present"),
+                F.col(c).cast("string").alias("value"),
+            )
+            for c in UPSERT_COLUMNS
+        ]
+    )
+    exploded = rows.select(
+        "member_id",
+        F.to_date(file_date_of(F.col("file_name")), "yyyyMMdd").alias("delivery_date"),
+        "file_name",
+        F.explode(entries).alias("e"),
+    ).where("e.present")
+    per_field = exploded.groupBy("member_id", "delivery_date", F.col("e.field").alias("field")).agg(
+        F.countDistinct("file_name").alias("n_files"),
+        F.countDistinct(F.struct(F.col("e.value").alias("v"))).alias("n_values"),
+    )
+    return per_field.where((F.col("n_files") >= 2) & (F.col("n_values") >= 2))
+
+
 def upload_delivery_delay(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Per accepted purchase file: how many days its purchases lag behind the file's date.
 
