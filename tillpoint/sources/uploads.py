@@ -117,7 +117,7 @@ def value_ok(column_name: Column, value: Column) -> Column:
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their verdict: reason (null when good) and first failing column."""
+    """Data lines with the outcome of their check: reason (null when good) and first failing column."""
     parsed = parsed_data_lines(lines)
     zipped = F.arrays_zip(F.col("header").alias("name"), F.col("fields").alias("value"))
     failing = F.filter(zipped, lambda p: ~value_ok(p["name"], p["value"]))
