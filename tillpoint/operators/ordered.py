@@ -8,9 +8,10 @@ instead:
 
 1. a local window per (key, bucket), where the bucket is an ordered slice of
    the key's rows (for purchases: the calendar day);
-2. one small summary row per (key, bucket) with its row count, sums, first and
-   last rows and last non-null carried values; a window over these summaries
-   per key yields the offsets and carry-ins to add.
+2. one small summary row per (key, bucket), taken from the bucket's last
+   windowed row: its row count, sums, first and last values and last non-null
+   carried values; a window over these summaries per key yields the offsets
+   and carry-ins to add.
 
 The big side is exchanged once, on (key, bucket); the summaries are small and
 are joined back on the same keys, so the big side is not shuffled again.
@@ -58,30 +59,31 @@ def within_key_prefix(
     local = Window.partitionBy(key, "_bucket").orderBy(*order)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = local.rowsBetween(Window.unboundedPreceding, -1)
+    bucket_wide = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     b = b.select(
         "*",
         F.row_number().over(local).alias("_lseq"),
+        F.count(F.lit(1)).over(bucket_wide).alias("_bucket_n"),
         *[F.sum(col).over(running).alias(f"_lsum_{name}") for name, col in sums.items()],
         *[F.lag(col).over(local).alias(f"_lprev_{col}") for col in previous],
         *[F.lead(col).over(local).alias(f"_lnext_{col}") for col in following],
+        *[F.first(col).over(bucket_wide).alias(f"_bfirst_{col}") for col in following],
         *[F.last(f"_cval_{name}", ignorenulls=True).over(running).alias(f"_lcar_{name}") for name in carries],
         *[F.last(f"_cval_{name}", ignorenulls=True).over(earlier).alias(f"_lcarb_{name}") for name in carries],
     )
 
+    # The last row of each bucket already holds the bucket's count, totals,
+    # last values and carried values, so the summary is a filter of the
+    # windowed rows: no aggregation (and no extra sort) of the big side.
     last_cols = list(dict.fromkeys([*order, *previous]))
-    first_cols = list(dict.fromkeys([*order, *following]))
-    order_struct = F.struct(*[F.col(c) for c in order])
-    summary = b.groupBy(key, "_bucket").agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.sum(col).alias(f"_tsum_{name}") for name, col in sums.items()],
-        F.max(F.struct(*[F.col(c) for c in last_cols])).alias("_last"),
-        F.min(F.struct(*[F.col(c) for c in first_cols])).alias("_first"),
-        *[
-            F.max_by(f"_cval_{name}", F.when(F.col(f"_cval_{name}").isNotNull(), order_struct)).alias(
-                f"_tcar_{name}"
-            )
-            for name in carries
-        ],
+    summary = b.where(F.col("_lseq") == F.col("_bucket_n")).select(
+        key,
+        "_bucket",
+        F.col("_bucket_n").alias("_n"),
+        *[F.col(f"_lsum_{name}").alias(f"_tsum_{name}") for name in sums],
+        F.struct(*[F.col(c) for c in last_cols]).alias("_last"),
+        *([F.struct(*[F.col(f"_bfirst_{c}").alias(c) for c in following]).alias("_first")] if following else []),
+        *[F.col(f"_lcar_{name}").alias(f"_tcar_{name}") for name in carries],
     )
     # One summary row per (key, bucket): a hot key has as many as it has
     # buckets, so these windows stay small.
@@ -90,11 +92,10 @@ def within_key_prefix(
     summary = summary.select(
         key,
         "_bucket",
-        F.col("_n").alias("_bucket_n"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         *[F.sum(f"_tsum_{name}").over(before).alias(f"_off_{name}") for name in sums],
         F.lag("_last").over(ordered_buckets).alias("_prev_last"),
-        F.lead("_first").over(ordered_buckets).alias("_next_first"),
+        *([F.lead("_first").over(ordered_buckets).alias("_next_first")] if following else []),
         *[F.last(f"_tcar_{name}", ignorenulls=True).over(before).alias(f"_in_{name}") for name in carries],
     )
     out = b.join(summary, [key, "_bucket"])
