@@ -190,6 +190,11 @@ def registrations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.registrations_by_month(_t(spark, data_dir).members)
 
 
+def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return membership.time_to_first_purchase(t.members, t.purchases)
+
+
 def email_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.email_domain_counts(_t(spark, data_dir).members)
 

@@ -52,6 +52,36 @@ def registrations_by_month(members: DataFrame) -> DataFrame:
     )
 
 
+def time_to_first_purchase(members: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per registration month: how many members bought, and how long after registering.
+
+    The delay is the number of calendar days from a member's created_at to
+    their first current approved transaction; members who never bought count
+    in n_members only.  A negative delay (a purchase dated before the
+    registration) is kept and counted separately.  Purchases are first
+    reduced to one row per member, so the join with members is one-to-one.
+    """
+    first = (
+        approved_current(purchases)
+        .where(F.col("member_id").isNotNull())
+        .groupBy("member_id")
+        .agg(F.min("purchased_at").alias("_first_at"))
+    )
+    joined = members.select("member_id", "created_at").join(first, "member_id", "left")
+    days = F.datediff(F.to_date("_first_at"), F.to_date("created_at"))
+    return (
+        joined.select(month_start("created_at").alias("registration_month"), "_first_at", days.alias("_days"))
+        .groupBy("registration_month")
+        .agg(
+            F.count(F.lit(1)).alias("n_members"),
+            F.count("_first_at").alias("n_buyers"),
+            F.expr("percentile(_days, 0.5)").cast("double").alias("median_days_to_first"),
+            F.avg("_days").cast("double").alias("avg_days_to_first"),
+            F.sum(F.when(F.col("_days") < 0, 1).otherwise(0)).cast("long").alias("n_bought_before_registration"),
+        )
+    )
+
+
 def email_domain_counts(members: DataFrame) -> DataFrame:
     """Members and distinct emails per email domain, case-insensitively."""
     email = F.lower(F.trim(F.col("email")))

@@ -592,6 +592,21 @@ FROM gaps g JOIN members m ON g.member_id = m.member_id
 GROUP BY 1, 2
 """
 
+TIME_TO_FIRST_PURCHASE_SQL = f"""
+WITH {CURRENT},
+firsts AS (SELECT member_id, min(purchased_at) AS first_at FROM ok WHERE member_id IS NOT NULL GROUP BY 1),
+j AS (
+  SELECT CAST(date_trunc('month', m.created_at) AS DATE) AS registration_month, f.first_at,
+         date_diff('day', CAST(m.created_at AS DATE), CAST(f.first_at AS DATE)) AS days
+  FROM members m LEFT JOIN firsts f ON m.member_id = f.member_id
+)
+SELECT registration_month, count(*) AS n_members, count(first_at) AS n_buyers,
+       CAST(quantile_cont(days, 0.5) AS DOUBLE) AS median_days_to_first,
+       CAST(avg(days) AS DOUBLE) AS avg_days_to_first,
+       CAST(sum(CASE WHEN days < 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_bought_before_registration
+FROM j GROUP BY 1
+"""
+
 REFERENCE_SQL = {
     "segment_purchase_totals": SEGMENT_PURCHASE_TOTALS_SQL,
     "brand_revenue": BRAND_REVENUE_SQL,
@@ -629,6 +644,7 @@ REFERENCE_SQL = {
     "age_band_counts": AGE_BAND_COUNTS_SQL,
     "online_share_by_age_band": ONLINE_SHARE_BY_AGE_BAND_SQL,
     "registrations_by_month": REGISTRATIONS_BY_MONTH_SQL,
+    "time_to_first_purchase": TIME_TO_FIRST_PURCHASE_SQL,
     "email_domain_counts": EMAIL_DOMAIN_COUNTS_SQL,
     "job_title_counts": JOB_TITLE_COUNTS_SQL,
     "segment_mix_by_state": SEGMENT_MIX_BY_STATE_SQL,
