@@ -68,6 +68,10 @@ def top_members_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_members_by_revenue(t.purchases, t.members)
 
 
+def revenue_concentration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.revenue_concentration_deciles(_t(spark, data_dir).purchases)
+
+
 def member_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.member_purchase_summary(_t(spark, data_dir).purchases)
 

@@ -607,6 +607,26 @@ SELECT registration_month, count(*) AS n_members, count(first_at) AS n_buyers,
 FROM j GROUP BY 1
 """
 
+REVENUE_CONCENTRATION_DECILES_SQL = f"""
+WITH {CURRENT},
+per_member AS (
+  SELECT member_id, sum(cents) AS revenue_cents FROM ok
+  WHERE member_id IS NOT NULL AND member_id <> 1000000 GROUP BY 1
+),
+ranked AS (
+  SELECT revenue_cents, ntile(10) OVER (ORDER BY revenue_cents DESC, member_id) AS decile FROM per_member
+),
+per_decile AS (
+  SELECT CAST(decile AS INT) AS decile, count(*) AS n_members, CAST(sum(revenue_cents) AS BIGINT) AS revenue_cents
+  FROM ranked GROUP BY 1
+)
+SELECT decile, n_members, revenue_cents,
+       CAST(revenue_cents / sum(revenue_cents) OVER () AS DOUBLE) AS revenue_share,
+       CAST(sum(revenue_cents) OVER (ORDER BY decile ROWS UNBOUNDED PRECEDING) / sum(revenue_cents) OVER () AS DOUBLE)
+         AS cumulative_share
+FROM per_decile
+"""
+
 REFERENCE_SQL = {
     "segment_purchase_totals": SEGMENT_PURCHASE_TOTALS_SQL,
     "brand_revenue": BRAND_REVENUE_SQL,
@@ -615,6 +635,7 @@ REFERENCE_SQL = {
     "members_without_purchases": MEMBERS_WITHOUT_PURCHASES_SQL,
     "offline_only_members": OFFLINE_ONLY_MEMBERS_SQL,
     "top_members_by_revenue": TOP_MEMBERS_BY_REVENUE_SQL,
+    "revenue_concentration_deciles": REVENUE_CONCENTRATION_DECILES_SQL,
     "member_purchase_summary": MEMBER_PURCHASE_SUMMARY_SQL,
     "revenue_rollup_brand_line": REVENUE_ROLLUP_BRAND_LINE_SQL,
     "revenue_cube_gender_segment": REVENUE_CUBE_GENDER_SEGMENT_SQL,

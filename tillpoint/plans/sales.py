@@ -26,6 +26,7 @@ from tillpoint.functions.rules import (
 )
 from tillpoint.operators.current import approved_current, current_rows
 from tillpoint.operators.lookups import with_state_code
+from tillpoint.operators.ordered import equal_groups, global_positions
 
 
 def segment_purchase_totals(purchases: DataFrame, members: DataFrame) -> DataFrame:
@@ -122,6 +123,41 @@ def member_revenue(purchases: DataFrame) -> DataFrame:
     )
 
 
+REVENUE_DECILES = 10
+
+
+def revenue_concentration_deciles(purchases: DataFrame, groups: int = REVENUE_DECILES) -> DataFrame:
+    """How concentrated revenue is: buying members in ten equal groups by lifetime revenue.
+
+    Members with current approved transactions (the shared walk-in account
+    left out) are sorted by revenue descending, ties by member_id, and split
+    into `groups` groups whose sizes differ by at most one, larger groups
+    first; decile 1 holds the highest spenders.  Per decile: members, revenue,
+    its share of all revenue and the cumulative share up to it.  The sort is
+    range-partitioned (`global_positions`), so no single task sorts every
+    member; only the ten result rows meet in one window.
+    """
+    per_member = member_revenue(purchases).where(F.col("member_id") != WALK_IN_MEMBER_ID)
+    ranked = global_positions(
+        per_member.select("member_id", "revenue_cents"), [F.col("revenue_cents").desc(), F.col("member_id")]
+    )
+    n = F.lit(ranked.count())
+    per_decile = (
+        ranked.select(equal_groups(F.col("pos"), n, groups).alias("decile"), "revenue_cents")
+        .groupBy("decile")
+        .agg(F.count(F.lit(1)).alias("n_members"), F.sum("revenue_cents").cast("long").alias("revenue_cents"))
+    )
+    total = F.sum("revenue_cents").over(Window.partitionBy())
+    upto = F.sum("revenue_cents").over(Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0))
+    return per_decile.select(
+        "decile",
+        "n_members",
+        "revenue_cents",
+        (F.col("revenue_cents") / total).cast("double").alias("revenue_share"),
+        (upto / total).cast("double").alias("cumulative_share"),
+    )
+
+
 def top_members_by_revenue(purchases: DataFrame, members: DataFrame, k: int = 100) -> DataFrame:
     """The k highest-revenue members (walk-in account left out), ties by member_id."""
     ranked = (
