@@ -432,6 +432,11 @@ def member_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.member_segment_migration(changes.member_history(t.members, t.member_updates))
 
 
+def segment_upgrade_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return changes.segment_upgrade_rate(changes.member_history(t.members, t.member_updates))
+
+
 def members_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, data_dir)
     return changes.members_as_of(changes.member_history(t.members, t.member_updates), as_of)

@@ -249,3 +249,62 @@ def member_segment_migration(history: DataFrame) -> DataFrame:
     return moves.groupBy(
         F.trunc(F.to_date("valid_from"), "month").alias("month"), "from_segment", "to_segment"
     ).agg(F.count(F.lit(1)).alias("n_moves"), F.countDistinct("member_id").alias("n_members"))
+
+
+# Wealth segments from lowest to highest; other values have no rank.
+SEGMENT_ORDER = ["Mass Customer", "Affluent Customer", "High Net Worth"]
+
+
+def _segment_rank(c: Column) -> Column:
+    rank = F.lit(None).cast("int")
+    for i, name in reversed(list(enumerate(SEGMENT_ORDER, start=1))):
+        rank = F.when(c == name, F.lit(i)).otherwise(rank)
+    return rank
+
+
+def _quarter_of(c: Column) -> Column:
+    return F.trunc(F.to_date(c), "quarter").cast("timestamp_ntz")
+
+
+def segment_upgrade_rate(history: DataFrame) -> DataFrame:
+    """Per quarter and wealth segment, the share of members who moved up.
+
+    The population of a quarter is every member holding a ranked segment at
+    the quarter's first instant; a member counts as upgraded when a version
+    starting later in the same quarter holds a higher segment.  Quarters run
+    up to the last quarter in which any version starts.  Each version is
+    expanded to the quarter starts it covers (at most the number of quarters
+    in the history), and upgrades are reduced to one peak per member and
+    quarter before the join, so the join is one-to-one on (member, quarter).
+    """
+    ranked = history.select(
+        "member_id", "wealth_segment", "valid_from", "valid_to",
+        _segment_rank(F.col("wealth_segment")).alias("_rank"),
+    ).where(F.col("_rank").isNotNull())
+    horizon = F.add_months(_quarter_of(F.col("valid_from")), 3).cast("timestamp_ntz")
+    last_end = history.select(F.max(horizon)).scalar()
+    end = F.coalesce(F.col("valid_to"), last_end)
+    first_q = F.when(_quarter_of(F.col("valid_from")) == F.col("valid_from"), F.col("valid_from")).otherwise(
+        F.add_months(_quarter_of(F.col("valid_from")), 3).cast("timestamp_ntz")
+    )
+    last_q = F.when(_quarter_of(end) < end, _quarter_of(end)).otherwise(
+        F.add_months(_quarter_of(end), -3).cast("timestamp_ntz")
+    )
+    starts = ranked.where(first_q <= last_q).select(
+        "member_id",
+        "wealth_segment",
+        F.col("_rank").alias("_start_rank"),
+        F.explode(F.sequence(F.to_date(first_q), F.to_date(last_q), F.expr("INTERVAL 3 MONTHS"))).alias("quarter"),
+    )
+    peaks = (
+        ranked.where(_quarter_of(F.col("valid_from")) < F.col("valid_from"))
+        .groupBy("member_id", F.to_date(_quarter_of(F.col("valid_from"))).alias("quarter"))
+        .agg(F.max("_rank").alias("_peak_rank"))
+    )
+    joined = starts.join(peaks, ["member_id", "quarter"], "left")
+    up = F.coalesce(F.col("_peak_rank") > F.col("_start_rank"), F.lit(False)).cast("long")
+    return (
+        joined.groupBy("quarter", "wealth_segment")
+        .agg(F.count(F.lit(1)).alias("n_members"), F.sum(up).alias("n_upgraded"))
+        .withColumn("upgrade_rate", F.col("n_upgraded") / F.col("n_members"))
+    )
