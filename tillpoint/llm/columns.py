@@ -4,35 +4,56 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillpoint.session import ship_by_value
+#: Bytes of text (or of list values) that a function gets at once, save for a single longer row.
+SLICE_BYTES = 2_500_000
 
-ship_by_value(__name__)
 
+def batch_column(make: Callable[[], Callable[..., pa.Array]], returns: str, *inputs: Column | str) -> Column:
+    """A column computed from Arrow arrays, in Python processes on the executors.
 
-def batch_column(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str, *inputs: Column | str) -> Column:
-    """A column computed from Arrow batches.
-
-    `make` runs once per task (loading a model or tokenizer there) and gives the
-    function for its batches.  The expression counts as non-deterministic so
-    that Spark never evaluates it a second time for a filter on its result.
+    `make` runs once per task and gives the function for its rows.  Models and
+    look-up tables that it caches in its module stay for the tasks that follow
+    in the same process.  Rows come in slices whose first column is bounded in
+    size, so memory doesn't depend on how long the rows of a batch are.  The
+    expression counts as non-deterministic, so that Spark never evaluates it a
+    second time for a filter on its result.
     """
 
+    def sliced(one: Callable[..., pa.Array], columns: tuple[pa.Array, ...]) -> pa.Array:
+        parts = [one(*[c.slice(a, b - a) for c in columns]) for a, b in _bounds(columns[0])]
+        return parts[0] if len(parts) == 1 else pa.concat_arrays(parts)
+
     if len(inputs) == 1:
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             one = make()
             for batch in batches:
-                yield one(batch)
+                yield sliced(one, (batch,))
 
     else:
 
         def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             one = make()
             for batch in batches:
-                yield one(*batch)
+                yield sliced(one, batch)
 
     return F.arrow_udf(run, returns).asNondeterministic()(*inputs)
+
+
+def _bounds(rows: pa.Array) -> list[tuple[int, int]]:
+    """Where to cut rows into slices of about SLICE_BYTES."""
+    if pa.types.is_list(rows.type):
+        sizes = pc.multiply(pc.list_value_length(rows), 8)
+    elif pa.types.is_string(rows.type) or pa.types.is_binary(rows.type):
+        sizes = pc.binary_length(rows)
+    else:
+        return [(0, len(rows))]
+    at = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(at)) + 1).tolist(), len(rows)]
+    return list(zip(cuts, cuts[1:]))

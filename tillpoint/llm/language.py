@@ -22,9 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.llm.columns import batch_column
-from tillpoint.session import ship_by_value
-
-ship_by_value(__name__)
 
 UNDETERMINED = "und"
 #: Words remembered with their counts in each Python worker.

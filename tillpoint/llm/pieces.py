@@ -14,8 +14,9 @@ step for many words at once.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Callable
+from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillpoint.llm.columns import batch_column
-from tillpoint.session import ship_by_value
-
-ship_by_value(__name__)
 
 SPACE = "▁"
-#: Words whose lattices are remembered in each Python worker.
-REMEMBERED_WORDS = 150_000
-#: Characters of text that are sampled together, which bounds the memory.
-CHUNK_CHARS = 2_000_000
 
 
 class Vocabulary:
@@ -62,47 +56,81 @@ class Vocabulary:
             self.weights.append(weight)
             self.bytes_of.append(data)
         self.longest = max(map(len, self.ids), default=1)
-
-
-class Lattice:
-    """Edges into each position of one word, as arrays: where they come from, their piece and running share."""
-
-    __slots__ = ("came_from", "piece", "share", "nodes")
-
-    def __init__(self, word: str, vocabulary: Vocabulary):
-        ids, weights = vocabulary.ids, vocabulary.weights
-        total, node_at = [1.0], [0]
-        came_from, piece, share, nodes = [], [], [], 0
-        for end in range(1, len(word) + 1):
-            ways = []
-            for start in range(max(0, end - vocabulary.longest), end):
-                i = ids.get(word[start:end])
-                if i is not None:
-                    ways.append((total[start] * weights[i], node_at[start], i))
-            if ways:
-                weight = sum(w[0] for w in ways)
-                nodes += 1
-                running = 0.0
-                for w, start_node, i in ways:
-                    running += w
-                    came_from.append(start_node)
-                    piece.append(i)
-                    share.append(nodes + running / weight)
-                share[-1] = nodes + 1.0
-            else:  # a character without a piece: its bytes, one after the other
-                weight, before = total[end - 1], node_at[end - 1]
-                for byte in word[end - 1].encode():
-                    nodes += 1
-                    came_from.append(before)
-                    piece.append(vocabulary.byte_ids[byte])
-                    share.append(nodes + 1.0)
-                    before = nodes
-            total.append(weight)
-            node_at.append(nodes)
-            if weight < 1e-200:  # only ratios within the longest piece matter
-                total = [t * 1e200 for t in total]
-        self.came_from, self.piece = np.array(came_from, np.int32), np.array(piece, np.int32)
-        self.share, self.nodes = np.array(share), nodes
+        # Pieces by a 64-bit hash of their characters, with a table that rules out most other strings.
+        hashes = []
+        for piece in self.ids:
+            one = np.zeros(1, np.uint64)
+            for character in piece:
+                one = _extended(one, np.array([ord(character)], np.uint64))
+            hashes.append(one)
+        hashes = np.concatenate(hashes)
+        order = np.argsort(hashes)
+        self._hashes, self._found = hashes[order], np.array(list(self.ids.values()))[order]
+        self._known = np.zeros(1 << 20, bool)
+        self._known[hashes >> np.uint64(44)] = True
+        # The last entry is for no piece, the one before for a character spelt in bytes.
+        self._weights = np.array([*self.weights, min(w for w in self.weights if w) / 10, 0.0])
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Pieces with these hashes, -1 where there is none."""
+        flat = hashes.ravel()
+        pieces = np.full(len(flat), -1, np.int64)
+        maybe = np.flatnonzero(self._known[flat >> np.uint64(44)])
+        at = np.minimum(np.searchsorted(self._hashes, flat[maybe]), len(self._hashes) - 1)
+        same = self._hashes[at] == flat[maybe]
+        pieces[maybe[same]] = self._found[at[same]]
+        return pieces.reshape(hashes.shape)
+
+    def weight_of(self, pieces: np.ndarray) -> np.ndarray:
+        return self._weights[np.minimum(pieces, len(self.weights))]
+
+
+def _lattices(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lattices of words sorted by length, side by side: first nodes, and where edges come from, their pieces and shares.
+
+    A word has a node before each character and one after the last, numbered on
+    from its first node.  The edges into a node are the pieces that end there;
+    their running shares of the weight that arrives are added to its number.
+    """
+    firsts, edges, node = [np.zeros(0, np.int64)], [], 0
+    for size, group in groupby(words, len):
+        units = [" " + w for w in group]
+        size += 1
+        longest = min(size, vocabulary.longest)
+        characters = np.frombuffer("".join(units).encode("utf-32-le"), "<u4").reshape(-1, size).T.astype(np.uint64)
+        # by_length[n - 1][a]: the pieces of n characters from position a on, one for each word.
+        by_length, hashes = [], np.zeros((size + 1, len(units)), np.uint64)
+        for length in range(1, longest + 1):
+            hashes = _extended(hashes[: size - length + 1], characters[length - 1 :])
+            by_length.append(vocabulary.find(hashes))
+        # A character that is no piece becomes its bytes; until then its code point stands for them.
+        by_length[0] = np.where(by_length[0] < 0, len(vocabulary.weights) + characters.astype(np.int64), by_length[0])
+        spans = [(a, b) for b in range(1, size + 1) for a in range(max(0, b - longest), b)]
+        pieces = np.stack([by_length[b - a - 1][a] for a, b in spans])
+        reach, shares, at = np.ones((size + 1, len(units))), vocabulary.weight_of(pieces), 0
+        for end in range(1, size + 1):
+            begin = max(0, end - longest)
+            into = shares[at : at + end - begin]
+            at += end - begin
+            np.cumsum(reach[begin:end] * into, axis=0, out=into)
+            reach[end] = into[-1]
+            into /= reach[end]
+            if size > 50:  # keeps the weights of a long word in range; only their ratios matter
+                reach[begin : end + 1] /= reach[end].copy()
+        starts, ends = np.array(spans).T
+        first = node + (size + 1) * np.arange(len(units))
+        word, edge = np.nonzero(pieces.T >= 0)
+        edges.append(((first[word] + starts[edge]).astype(np.int32), pieces[edge, word].astype(np.int32), first[word] + ends[edge] + shares[edge, word]))
+        firsts.append(first)
+        node += (size + 1) * len(units)
+    columns = zip(*edges) if edges else [[np.zeros(0, np.int64)]] * 3
+    return np.concatenate(firsts), *map(np.concatenate, columns)
+
+
+def _extended(hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    """Hashes of strings that are one character longer."""
+    mixed = (hashes ^ (characters + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ (mixed >> np.uint64(29))
 
 
 def sampled_pieces(text: Column | str, key: Column | str, model: bytes, seed: int = 42, smoothing: float = 1.0) -> Column:
@@ -113,7 +141,7 @@ def sampled_pieces(text: Column | str, key: Column | str, model: bytes, seed: in
     gives null and an empty one no pieces.
     """
     key = F.xxhash64(F.lit(seed), key)
-    return batch_column(lambda: _sampler(Vocabulary(model, smoothing)), "array<int>", text, key)
+    return batch_column(lambda: _sampler(model, smoothing), "array<int>", text, key)
 
 
 def _units(text: str) -> list[str]:
@@ -131,64 +159,58 @@ def _random(keys: np.ndarray, step: int) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(12)) * 2.0**-52
 
 
-def _sampler(vocabulary: Vocabulary) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    lattices: dict[str, Lattice] = {}
+@lru_cache(maxsize=1)
+def _sampler(model: bytes, smoothing: float) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    vocabulary = Vocabulary(model, smoothing)
 
-    def chunk(texts: list[str | None], keys: np.ndarray) -> list[np.ndarray | None]:
+    def batch(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        texts, keys = texts.to_pylist(), keys.to_numpy(zero_copy_only=False).view(np.uint64)
         words = [_units(t) if t else [] for t in texts]
-        distinct = list(set().union(*words))
-        if len(lattices) > REMEMBERED_WORDS:
-            lattices.clear()
-        for word in distinct:
-            if word not in lattices:
-                lattices[word] = Lattice(" " + word, vocabulary)
-        own = [lattices[w] for w in distinct]
-        # All lattices side by side: node numbers are shifted by those before.
-        nodes = np.array([x.nodes + 1 for x in own], np.int64)
-        first = np.cumsum(nodes) - nodes
-        edges = np.array([len(x.piece) for x in own], np.int64)
-        shift = np.repeat(first, edges)
-        came_from = np.concatenate([x.came_from for x in own] or [np.zeros(0, np.int64)]) + shift
-        piece = np.concatenate([x.piece for x in own] or [np.zeros(0, np.int32)])
-        share = np.concatenate([x.share for x in own] or [np.zeros(0)]) + shift
-
+        distinct = sorted(set().union(*words), key=len)
+        first, came_from, piece, share = _lattices(distinct, vocabulary)
+        last = first + np.array([len(w) + 1 for w in distinct], np.int64)
         index = dict(zip(distinct, range(len(distinct))))
         sizes = np.array([len(w) for w in words])
         which = np.array([index[w] for ws in words for w in ws], np.int64)
         number = np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         random_keys = _mixed(np.repeat(keys, sizes), number)
-        at, start = first[which] + nodes[which] - 1, first[which]
-        active, steps, taken = np.arange(len(which)), np.zeros(len(which), np.int64), []
+        active = np.argsort(which, kind="stable")  # neighbours then look up neighbouring edges
+        at, steps, taken = last[which[active]], np.zeros(len(which), np.int64), []
         while len(active):
             edge = np.searchsorted(share, at + _random(random_keys[active], len(taken)), "right")
             taken.append((active, piece[edge]))
             steps[active] += 1
             at = came_from[edge]
-            going = at > start[active]
+            going = at > first[which[active]]
             active, at = active[going], at[going]
         ends = np.cumsum(steps)
-        ids = np.zeros(ends[-1] if len(ends) else 0, np.int32)
+        ids = np.zeros(ends[-1] if len(ends) else 0, np.int64)
         for step, (words_at, chosen) in enumerate(taken):
             ids[ends[words_at] - 1 - step] = chosen
         bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
-        return [None if t is None else ids[a:b] for t, a, b in zip(texts, bounds, bounds[1:])]
-
-    def batch(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        texts, keys = texts.to_pylist(), keys.to_numpy(zero_copy_only=False).view(np.uint64)
-        ends = np.cumsum([len(t or "") for t in texts]).tolist()
-        out, at = [], 0
-        while at < len(texts):
-            upto = max(at + 1, bisect_left(ends, (ends[at - 1] if at else 0) + CHUNK_CHARS))
-            out += chunk(texts[at:upto], keys[at:upto])
-            at = upto
-        offsets = np.concatenate([[0], np.cumsum([0 if x is None else len(x) for x in out])]).astype("i4")
-        values = np.concatenate([x for x in out if x is not None] or [np.zeros(0, np.int32)])
-        missing = pa.array([x is None for x in out], type=pa.bool_())
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=pa.int32()), mask=missing)
+        ids, bounds = _with_bytes(ids, bounds, vocabulary)
+        missing = pa.array([t is None for t in texts], type=pa.bool_())
+        return pa.ListArray.from_arrays(pa.array(bounds.astype("i4")), pa.array(ids.astype("i4")), mask=missing)
 
     return batch
 
 
+def _with_bytes(ids: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Put byte pieces where characters without a piece stand."""
+    points, which = np.unique(ids[ids >= len(vocabulary.weights)] - len(vocabulary.weights), return_inverse=True)
+    encoded = [[vocabulary.byte_ids[b] for b in chr(p).encode()] for p in points.tolist()]
+    sizes = np.ones(len(ids), np.int64)
+    at = np.flatnonzero(ids >= len(vocabulary.weights))
+    sizes[at] = np.array([len(e) for e in encoded], np.int64)[which]
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    out = np.repeat(ids, sizes)
+    table = np.array([e + [0] * (4 - len(e)) for e in encoded], np.int64).reshape(-1, 4)
+    for byte in range(4):
+        long = at[sizes[at] > byte]
+        out[starts[long] + byte] = table[which[sizes[at] > byte], byte]
+    return out, starts[bounds]
+
+
 def _mixed(keys: np.ndarray, number: np.ndarray) -> np.ndarray:
     x = keys ^ (number.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
     return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

@@ -25,9 +25,6 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from tillpoint.llm.columns import batch_column
-from tillpoint.session import ship_by_value
-
-ship_by_value(__name__)
 
 BASE_KINDS = ("assign", "access", "hex")
 CONFIRMED_KINDS = ("signed_token", "private_key", "encoded_key")

@@ -8,8 +8,10 @@ id range; Bloom filters on the document id prune lookups of single documents.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillpoint.llm.columns import batch_column
-from tillpoint.session import ship_by_value
-
-ship_by_value(__name__)
+from tillpoint.session import cut_lineage
 
 #: Words remembered with their ids in each Python worker.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 600_000
+#: A line break beside other white space, with which it forms one run.
+BROKEN_RUN = re.compile(r"\n\s|\s\n")
 
 
 def token_ids(text: Column | str, tokenizer_json: str, end_id: int | None = None) -> Column:
@@ -34,36 +36,72 @@ def token_ids(text: Column | str, tokenizer_json: str, end_id: int | None = None
     return batch_column(lambda: _encoder(tokenizer_json, end_id), "array<int>", text)
 
 
+@lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str, end_id: int | None) -> Callable[[pa.Array], pa.Array]:
+    """Encodes texts word by word: each word is given to the tokenizer once and then looked up."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     end = b"" if end_id is None else np.array([end_id], "<i4").tobytes()
-    # Ids of words after a space (the space included) and of first words.  None marks words with
-    # white space at an edge: it forms one run with the space beside it, so texts can't be cut there.
-    after, first = {}, {}
-
-    def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<i4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    (line_break,) = tokenizer.encode("\n", add_special_tokens=False).ids
+    break_ids = np.array([line_break], "<i4").tobytes()
+    # Ids of words after a space (the space included) and of words after anything else.  None
+    # marks words with white space at an edge: it forms one run with the space beside it, so
+    # texts can't be cut there.
+    spaced: dict[str, bytes | None] = {}
+    bare: dict[str, bytes | None] = {}
+
+    def encode(text: str, prefix: str = "") -> bytes:
+        return np.array(tokenizer.encode(prefix + text, add_special_tokens=False).ids, "<i4").tobytes()
+
+    def add(known: dict[str, bytes | None], words: set[str], prefix: str) -> None:
+        """Encode words without line breaks, many at a time with a line break before each."""
+        new = list(words.difference(known))
+        for at in range(0, len(new), 1000):
+            some = new[at : at + 1000]
+            joined = "".join([f"\n{prefix}{w}" for w in some]) + "\n"
+            ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<i4")
+            breaks = np.flatnonzero(ids == line_break).tolist()
+            known.update(zip(some, [ids[a + 1 : b].tobytes() for a, b in zip(breaks, breaks[1:])]))
 
     def learn(known: dict[str, bytes | None], words: set[str], prefix: str) -> None:
-        new = list(words.difference(known))
-        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        known.update(dict.fromkeys(new))
-        known.update(zip(plain, encode([prefix + w for w in plain])))
+        """Encode new words by their lines, and marks after a letter apart: no token reaches across these places."""
+        marked, lined = {}, {}
+        for word in words.difference(known):
+            core = word.rstrip(".,")
+            if core.isalpha():
+                marked[word] = core
+            elif not word or word[0].isspace() or word[-1].isspace():
+                known[word] = None
+            elif "\n" in word and not BROKEN_RUN.search(word):
+                lined[word] = word.split("\n")
+            elif "\n" in word:
+                known[word] = encode(word, prefix)
+            else:
+                marked[word] = word
+        if lined:
+            learn(known, {lines[0] for lines in lined.values()}, prefix)
+            learn(bare, {x for lines in lined.values() for x in lines[1:]}, "")
+            for word, (first, *rest) in lined.items():
+                known[word] = break_ids.join([known[first], *map(bare.__getitem__, rest)])
+        add(known, set(marked.values()), prefix)
+        add(bare, {word[len(core) :] for word, core in marked.items() if word != core}, "")
+        known.update([(word, known[core] + bare[word[len(core) :]]) for word, core in marked.items() if word != core])
 
     def batch(texts: pa.Array) -> pa.Array:
-        texts = [t or "" for t in texts.to_pylist()]
-        cut = [t.split(" ") for t in texts]
-        if len(after) + len(first) > REMEMBERED_WORDS:
-            after.clear()
-            first.clear()
-        learn(first, {words[0] for words in cut}, "")
-        learn(after, set().union(*cut), " ")
+        texts = texts.to_pylist()
+        cut = [t.split(" ") if t else [""] for t in texts]
+        if len(spaced) + len(bare) > REMEMBERED_WORDS:
+            spaced.clear()
+            bare.clear()
+        learn(spaced, set().union(*cut), " ")
+        learn(bare, {words[0] for words in cut}, "")
         rows = []
         for text, words in zip(texts, cut):
-            ids = [first[words[0]], *map(after.__getitem__, words[1:])]
-            rows.append((encode([text])[0] if None in ids else b"".join(ids)) + end)
+            try:
+                rows.append(b"".join([bare[words[0]], *map(spaced.__getitem__, words[1:]), end]))
+            except TypeError:  # a word marked with None
+                rows.append(encode(text or "") + end)
         offsets = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows])]).astype("i4")
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
@@ -113,11 +151,13 @@ def token_positions(spark: SparkSession, path: str, id: str = "doc_id") -> DataF
     Running sums are taken within each file and shifted by the totals of the
     files before it, of which there is one row each.
     """
-    rows = read_token_files(spark, path).select(
+    rows = cut_lineage(
+        read_token_files(spark, path).select(
         id,
         F.size("ids").cast("bigint").alias("n_tokens"),
         ids_checksum("ids").alias("ids_crc32"),
         F.col("_metadata.file_name").alias("_file"),
+        )
     )
     # Spark numbers the part files in the order of the id ranges.
     totals = rows.groupBy("_file").agg(F.sum("n_tokens").alias("_total"))
