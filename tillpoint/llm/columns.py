@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,6 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillpoint.session import ship_by_value
+
+ship_by_value(__name__)
+
 #: Bytes of text (or of list values) that a function gets at once, save for a single longer row.
 SLICE_BYTES = 2_500_000
 
@@ -17,14 +23,16 @@ SLICE_BYTES = 2_500_000
 def batch_column(make: Callable[[], Callable[..., pa.Array]], returns: str, *inputs: Column | str) -> Column:
     """A column computed from Arrow arrays, in Python processes on the executors.
 
-    `make` runs once per task and gives the function for its rows.  Models and
-    look-up tables that it caches in its module stay for the tasks that follow
-    in the same process.  Rows come in slices whose first column is bounded in
-    size, so memory doesn't depend on how long the rows of a batch are.  The
-    expression counts as non-deterministic, so that Spark never evaluates it a
-    second time for a filter on its result.
+    `make` runs once per process and gives the function for the rows, which so
+    keeps its model and what it remembers from one task to the next.  Rows come
+    in slices whose first column is bounded in size, so memory doesn't depend on
+    how long the rows of a batch are.  The expression counts as
+    non-deterministic, so that Spark never evaluates it a second time for a
+    filter on its result.
     """
 
+    column = uuid.uuid4().hex
+
     def sliced(one: Callable[..., pa.Array], columns: tuple[pa.Array, ...]) -> pa.Array:
         parts = [one(*[c.slice(a, b - a) for c in columns]) for a, b in _bounds(columns[0])]
         return parts[0] if len(parts) == 1 else pa.concat_arrays(parts)
@@ -32,20 +40,30 @@ def batch_column(make: Callable[[], Callable[..., pa.Array]], returns: str, *inp
     if len(inputs) == 1:
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            one = make()
+            one = _kept(column, make)
             for batch in batches:
                 yield sliced(one, (batch,))
 
     else:
 
         def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            one = make()
+            one = _kept(column, make)
             for batch in batches:
                 yield sliced(one, batch)
 
     return F.arrow_udf(run, returns).asNondeterministic()(*inputs)
 
 
+def _kept(key: str, make: Callable[[], Callable[..., pa.Array]]) -> Callable[..., pa.Array]:
+    """The function made for a column earlier in this process, or a new one; only those of the last two columns stay."""
+    kept = vars(sys).setdefault("_tillpoint_batch_functions", {})
+    function = kept.pop(key, None) or make()
+    while len(kept) > 1:
+        kept.pop(next(iter(kept)))
+    kept[key] = function
+    return function
+
+
 def _bounds(rows: pa.Array) -> list[tuple[int, int]]:
     """Where to cut rows into slices of about SLICE_BYTES."""
     if pa.types.is_list(rows.type):

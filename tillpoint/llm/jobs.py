@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpoint.llm.contamination import find_contamination
 from tillpoint.llm.language import detect_language, learn_languages
+from tillpoint.llm.lines import dedup_lines
 from tillpoint.llm.pieces import joined_pieces, sampled_pieces
 from tillpoint.llm.secrets import BASE_KINDS, secret_spans
 from tillpoint.llm.simhash import fingerprint_hex, near_duplicates
@@ -87,3 +89,13 @@ def sample_pieces(documents: DataFrame) -> DataFrame:
         model = f.read()
     encoded = documents.select("doc_id", sampled_pieces("text", "doc_id", model).alias("ids"))
     return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), joined_pieces("ids", model).alias("text"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that earlier ones have, exactly or but for one word."""
+    return dedup_lines(_table(spark, data_dir, "documents")).select("doc_id", "text")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and how much of it they cover."""
+    return find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
