@@ -20,8 +20,10 @@ from tillpoint.session import new_run_dir
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; fill in the language where it is missing."""
     model = learn_languages(docs)
-    found = docs.select("*", detect_language("text", model).alias("_found")).where(F.col("_found.lang") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "_found.lang")).drop("_found")
+    found = docs.select(F.struct("*").alias("row"), detect_language("text", model).alias("found"))
+    return found.where(F.col("found.lang") != UNDETERMINED).select(
+        *[F.coalesce("row.lang", "found.lang").alias(c) if c == "lang" else F.col("row").getField(c).alias(c) for c in docs.columns]
+    )
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
