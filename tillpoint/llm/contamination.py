@@ -29,10 +29,12 @@ ITEMS_PER_BLOCK = 5000
 PASSAGE_WORDS, STEP_WORDS = 48, 16
 #: Windows of two and of four steps, for short and for long passages.
 WINDOW_STEPS = (2, 4)
-RANK, POWER_ITERATIONS = 64, 2
-#: Words in more than this share of the documents say nothing about a passage.
+RANK, POWER_ITERATIONS = 128, 2
+#: Words in more than this share of the documents and of the passages say nothing about a passage.
 COMMON = 0.1
-MIN_COSINE, MIN_COVERED, ANSWER_WORDS = 0.35, 0.8, 5
+MIN_COSINE, MIN_COVERED, ANSWER_WORDS = 0.5, 0.8, 5
+#: A window must reach at least this share of a passage's length in the passage's direction.
+MIN_REACH = 0.5
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,7 @@ class Passages:
     vocabulary: dict[str, int]
     word_vectors: np.ndarray
     directions: np.ndarray
+    lengths: np.ndarray
 
 
 def _words(text: str | None) -> list[str]:
@@ -100,13 +103,19 @@ def _index(documents: DataFrame, items: DataFrame) -> Passages:
     total = documents.count()
     n = np.zeros(len(vocabulary))
     n[[r["word"] for r in counts]] = [r["n"] for r in counts]
-    weights = np.where(n > COMMON * total + 1, 0.0, np.log((total + 1) / (n + 1)))
+    # Words that many documents share with few passages count: they may be a widespread leak.
+    spread = np.zeros(len(vocabulary))
+    for passage in words:
+        spread[[vocabulary[w] for w in set(passage)]] += 1
+    stop = (n > COMMON * total) & (spread > max(2, COMMON * len(words)))
+    weights = np.where(stop, 0.0, np.log((total + 1) / (n + 1)) + 0.1)
 
     table = documents.sparkSession.createDataFrame([([vocabulary[w] for w in p],) for p in words] or [([],)], "words array<int>")
     basis = _main_directions(table.repartition(min(8, max(1, len(words) // 100))), weights)
     word_vectors = (weights[:, None] * basis).astype(np.float32)
     latent = np.array([word_vectors[[vocabulary[w] for w in p]].sum(0) for p in words], np.float32).reshape(-1, basis.shape[1])
-    return Passages(numbers, words, answers, vocabulary, word_vectors, latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9))
+    lengths = np.maximum(np.linalg.norm(latent, axis=1), 1e-9).astype(np.float32)
+    return Passages(numbers, words, answers, vocabulary, word_vectors, latent / lengths[:, None], lengths)
 
 
 def _present(vocabulary: dict[str, int]) -> Callable[[pa.Array], pa.Array]:
@@ -151,6 +160,9 @@ def _searcher(passages: Passages) -> Callable[[], Callable[[pa.Array], pa.Array]
                 continue
             region = documents[at][max(0, start - STEP_WORDS) : end + STEP_WORDS]
             passage, answer = passages.words[which], passages.answers[which]
+            there = set(region)
+            if sum(map(there.__contains__, passage)) < MIN_COVERED * len(passage):
+                continue
             covered = common_words(passage, region) / len(passage)
             if covered >= MIN_COVERED and common_words(answer, region) >= MIN_COVERED * len(answer):
                 hits[at][item] = covered
@@ -178,13 +190,19 @@ def candidate_windows(documents: list[list[str]], passages: Passages) -> Iterato
         sums[step[begins]] = np.add.reduceat(passages.word_vectors[ids[told]], begins, axis=0)
     step_owner = np.concatenate([np.repeat(np.arange(len(documents)), steps), np.full(max(WINDOW_STEPS), -1)])
     for width in WINDOW_STEPS:
-        windows = sum(np.where((step_owner[k : len(sums) - width + k] == step_owner[: len(sums) - width])[:, None], sums[k : len(sums) - width + k], 0) for k in range(width))
+        windows = sums[: len(sums) - width].copy()
+        for k in range(1, width):
+            same = step_owner[k : len(sums) - width + k] == step_owner[: len(windows)]
+            windows[same] += sums[k : len(sums) - width + k][same]
         lengths = np.linalg.norm(windows, axis=1)
-        windows, kept = windows[lengths > 0], np.flatnonzero(lengths > 0)
+        # A window that is shorter than any passage needs is none's.
+        kept = np.flatnonzero(lengths >= MIN_REACH * passages.lengths.min())
         for at in range(0, len(kept), 4096):
-            cosines = windows[at : at + 4096] @ passages.directions.T / lengths[kept[at : at + 4096], None]
-            for window, which in zip(*np.nonzero(cosines >= MIN_COSINE)):
-                place = kept[at + window]
+            some = kept[at : at + 4096]
+            products = windows[some] @ passages.directions.T
+            close = (products >= MIN_COSINE * lengths[some, None]) & (products >= MIN_REACH * passages.lengths)
+            for window, which in zip(*np.nonzero(close)):
+                place = some[window]
                 document = step_owner[place]
                 start = (place - first_step[document]) * STEP_WORDS
                 yield int(document), int(start), int(start + width * STEP_WORDS), int(which)
