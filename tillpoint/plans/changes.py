@@ -283,7 +283,7 @@ def segment_upgrade_rate(history: DataFrame) -> DataFrame:
     ).where(F.col("_rank").isNotNull())
     horizon = F.add_months(_quarter_of(F.col("valid_from")), 3).cast("timestamp_ntz")
     last_end = history.select(F.max(horizon)).scalar()
-    end = F.coalesce(F.col("valid_to"), last_end)
+    end = F.least(F.col("valid_to"), last_end)  # an open version has no valid_to, which least() skips
     first_q = F.when(_quarter_of(F.col("valid_from")) == F.col("valid_from"), F.col("valid_from")).otherwise(
         F.add_months(_quarter_of(F.col("valid_from")), 3).cast("timestamp_ntz")
     )

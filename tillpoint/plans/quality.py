@@ -51,7 +51,7 @@ def resent_purchase_rows(purchases: DataFrame) -> DataFrame:
 
 def purchase_quality_issues(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """Each (purchase_id, recorded_at, rule) broken by some stored purchase row."""
-    known = members.select(F.col("member_id").alias("_known_id")).distinct()
+    known = members.select(F.col("member_id").alias("_known_id"))  # unique in members
     p = purchases.join(known, F.col("member_id") == F.col("_known_id"), "left")
     rules = {
         "member_missing": F.col("member_id").isNull(),

@@ -18,15 +18,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One CSV field: either a double-quoted run (quotes doubled inside) or plain text.
-FIELD_RE = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: either a double-quoted run (quotes doubled inside) or plain text.
+# Possessive repeats keep a long quoted field from exhausting the matcher's stack.
+FIELD_RE = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 KEY_COLUMNS = {"members": "member_id", "purchases": "purchase_id"}
 
 # Columns whose text must convert for a line to be good, and the check applied.
 INTEGER_COLUMNS = ("member_id", "purchase_id", "product_id", "property_valuation")
 MONEY_COLUMNS = ("list_price", "standard_cost")
-MONEY_RE = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+# At most 16 digits before the point, which is what the tables' DECIMAL(18,2) holds.
+MONEY_RE = r"^-?0*[0-9]{1,16}(\.[0-9]{1,2})?$"
 
 
 def target_of(file_name: Column) -> Column:
@@ -40,7 +42,7 @@ def file_date_of(file_name: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """CSV fields of one line as an array of strings (empty fields as null)."""
-    raw = F.regexp_extract_all(text, F.lit(FIELD_RE), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_RE), 1)
     return F.transform(raw, _unquote)
 
 

@@ -23,10 +23,12 @@ batch.  What is persisted:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions.rules import is_approved, month_start, to_cents
+from tillpoint.session import is_missing_path
 
 VERSIONS_SCHEMA = "month date, n_purchases long, revenue_cents long, batch_date date"
 LEDGER_SCHEMA = "batch_date date"
@@ -35,7 +37,9 @@ LEDGER_SCHEMA = "batch_date date"
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], schema)
 
 

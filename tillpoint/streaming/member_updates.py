@@ -19,11 +19,12 @@ where it left off.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.plans.changes import FIELDS, apply_member_updates
-from tillpoint.session import cut_lineage
+from tillpoint.session import cut_lineage, is_missing_path
 
 BUCKETS = 16
 
@@ -36,7 +37,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return False
 
 

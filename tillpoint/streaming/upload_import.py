@@ -12,7 +12,9 @@ Lines of one file may arrive over several micro batches.  Each batch
    overwriting their file partitions, and records every settled file,
    accepted or rejected, in a ledger.
 
-A file in the ledger is never loaded again, and a load interrupted before its
+The ledger also says how many lines a file had when it was settled.  If more
+arrive later, the file is settled again from all its lines: its rows are
+overwritten, or removed if it is now rejected.  A load interrupted before its
 ledger entry is simply redone (it overwrites the same partition), so the final
 table holds each accepted file exactly once however the job is stopped and
 restarted.  Stream offsets live in the checkpoint location.
@@ -22,11 +24,13 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.operators.catalog import add_columns, aligned_to_table, create_table, table_exists
 from tillpoint.plans import uploads
+from tillpoint.session import is_missing_path
 from tillpoint.sources.uploads import target_of
 
 
@@ -37,11 +41,13 @@ def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
-LEDGER_SCHEMA = "file_name string, accepted boolean, reason string, settle_id string"
+LEDGER_SCHEMA = "file_name string, accepted boolean, reason string, lines long, settle_id string"
 ARRIVAL_SCHEMA = "file_name string, lines long, batch_id long"
 LANDED_SCHEMA = "line_no long, line string, file_name string, batch_id long"
 
@@ -52,8 +58,9 @@ def settle_complete_files(
     """Validate and load every complete, unsettled file; return how many were settled."""
     landing, ledger_dir = f"{state_dir}/landing", f"{state_dir}/ledger"
     arrivals = _read(spark, f"{state_dir}/arrivals", ARRIVAL_SCHEMA)
-    settled = _read(spark, ledger_dir, LEDGER_SCHEMA).select("file_name")
-    open_files = arrivals.select("file_name").distinct().join(settled, "file_name", "left_anti")
+    ledger = _read(spark, ledger_dir, LEDGER_SCHEMA)
+    arrived = arrivals.groupBy("file_name").agg(F.sum("lines").alias("lines"))
+    open_files = arrived.join(ledger.select("file_name", "lines"), ["file_name", "lines"], "left_anti")
     if just_arrived is not None:
         open_files = open_files.join(just_arrived, "file_name", "left_anti")
     # Only the names of files still in flight reach the driver (a short list of
@@ -86,12 +93,17 @@ def settle_complete_files(
     outcome = spark.createDataFrame([(n,) for n in complete], "file_name string").join(
         report.select("file_name", "accepted", "reason"), "file_name", "left"
     )
-    outcome = outcome.select(
+    outcome = outcome.join(arrived, "file_name").select(
         "file_name",
         F.coalesce("accepted", F.lit(False)).alias("accepted"),
         F.coalesce("reason", F.lit("not_a_purchase_file")).alias("reason"),
+        "lines",
         F.lit(settle_id).alias("settle_id"),
     )
+    loaded_before = ledger.where("accepted").select("file_name").distinct()
+    for row in outcome.where("not accepted").join(loaded_before, "file_name", "left_semi").collect():
+        name = row.file_name.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (file_name = '{name}')")
     _overwrite_partitions(outcome, ledger_dir, "settle_id")
     return len(complete)
 
