@@ -121,8 +121,9 @@ def dedup_lines(documents: DataFrame, id: str = "doc_id", text: str = "text") ->
     column = F.col(f"`{text}`")
     lines = F.split(column, "\n")
     each = documents.select(F.col(id).alias("id"), F.posexplode(lines).alias("pos", "line")).where(F.trim("line") != "")
-    words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    hashed = each.select("id", "pos", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), _halves(F.col("line"), words).alias("halves"))
+    # A column of its own, or Spark would count the words anew wherever the number is used.
+    each = each.select("*", (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("words"))
+    hashed = each.select("id", "pos", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), _halves(F.col("line"), F.col("words")).alias("halves"))
     first = F.min(F.struct("id", "pos", "halves")).alias("first")
     firsts = _stored(hashed.groupBy("h1", "h2").agg(first).select("first.*"), "first-lines")
 
@@ -137,8 +138,10 @@ def dedup_lines(documents: DataFrame, id: str = "doc_id", text: str = "text") ->
     kept = marks.groupBy(F.col("id").alias("_id")).agg(
         F.array_except(F.collect_list(F.when(~F.col("near"), F.col("pos"))), F.collect_list(F.when(F.col("near"), F.col("pos")))).alias("_kept")
     )
-    blank = F.filter(F.transform(lines, lambda x, i: F.when(F.trim(x) == "", i)), lambda i: i.isNotNull())
+    # The row travels as one value, so its column names can't clash with those here.
+    rest = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text])
+    joined = documents.select(F.col(f"`{id}`").alias("_id"), rest.alias("row"), lines.alias("lines")).join(kept, "_id", "left")
+    blank = F.filter(F.transform("lines", lambda x, i: F.when(F.trim(x) == "", i)), lambda i: i.isNotNull())
     places = F.array_sort(F.concat(blank, F.coalesce("_kept", F.array().cast("array<int>"))))
-    left = F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
-    joined = documents.join(kept, F.col(f"`{id}`") == F.col("_id"), "left")
-    return joined.select(*[left.alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns])
+    left = F.array_join(F.transform(places, lambda i: F.get("lines", i)), "\n")
+    return joined.select(*[(left if c == text else F.col("row").getField(c)).alias(c) for c in documents.columns])
