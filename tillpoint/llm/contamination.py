@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,7 @@ class Passages:
     items: list[int]
     words: list[list[str]]
     answers: list[list[str]]
+    #: Rows of `word_vectors`, for the words that tell passages apart.
     vocabulary: dict[str, int]
     word_vectors: np.ndarray
     directions: np.ndarray
@@ -115,7 +116,8 @@ def _index(documents: DataFrame, items: DataFrame) -> Passages:
     word_vectors = (weights[:, None] * basis).astype(np.float32)
     latent = np.array([word_vectors[[vocabulary[w] for w in p]].sum(0) for p in words], np.float32).reshape(-1, basis.shape[1])
     lengths = np.maximum(np.linalg.norm(latent, axis=1), 1e-9).astype(np.float32)
-    return Passages(numbers, words, answers, vocabulary, word_vectors, latent / lengths[:, None], lengths)
+    telling = {w: i for w, i in vocabulary.items() if not stop[i]}
+    return Passages(numbers, words, answers, telling, word_vectors, latent / lengths[:, None], lengths)
 
 
 def _present(vocabulary: dict[str, int]) -> Callable[[pa.Array], pa.Array]:
@@ -178,10 +180,9 @@ def candidate_windows(documents: list[list[str]], passages: Passages) -> Iterato
     steps = -(-sizes // STEP_WORDS)
     if not steps.sum() or not passages.items:
         return
-    ids = np.fromiter((i for d in documents for i in map(get, d, repeat(-1))), np.int64, sizes.sum())
+    ids = np.fromiter(map(get, chain.from_iterable(documents), repeat(-1)), np.int64, sizes.sum())
     first_word, first_step = np.cumsum(sizes) - sizes, np.cumsum(steps) - steps
     told = np.flatnonzero(ids >= 0)
-    told = told[passages.word_vectors[ids[told]].any(axis=1)]
     owner = np.repeat(np.arange(len(documents)), sizes)[told]
     step = first_step[owner] + (told - first_word[owner]) // STEP_WORDS
     sums = np.zeros((steps.sum() + max(WINDOW_STEPS), passages.word_vectors.shape[1]), np.float32)
