@@ -95,6 +95,14 @@ def test_languages_of_held_out_texts(spark, sf_small):
     assert found.where("lang = f.lang").count() >= 0.98 * found.count()
 
 
+def test_a_language_with_few_texts_keeps_its_words(spark):
+    common = " ".join(f"{i:04}".translate(str.maketrans("0123456789", "abcdefghij")) for i in range(10_000))
+    rows = [(f"{common} {i}", "big") for i in range(3)] + [("zuvu wuzy vyxu", "small")]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    found = spark.createDataFrame([("vyxu zuvu",)], "text string").select(detect_language("text", model).alias("f")).first()["f"]
+    assert model.languages == ["big", "small"] and found["lang"] == "small"
+
+
 def test_language_of_odd_texts(odd):
     assert {r["f"]["lang"] for r in odd.select(detect_language("text", learn_languages(odd, lang="spans")).alias("f")).limit(3).collect()} == {"und"}
 

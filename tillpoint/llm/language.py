@@ -18,7 +18,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.llm.columns import batch_column
@@ -52,9 +52,8 @@ def learn_languages(
     """Fit a model on a bounded sample of labelled texts.
 
     About `texts_per_language` random rows of each language are read in full
-    (all rows of a language that has fewer), and of their words the most
-    frequent are kept, `words_per_language` times the number of languages in
-    all.  Rows without a text or label are ignored; without any, the model knows
+    (all rows of a language that has fewer), and of their words each language
+    keeps its own `words_per_language` most frequent.  Rows without a text or label are ignored; without any, the model knows
     no language and every text is undetermined.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
@@ -64,14 +63,16 @@ def learn_languages(
     languages = sorted(counts)
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, texts_per_language / counts[k]))])
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     words = (
         rows.where(chance < F.element_at(share, F.col("lang")))
         .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("word"))
         .where("word != ''")
         .groupBy("lang", "word")
         .agg(F.count("*").alias("n"))
-        .orderBy(F.desc("n"), "lang", "word")
-        .limit(words_per_language * len(languages))
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= words_per_language)
+        .orderBy("lang", "rank")
         .collect()
     )
     by_language: dict[str, list[str]] = {k: [] for k in languages}
