@@ -103,6 +103,15 @@ def test_a_language_with_few_texts_keeps_its_words(spark):
     assert model.languages == ["big", "small"] and found["lang"] == "small"
 
 
+def test_languages_of_the_same_words_differ_by_their_order(spark):
+    words = "amo bel cid dor eku fin gas hop ilk jum kav lot".split()
+    rows = [(" ".join(words), "forth"), (" ".join(reversed(words)), "turned")]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    texts = [(" ".join(words[2:8]),), (" ".join(reversed(words[2:8])),)]
+    found = spark.createDataFrame(texts, "text string").select(detect_language("text", model).alias("f")).collect()
+    assert [r["f"]["lang"] for r in found] == ["forth", "turned"]
+
+
 def test_language_of_odd_texts(odd):
     assert {r["f"]["lang"] for r in odd.select(detect_language("text", learn_languages(odd, lang="spans")).alias("f")).limit(3).collect()} == {"und"}
 
