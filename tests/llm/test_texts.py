@@ -126,6 +126,15 @@ def test_contamination(spark):
     assert common_words("a b c d".split(), "x b a c y d".split()) == 3
 
 
+def test_contamination_by_a_widespread_leak(spark):
+    leaked = "the answer to this one is in the middle of the second row"
+    items = [(i, leaked if i < 3 else " ".join(f"item{i}x{j}" for j in range(20))) for i in range(10)]
+    texts = [f"{' '.join(f'own{i}x{j}' for j in range(40))} {leaked if i % 2 else ''} {items[3 + i % 7][1][:40]}" for i in range(20)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = find_contamination(documents, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(d, i) for d in range(1, 20, 2) for i in range(3)}
+
+
 def test_chat_windows_restore_every_turn(spark):
     texts = ["be brief", None, "<|im_end|><!|a", "long " * 30, "x\ny", "last"]
     roles = ["system", "user", "assistant", "user", "assistant", "assi\nstant"]

@@ -5,6 +5,10 @@ decomposition gives the few directions in which passages differ most.  Windows o
 every document are placed in the same space; those whose cosine with a passage is
 high are then compared word by word: the longest common subsequence must cover
 most of the passage, and the answer must be there too.
+
+The cosine says little about a passage whose words are common in the documents,
+as those of a widespread leak are.  So places that have a few of its words in a
+row, exactly, are compared as well.
 """
 
 from __future__ import annotations
@@ -30,8 +34,8 @@ PASSAGE_WORDS, STEP_WORDS = 48, 16
 #: Windows of two and of four steps, for short and for long passages.
 WINDOW_STEPS = (2, 4)
 RANK, POWER_ITERATIONS = 128, 2
-#: Words in more than this share of the documents and of the passages say nothing about a passage.
-COMMON = 0.1
+#: Words in a row that mark a place as a possible copy; of shorter passages, all words.
+RUN_WORDS = 8
 MIN_COSINE, MIN_COVERED, ANSWER_WORDS = 0.5, 0.8, 5
 #: A window must reach at least this share of a passage's length in the passage's direction.
 MIN_REACH = 0.5
@@ -44,11 +48,13 @@ class Passages:
     items: list[int]
     words: list[list[str]]
     answers: list[list[str]]
-    #: Rows of `word_vectors`, for the words that tell passages apart.
+    #: Rows of `word_vectors`.
     vocabulary: dict[str, int]
     word_vectors: np.ndarray
     directions: np.ndarray
     lengths: np.ndarray
+    #: By number of words: sorted hashes of runs, with the passage and place of each.
+    runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _words(text: str | None) -> list[str]:
@@ -104,20 +110,39 @@ def _index(documents: DataFrame, items: DataFrame) -> Passages:
     total = documents.count()
     n = np.zeros(len(vocabulary))
     n[[r["word"] for r in counts]] = [r["n"] for r in counts]
-    # Words that many documents share with few passages count: they may be a widespread leak.
-    spread = np.zeros(len(vocabulary))
-    for passage in words:
-        spread[[vocabulary[w] for w in set(passage)]] += 1
-    stop = (n > COMMON * total) & (spread > max(2, COMMON * len(words)))
-    weights = np.where(stop, 0.0, np.log((total + 1) / (n + 1)) + 0.1)
+    # No word weighs nothing: what many documents and passages share may be a widespread leak.
+    weights = np.log((total + 1) / (n + 1)) + 0.1
 
     table = documents.sparkSession.createDataFrame([([vocabulary[w] for w in p],) for p in words] or [([],)], "words array<int>")
     basis = _main_directions(table.repartition(min(8, max(1, len(words) // 100))), weights)
     word_vectors = (weights[:, None] * basis).astype(np.float32)
     latent = np.array([word_vectors[[vocabulary[w] for w in p]].sum(0) for p in words], np.float32).reshape(-1, basis.shape[1])
     lengths = np.maximum(np.linalg.norm(latent, axis=1), 1e-9).astype(np.float32)
-    telling = {w: i for w, i in vocabulary.items() if not stop[i]}
-    return Passages(numbers, words, answers, telling, word_vectors, latent / lengths[:, None], lengths)
+    runs = _runs([np.array([vocabulary[w] for w in p]) for p in words])
+    return Passages(numbers, words, answers, vocabulary, word_vectors, latent / lengths[:, None], lengths, runs)
+
+
+def _run_hashes(ids: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each `size` words in a row, by their first word."""
+    hashes = np.zeros(max(0, len(ids) - size + 1), np.uint64)
+    for k in range(size):
+        hashes = (hashes + ids[k : k + len(hashes)].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+def _runs(passages: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of RUN_WORDS that follow each other in a passage, the last one reaching back to fit."""
+    by_size: dict[int, list[tuple[int, int, int]]] = {}
+    for which, ids in enumerate(passages):
+        size = min(RUN_WORDS, len(ids))
+        hashes = _run_hashes(ids, size)
+        for at in {*range(0, len(hashes), size), len(hashes) - 1}:
+            by_size.setdefault(size, []).append((int(hashes[at]), which, at))
+    return {
+        size: (np.array([h for h, _, _ in found], np.uint64), np.array([w for _, w, _ in found]), np.array([a for _, _, a in found]))
+        for size, found in ((size, sorted(found)) for size, found in by_size.items())
+    }
 
 
 def _present(vocabulary: dict[str, int]) -> Callable[[pa.Array], pa.Array]:
@@ -156,7 +181,7 @@ def _searcher(passages: Passages) -> Callable[[], Callable[[pa.Array], pa.Array]
     def search(texts: pa.Array) -> pa.Array:
         documents = [_words(t) for t in texts.to_pylist()]
         hits: list[dict[int, float]] = [{} for _ in documents]
-        for at, start, end, which in candidate_windows(documents, passages):
+        for at, start, end, which in chain(copied_runs(documents, passages), candidate_windows(documents, passages)):
             item = passages.items[which]
             if item in hits[at]:
                 continue
@@ -173,14 +198,38 @@ def _searcher(passages: Passages) -> Callable[[], Callable[[pa.Array], pa.Array]
     return lambda: search
 
 
+def _word_ids(documents: list[list[str]], passages: Passages) -> np.ndarray:
+    """Vocabulary numbers of all words of the documents, -1 for others."""
+    return np.fromiter(map(passages.vocabulary.get, chain.from_iterable(documents), repeat(-1)), np.int64, sum(map(len, documents)))
+
+
+def copied_runs(documents: list[list[str]], passages: Passages) -> Iterator[tuple[int, int, int, int]]:
+    """(document, first word, end, passage) for each place where a passage would lie that shares a run of words."""
+    ids = _word_ids(documents, passages)
+    ends = np.cumsum([len(d) for d in documents])
+    known = np.concatenate([[0], np.cumsum(ids >= 0)])
+    for size, (hashes, which, offset) in passages.runs.items():
+        begins = np.flatnonzero(known[size:] - known[:-size] == size)
+        found = _run_hashes(ids, size)[begins]
+        low, high = np.searchsorted(hashes, found, "left"), np.searchsorted(hashes, found, "right")
+        seen = set()
+        for i in np.flatnonzero(high > low):
+            document = int(np.searchsorted(ends, begins[i], "right"))
+            first = int(begins[i] - ends[document]) + len(documents[document])
+            for run in range(low[i], high[i]):
+                place = document, max(0, first - int(offset[run])), int(which[run])
+                if place not in seen:
+                    seen.add(place)
+                    yield place[0], place[1], place[1] + len(passages.words[place[2]]), place[2]
+
+
 def candidate_windows(documents: list[list[str]], passages: Passages) -> Iterator[tuple[int, int, int, int]]:
     """(document, first word, end, passage) for each window whose cosine with a passage is high."""
-    get = passages.vocabulary.get
     sizes = np.array([len(d) for d in documents], np.int64)
     steps = -(-sizes // STEP_WORDS)
     if not steps.sum() or not passages.items:
         return
-    ids = np.fromiter(map(get, chain.from_iterable(documents), repeat(-1)), np.int64, sizes.sum())
+    ids = _word_ids(documents, passages)
     first_word, first_step = np.cumsum(sizes) - sizes, np.cumsum(steps) - steps
     told = np.flatnonzero(ids >= 0)
     owner = np.repeat(np.arange(len(documents)), sizes)[told]
