@@ -135,6 +135,14 @@ def test_contamination_by_a_widespread_leak(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(d, i) for d in range(1, 20, 2) for i in range(3)}
 
 
+def test_contamination_needs_an_answer_only_if_given(spark):
+    words = [f"item{i}" for i in range(40)]
+    documents = spark.createDataFrame([(1, " ".join(words[:34]) + " and so on")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(words), "item38 item39")], "item_id bigint, text string, answer string")
+    assert [r["covered"] for r in find_contamination(documents, benchmark).collect()] == [0.85]
+    assert find_contamination(documents, benchmark, answer="answer").count() == 0
+
+
 def test_chat_windows_restore_every_turn(spark):
     texts = ["be brief", None, "<|im_end|><!|a", "long " * 30, "x\ny", "last"]
     roles = ["system", "user", "assistant", "user", "assistant", "assi\nstant"]

@@ -4,7 +4,7 @@ Items are cut into passages, weighted by TF-IDF, and a randomised singular value
 decomposition gives the few directions in which passages differ most.  Windows of
 every document are placed in the same space; those whose cosine with a passage is
 high are then compared word by word: the longest common subsequence must cover
-most of the passage, and the answer must be there too.
+most of the passage, and the answer, if one is given, must be there too.
 
 The cosine says little about a passage whose words are common in the documents,
 as those of a widespread leak are.  So places that have a few of its words in a
@@ -36,7 +36,7 @@ WINDOW_STEPS = (2, 4)
 RANK, POWER_ITERATIONS = 128, 2
 #: Words in a row that mark a place as a possible copy; of shorter passages, all words.
 RUN_WORDS = 8
-MIN_COSINE, MIN_COVERED, ANSWER_WORDS = 0.5, 0.8, 5
+MIN_COSINE, MIN_COVERED = 0.5, 0.8
 #: A window must reach at least this share of a passage's length in the passage's direction.
 MIN_REACH = 0.5
 
@@ -74,7 +74,7 @@ def find_contamination(
 
     `covered` is the share of the item's passage that the document has in the
     same order, at least MIN_COVERED.  `answer` names a column of `benchmark`
-    with the words that must be there; without it, a passage's last words must.
+    with words that must be there too; without it, the share alone decides.
     Items and documents without words match nothing.
     """
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text"), (F.col(answer) if answer else F.lit(None).cast("string")).alias("answer"))
@@ -101,7 +101,7 @@ def _index(documents: DataFrame, items: DataFrame) -> Passages:
             if passage:
                 numbers.append(number)
                 words.append(passage)
-                answers.append(answer or passage[-ANSWER_WORDS:])
+                answers.append(answer)
     vocabulary = {w: i for i, w in enumerate(sorted({w for p in words for w in p}))}
 
     # Document frequencies come from all documents.
