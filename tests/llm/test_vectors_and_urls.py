@@ -25,6 +25,12 @@ def test_top_products_match_all_products(spark):
     assert top_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_take_one_rank(spark):
+    rows = [(0, [2, 1]), (0, [2, 1]), (0, [1, 3]), *[(i, [i, 1]) for i in range(1, 9)], (8, [8, 1]), (7, [1, 9])]
+    found = top_products(spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>"), F.col("vec_id") == 0).collect()
+    assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found) == [(1, 7, 28), (2, 8, 17), (3, 6, 13), (4, 5, 11), (5, 4, 9)]
+
+
 def test_urls_by_rule_and_list(spark):
     urls = ["http://A.net/x", "https://www.bad.org/p/?utm_source=y#z", "http://bad.org/q", None, "no scheme", "http://bad.org/p"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")

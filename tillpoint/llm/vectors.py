@@ -47,7 +47,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "ve
     `vector` holds arrays of integers.  Queries are the rows where `is_query` is
     true; candidates are all rows but those with the query's id.  Equal scores
     rank by id.  Null vectors take no part, and vectors of another dimension are
-    no candidates.
+    no candidates.  Rows that repeat an id count as one: each other id takes one
+    rank at most, with the highest product of any of their vectors.
     """
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x.cast("double")))
     valid = vectors.select(F.col(id).alias("id"), F.col(vector).alias("v"), is_query.alias("is_query")).dropna(subset=["id", "v"])
@@ -67,7 +68,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "ve
     groups = -(-n_queries // GROUP_ROWS)
 
     seeds = valid.orderBy(F.desc("norm"), "id").limit(SEEDS).select("id", "v").collect()
-    to_beat = _score_to_beat([(s["id"], s["v"]) for s in seeds], k)
+    to_beat = _score_to_beat(list({s["id"]: s["v"] for s in seeds}.items()), k)
     queries = valid.where("is_query").select("id", "v", "norm", to_beat("id", "v").alias("to_beat"))
     reachable = F.filter(layout, lambda b: F.col("norm") * b["longest"] * (1 + 1e-9) >= F.col("to_beat"))
     asked = (
@@ -89,6 +90,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "ve
         .applyInArrow(lambda q, c: best_in_block(q, c, k), "query_id bigint, id bigint, score bigint")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id), "score")
 
@@ -131,6 +133,7 @@ def best_in_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
             continue
         longest_first = np.lexsort((ids, -norms))
         ids, c, norms = ids[longest_first], c[longest_first], norms[longest_first]
+        repeated = len(np.unique(ids)) < len(ids)
         exact = float(np.abs(q).max(initial=0)) * float(np.abs(c).max(initial=0)) * max(size, 1) < EXACT
         products_of = c.astype(np.float64) if exact else c
         directions = c / np.maximum(norms, 1e-300)[:, None]
@@ -152,6 +155,10 @@ def best_in_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
             scores = (products_of[kept] if len(kept) < len(ids) else products_of) @ (query.astype(np.float64) if exact else query)
             own = ids[kept] != q_ids[i]
             scores, near = scores[own].astype(np.int64), ids[kept][own]
+            if repeated:
+                best_first = np.lexsort((-scores, near))
+                best = best_first[np.unique(near[best_first], return_index=True)[1]]
+                scores, near = scores[best], near[best]
             if len(scores) > k:
                 enough = scores >= np.partition(scores, -k)[-k]
                 scores, near = scores[enough], near[enough]
