@@ -78,6 +78,12 @@ def test_lines_keep_the_earliest(spark, odd):
     assert dedup_lines(odd).columns == odd.columns and dedup_lines(odd).count() == len(ODD_TEXTS)
 
 
+def test_lines_of_documents_without_an_id(spark):
+    rows = [(None, "a line of its own\nshared by them all"), (3, "shared by them all"), (None, "one more\nshared by them all")]
+    kept = dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["text"]) for r in kept} == {(None, "a line of its own"), (3, "shared by them all"), (None, "one more")}
+
+
 def test_secrets_are_confirmed_by_structure(odd):
     header = base64.urlsafe_b64encode(json.dumps({"alg": "none"}).encode()).decode().rstrip("=")
     key = bytes([0x30, 0x26, 0x02, 0x01, 0x00, 0x02, 0x01, 0x11, 0x04, 0x1E]) + bytes(30)

@@ -116,11 +116,16 @@ def dedup_lines(documents: DataFrame, id: str = "doc_id", text: str = "text") ->
     Lines are ordered by document id and place.  Lines end at line breaks and
     words at spaces.  Blank lines stay, and so do null texts; a text of which all
     lines go becomes empty.  Ids tell documents apart, so rows that repeat an id
-    should be copies of each other.
+    should be copies of each other.  Rows without an id come after all others and
+    are told apart by their content.
     """
+    key = F.col(f"`{id}`")
+    if not documents.where(key.isNull()).isEmpty():
+        content = F.md5(F.to_json(F.struct(*[F.col(f"`{c}`") for c in documents.columns])))
+        key = F.struct(key.isNull().alias("unknown"), key.alias("id"), F.when(key.isNull(), content).alias("content"))
     column = F.col(f"`{text}`")
     lines = F.split(column, "\n")
-    each = documents.select(F.col(id).alias("id"), F.posexplode(lines).alias("pos", "line")).where(F.trim("line") != "")
+    each = documents.select(key.alias("id"), F.posexplode(lines).alias("pos", "line")).where(F.trim("line") != "")
     # A column of its own, or Spark would count the words anew wherever the number is used.
     each = each.select("*", (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("words"))
     hashed = each.select("id", "pos", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), _halves(F.col("line"), F.col("words")).alias("halves"))
@@ -130,7 +135,7 @@ def dedup_lines(documents: DataFrame, id: str = "doc_id", text: str = "text") ->
     halves = firsts.select("id", "pos", F.explode("halves").alias("half"))
     shared = _stored(halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half"), "shared-halves")
     likely = halves.join(shared, "half", "left_semi").groupBy("id").agg(F.collect_set("pos").alias("at"))
-    texts = documents.select(F.col(id).alias("id"), lines.alias("lines")).join(likely, "id").dropDuplicates(["id"])
+    texts = documents.select(key.alias("id"), lines.alias("lines")).join(likely, "id").dropDuplicates(["id"])
     chosen = texts.select("id", F.explode("at").alias("pos"), "lines").select("id", "pos", F.split(F.col("lines")[F.col("pos")], " ").alias("words"))
     near = near_repeats(_stored(chosen, "likely-lines"))
 
@@ -140,7 +145,7 @@ def dedup_lines(documents: DataFrame, id: str = "doc_id", text: str = "text") ->
     )
     # The row travels as one value, so its column names can't clash with those here.
     rest = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text])
-    joined = documents.select(F.col(f"`{id}`").alias("_id"), rest.alias("row"), lines.alias("lines")).join(kept, "_id", "left")
+    joined = documents.select(key.alias("_id"), rest.alias("row"), lines.alias("lines")).join(kept, "_id", "left")
     blank = F.filter(F.transform("lines", lambda x, i: F.when(F.trim(x) == "", i)), lambda i: i.isNotNull())
     places = F.array_sort(F.concat(blank, F.coalesce("_kept", F.array().cast("array<int>"))))
     left = F.array_join(F.transform(places, lambda i: F.get("lines", i)), "\n")
