@@ -94,6 +94,25 @@ def test_secrets_are_confirmed_by_structure(odd):
     assert {len(r["s"]) for r in odd.select(secret_spans("text").alias("s")).collect()} == {0}
 
 
+def test_private_keys_in_common_forms():
+    # Made up for the test: the structure of keys around zeros.
+    def pem(data, label="", headers="", end="\n"):
+        text = base64.b64encode(data).decode()
+        lines = [f"-----BEGIN {label}PRIVATE KEY-----", *headers.splitlines(), text[:40], text[40:], f"-----END {label}PRIVATE KEY-----"]
+        return end.join(lines)
+
+    key = bytes([0x30, 0x26, 0x02, 0x01, 0x00, 0x02, 0x01, 0x11, 0x04, 0x1E]) + bytes(30)
+    cipher = bytes([0x30, 0x05, 0x06, 0x01, 0x2A, 0x30, 0x00])
+    encrypted = bytes([0x30, 0x29]) + cipher + bytes([0x04, 0x20]) + bytes(32)
+    digest = bytes([0x30, 0x29]) + cipher.replace(b"\x30\x00", b"\x05\x00") + bytes([0x04, 0x20]) + bytes(32)
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC," + "0A" * 16 + "\n\n"
+    found = [pem(key), pem(key, end="\\n"), pem(key, end='\\n" +\n  "'), pem(encrypted, "ENCRYPTED "), pem(bytes(48), "RSA ", headers), pem(bytes(48), "RSA ", headers, "\\n")]
+    for text in found:
+        assert ("private_key", 0, len(text)) in find_secrets(text), text
+    for text in [pem(digest), pem(bytes(47), "RSA ", headers), pem(bytes(48))]:
+        assert "private_key" not in {s[0] for s in find_secrets(text)}, text
+
+
 def test_languages_of_held_out_texts(spark, sf_small):
     documents = spark.read.parquet(f"{sf_small}/documents.parquet").where("lang is not null")
     kept = F.crc32(F.col("doc_id").cast("string")) % 3 == 1

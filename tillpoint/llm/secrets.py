@@ -6,7 +6,8 @@ only might be a secret is reported when its structure confirms it:
 
 * `signed_token`: three dot-separated base64url parts whose first part decodes
   to a JSON header naming its algorithm;
-* `private_key`: a PEM block whose body decodes to a well-formed key;
+* `private_key`: a PEM block whose body decodes to a well-formed key, or to whole
+  blocks of the cipher that its header names;
 * `encoded_key`: bare base64 or hex that decodes to one.
 
 A key is well formed when the nested lengths of its DER structure, or the
@@ -44,7 +45,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: The shortest run without white space that any pattern below ASSIGNED can match.
 MIN_RUN = 20
 SIGNED_TOKEN = re.compile(r"ey[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-PEM = re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----([^-]+)-----END (?:[A-Z]+ )*PRIVATE KEY-----")
+PEM = re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----([^-]+(?:-(?!----)[^-]*)*)-----END (?:[A-Z]+ )*PRIVATE KEY-----")
+#: A line break as JSON and source code write it, up to the next line's text if each line is a string of its own.
+WRITTEN_BREAK = re.compile(r"""(?:\\+r)?\\+n(?:["'][\s+.,\\]*["'])?""")
 ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 
@@ -81,7 +84,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         spans += [("access", *m.span()) for m in ACCESS_ID.finditer(text)]
         spans += [("hex", *m.span()) for m in HEX.finditer(text)]
         spans += [("signed_token", *m.span()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
-        blocks = [m.span() for m in PEM.finditer(text) if is_private_key(_base64(_pem_body(m[1])))]
+        blocks = [m.span() for m in PEM.finditer(text) if is_private_pem(m[1])]
         spans += [("private_key", *s) for s in blocks]
         for m in ENCODED.finditer(text):
             inside = any(a <= m.start() < b for a, b in blocks)
@@ -101,6 +104,18 @@ def is_signed_token(candidate: str) -> bool:
     return isinstance(decoded, dict) and isinstance(decoded.get("alg"), str)
 
 
+def is_private_pem(body: str) -> bool:
+    """Whether the text between the marks of a PEM block holds a private key, with line breaks real or written out."""
+    lines = [line.strip() for line in WRITTEN_BREAK.sub("\n", body).replace("\\/", "/").splitlines()]
+    headers = {name: value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
+    data = _base64("".join(line for line in lines if ":" not in line))
+    if "ENCRYPTED" not in headers.get("Proc-Type", ""):
+        return is_private_key(data)
+    # All of the key is cipher text here, in blocks as long as the initial vector.
+    vector = _hex(headers.get("DEK-Info", "").partition(",")[2])
+    return len(vector) >= 8 and len(data) > 0 and len(data) % len(vector) == 0
+
+
 def is_private_key(data: bytes) -> bool:
     """Whether the bytes are one whole DER or OpenSSH private key."""
     if data.startswith(OPENSSH_MAGIC):
@@ -109,6 +124,9 @@ def is_private_key(data: bytes) -> bool:
     if len(top) != 1 or top[0][0] != 0x30:
         return False
     parts = _der_parts(top[0][1])
+    if [tag for tag, _ in parts] == [0x30, 0x04]:
+        # An encrypted key: the cipher with its parameters, which a digest of the same form lacks, and the cipher text.
+        return [tag for tag, _ in _der_parts(parts[0][1])] == [0x06, 0x30]
     # A version number comes first; then the key, as numbers, bytes or a further sequence.
     return len(parts) >= 3 and parts[0][0] == 0x02 and len(parts[0][1]) == 1 and parts[0][1][0] <= 3
 
@@ -143,11 +161,6 @@ def _fields_fit(data: bytes, at: int) -> bool:
     return at == len(data)
 
 
-def _pem_body(body: str) -> str:
-    """The base64 of a PEM block, without header lines such as those of encrypted keys."""
-    return "".join(line.strip() for line in body.splitlines() if ":" not in line)
-
-
 def _base64(text: str) -> bytes:
     try:
         return base64.b64decode(text, validate=True)
