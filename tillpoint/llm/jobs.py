@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpoint.llm.codes import code_hex, encode_vectors
 from tillpoint.llm.contamination import find_contamination
 from tillpoint.llm.language import detect_language, learn_languages
 from tillpoint.llm.lines import dedup_lines
 from tillpoint.llm.pieces import joined_pieces, sampled_pieces
 from tillpoint.llm.secrets import BASE_KINDS, secret_spans
+from tillpoint.llm.shards import range_shards
 from tillpoint.llm.simhash import fingerprint_hex, near_duplicates
 from tillpoint.llm.token_files import token_positions, write_token_files
 from tillpoint.llm.vectors import scaled_integers, top_products
+from tillpoint.operators.lookups import broadcast_if_small
 from tillpoint.session import new_run_dir
 
 
@@ -99,3 +103,28 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and how much of it they cover."""
     return find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-part code of every vector, its error, and the total error of its label."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "label", scaled_integers("embedding").alias("vector"))
+    codes, codebooks = encode_vectors(vectors, parts=16, entries=64, rounds=2)
+    path = new_run_dir(spark, "vector-codes")
+    codes.select("row.vec_id", "row.label", code_hex("code").alias("code"), "error").write.parquet(path)
+    codes = spark.read.parquet(path)
+    by_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    joined = codes.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards of equal size in bytes, with equal texts side by side."""
+    text = F.coalesce("text", F.lit(""))
+    documents = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("hash")
+    )
+    dealt = range_shards(documents, key="hash", size="size", shards=16)
+    return dealt.select(
+        "row.doc_id", "row.size", "row.text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
