@@ -19,6 +19,7 @@ from tillpoint.plans import (
     identity,
     membership,
     models,
+    products,
     quality,
     sales,
     scripts,
@@ -442,6 +443,30 @@ def members_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     return changes.members_as_of(changes.member_history(t.members, t.member_updates), as_of)
 
 
+# --- products ------------------------------------------------------------------
+
+def build_product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    database = open_database(spark, "products")
+    return _persist(spark, products.product_catalogue(_t(spark, data_dir).purchases), database, "products")
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    database = open_database(spark, "products")
+    return _persist(spark, products.recommend_products(_t(spark, data_dir).purchases), database, "recommendations")
+
+
+def build_sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write member versions, products and purchase facts as tables; return the facts once their references hold."""
+    t = _t(spark, data_dir)
+    database = open_database(spark, "sales_star")
+    versions = _persist(spark, changes.member_history(t.members, t.member_updates), database, "member_versions")
+    catalogue = _persist(spark, products.product_catalogue(t.purchases), database, "products")
+    facts = _persist(spark, products.purchase_facts(t.purchases, versions), database, "purchase_facts")
+    products.check_references(facts, catalogue, product_id="product_id")
+    products.check_references(facts, versions, member_id="member_id", member_version="version")
+    return facts
+
+
 # --- identity ------------------------------------------------------------------
 
 def duplicate_member_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -627,7 +627,55 @@ SELECT decile, n_members, revenue_cents,
 FROM per_decile
 """
 
+# Counts of one attribute's values per product, and the most frequent one.
+_ATTRIBUTE = """
+{name}_n AS (SELECT product_id, {value} AS v, count(*) AS n FROM cur WHERE {value} IS NOT NULL GROUP BY 1, 2),
+{name}_top AS (
+  SELECT product_id, v, count(*) OVER (PARTITION BY product_id) AS kinds,
+         row_number() OVER (PARTITION BY product_id ORDER BY n DESC, v) AS rn FROM {name}_n
+)"""
+
+BUILD_PRODUCT_CATALOGUE_SQL = f"""
+WITH {CURRENT}, {_ATTRIBUTE.format(name="brand", value=BRAND)}, {_ATTRIBUTE.format(name="line", value="product_line")},
+{_ATTRIBUTE.format(name="class", value="product_class")}, {_ATTRIBUTE.format(name="size", value="product_size")},
+latest AS (
+  SELECT product_id, CAST(round(list_price * 100) AS BIGINT) AS last_price_cents, count(*) OVER (PARTITION BY product_id) AS n_purchases,
+         row_number() OVER (PARTITION BY product_id ORDER BY purchased_at DESC, purchase_id DESC) AS rn FROM cur
+)
+SELECT l.product_id, b.v AS brand, i.v AS product_line, c.v AS product_class, s.v AS product_size, last_price_cents, n_purchases,
+       CAST(coalesce(b.kinds > 1, false) AS INT) + CAST(coalesce(i.kinds > 1, false) AS INT)
+       + CAST(coalesce(c.kinds > 1, false) AS INT) + CAST(coalesce(s.kinds > 1, false) AS INT) AS n_conflicts
+FROM latest l
+LEFT JOIN brand_top b ON b.product_id = l.product_id AND b.rn = 1
+LEFT JOIN line_top i ON i.product_id = l.product_id AND i.rn = 1
+LEFT JOIN class_top c ON c.product_id = l.product_id AND c.rn = 1
+LEFT JOIN size_top s ON s.product_id = l.product_id AND s.rn = 1
+WHERE l.rn = 1
+"""
+
+RECOMMEND_PRODUCTS_SQL = f"""
+WITH {CURRENT}, bought AS (SELECT DISTINCT member_id, product_id FROM ok WHERE member_id IS NOT NULL),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY 1),
+likeness AS (
+  SELECT both_.a, both_.b, both_.n * 1000000 // (x.n + y.n - both_.n) AS likeness FROM (
+    SELECT s.product_id AS a, t.product_id AS b, count(*) AS n FROM bought s JOIN bought t USING (member_id)
+    WHERE s.product_id <> t.product_id GROUP BY 1, 2
+  ) both_ JOIN buyers x ON x.product_id = a JOIN buyers y ON y.product_id = b
+),
+scores AS (
+  SELECT member_id, b AS product_id, CAST(sum(likeness) AS BIGINT) AS score FROM bought JOIN likeness ON a = product_id
+  GROUP BY 1, 2 HAVING sum(likeness) > 0
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY score DESC, product_id) AS rank
+  FROM scores ANTI JOIN bought USING (member_id, product_id)
+)
+SELECT member_id, CAST(rank AS INT) AS rank, product_id, score FROM ranked WHERE rank <= 5
+"""
+
 REFERENCE_SQL = {
+    "build_product_catalogue": BUILD_PRODUCT_CATALOGUE_SQL,
+    "recommend_products": RECOMMEND_PRODUCTS_SQL,
     "segment_purchase_totals": SEGMENT_PURCHASE_TOTALS_SQL,
     "brand_revenue": BRAND_REVENUE_SQL,
     "monthly_revenue": MONTHLY_REVENUE_SQL,
