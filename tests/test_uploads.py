@@ -144,8 +144,8 @@ def test_resume_after_stop_loads_each_file_once(spark):
     lines = _upload(spark, files)
     database = open_database(spark, "test")
     table, ledger = f"{quote(database)}.m", f"{quote(database)}.ledger"
-    assert uploads.resume_member_import(spark, lines, table, ledger, files_per_commit=2, stop_after_commits=1) == 2
-    assert uploads.resume_member_import(spark, lines, table, ledger, files_per_commit=1, stop_after_commits=2) == 2
-    assert uploads.resume_member_import(spark, lines, table, ledger) == 1
-    assert uploads.resume_member_import(spark, lines, table, ledger) == 0
+    assert uploads.resume_import(spark, lines, table, ledger, files_per_commit=2, stop_after_commits=1) == 2
+    assert uploads.resume_import(spark, lines, table, ledger, files_per_commit=1, stop_after_commits=2) == 2
+    assert uploads.resume_import(spark, lines, table, ledger) == 1
+    assert uploads.resume_import(spark, lines, table, ledger) == 0
     assert sorted(r.member_id for r in spark.table(table).collect()) == [1, 2, 3, 4, 5, 11, 12, 13, 14, 15]

@@ -19,10 +19,12 @@ from tillpoint.plans import (
     identity,
     membership,
     models,
+    persons,
     products,
     quality,
     sales,
     scripts,
+    upload_repairs,
     uploads,
 )
 from tillpoint.session import new_run_dir
@@ -152,6 +154,10 @@ def purchase_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.purchase_sessions(_t(spark, data_dir).purchases)
 
 
+def session_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.session_basket_pairs(_t(spark, data_dir).purchases)
+
+
 def purchase_interval_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return behaviour.purchase_interval_by_segment(t.purchases, t.members)
@@ -300,8 +306,8 @@ def resume_member_import(spark: SparkSession, data_dir: str) -> DataFrame:
     database = open_database(spark, "uploads")
     lines = _t(spark, data_dir).upload_lines
     table, ledger = f"{quote(database)}.members_import", f"{quote(database)}.loaded_files"
-    uploads.resume_member_import(spark, lines, table, ledger, files_per_commit=2, stop_after_commits=1)
-    while uploads.resume_member_import(spark, lines, table, ledger) > 0:
+    uploads.resume_import(spark, lines, table, ledger, files_per_commit=2, stop_after_commits=1)
+    while uploads.resume_import(spark, lines, table, ledger) > 0:
         pass
     return uploads.ordered_columns(spark.table(table), uploads.MEMBER_IMPORT_COLUMNS)
 
@@ -346,6 +352,45 @@ def upload_changes_vs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.upload_changes_vs_table(spark, t.upload_lines, t.members)
 
 
+def find_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that repeat an earlier one, written as the list that imports take as `skip`."""
+    database = open_database(spark, "uploads")
+    return _persist(spark, upload_repairs.redelivered_files(_t(spark, data_dir).upload_lines), database, "repeated_files")
+
+
+def repair_rejected_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair rejected files, load those that now pass, and keep a log of every repaired value."""
+    return repair_uploads_into(spark, _t(spark, data_dir).upload_lines, open_database(spark, "uploads"))
+
+
+def repair_uploads_into(spark: SparkSession, lines: DataFrame, database: str) -> DataFrame:
+    """`repair_rejected_uploads` with the tables of `database`; files that a run before loaded aren't loaded again."""
+    report = _replaced(spark, uploads.upload_file_report(lines), database, "first_report")
+    repaired, log = upload_repairs.repair_lines(lines, report.where("not accepted"))
+    repaired = _replaced(spark, repaired, database, "repaired_lines")
+    _replaced(spark, log, database, "repaired_values")
+    for target in uploads.DECLARED_KEYS:
+        table, ledger = f"{quote(database)}.{target}_import", f"{quote(database)}.repaired_{target}_files"
+        uploads.resume_import(spark, repaired, table, ledger, target=target)
+    return upload_repairs.repair_report(report, uploads.upload_file_report(repaired))
+
+
+def _replaced(spark: SparkSession, df: DataFrame, database: str, name: str) -> DataFrame:
+    """Write a table in place of the one that an earlier run may have left."""
+    table = f"{quote(database)}.{name}"
+    df.write.format("parquet").mode("overwrite").saveAsTable(table)
+    return spark.table(table)
+
+
+def merge_purchase_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the purchase log and the imported uploads as one table with a row per purchase."""
+    t = _t(spark, data_dir)
+    database = open_database(spark, "purchases")
+    imported = uploads.import_uploads(spark, t.upload_lines, "purchases", f"{quote(database)}.purchases_import")
+    merged = upload_repairs.merge_purchase_uploads(upload_repairs.log_versions(t.purchases), spark.table(imported))
+    return _persist(spark, merged, database, "merged_purchases")
+
+
 # --- purchase log maintenance --------------------------------------------------
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
@@ -481,6 +526,40 @@ def similar_name_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.similar_name_members(_t(spark, data_dir).members)
 
 
+def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one record per person, the map from members to persons, and the purchases by person."""
+    t = _t(spark, data_dir)
+    database = open_database(spark, "persons")
+    of_members = _persist(spark, identity.member_identity_clusters(t.members).select("member_id", "person_id"), database, "person_of_member")
+    _persist(spark, persons.purchases_of_persons(t.purchases, of_members), database, "purchases")
+    return _persist(spark, persons.merged_members(t.members, of_members, t.purchases), database, "persons")
+
+
+def erase_deleted_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all tables without the members deleted through the change feed; return what was erased."""
+    t = _t(spark, data_dir)
+    database = open_database(spark, "erasure")
+    erased = persons.erased_members(t.member_updates, changes.apply_member_updates(t.members, t.member_updates))
+    erased = _persist(spark, erased, database, "erased_members")
+    staged = {
+        target: uploads.import_uploads(spark, t.upload_lines, target, f"{quote(database)}.{target}_staged") for target in ("members", "purchases")
+    }
+    uploaded_members, uploaded_purchases = spark.table(staged["members"]), spark.table(staged["purchases"])
+    counts = persons.erasure_report(erased, n_purchase_rows=t.purchases, n_upload_rows=uploaded_members, n_uploaded_purchases=uploaded_purchases)
+    report = _persist(spark, counts, database, "erasure_report")
+    written = {
+        "members": persons.without_members(t.members, erased),
+        "members_import": persons.without_members(uploaded_members, erased),
+        "purchases": persons.without_buyers(t.purchases, erased),
+        "purchases_import": persons.without_buyers(uploaded_purchases, erased),
+    }
+    persons.check_erased(erased, **{name: _persist(spark, df, database, name) for name, df in written.items()})
+    # The tables as first imported still hold the erased members.
+    for table in staged.values():
+        spark.sql(f"DROP TABLE {table}")
+    return report
+
+
 # --- approximate and sampled -----------------------------------------------------
 
 def approx_distinct_buyers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -253,6 +253,22 @@ SELECT member_id, min(purchased_at) AS session_start, max(purchased_at) AS sessi
 FROM n GROUP BY member_id, session
 """
 
+SESSION_BASKET_PAIRS_SQL = f"""
+WITH {CURRENT}, {SEQ},
+f AS (SELECT *, CASE WHEN lag(purchased_at) OVER w IS NULL
+                       OR epoch_us(purchased_at) - epoch_us(lag(purchased_at) OVER w) > 1800000000 THEN 1 ELSE 0 END AS s
+      FROM seq WINDOW w AS (PARTITION BY member_id ORDER BY seq)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY member_id ORDER BY seq) AS session FROM f),
+b AS (SELECT DISTINCT member_id, session, product_line AS line FROM n WHERE product_line IS NOT NULL),
+total AS (SELECT count(*) AS n FROM (SELECT DISTINCT member_id, session FROM b)),
+single AS (SELECT line, count(*) AS n FROM b GROUP BY 1)
+SELECT x.line AS line_a, y.line AS line_b, count(*) AS n_both, any_value(a.n) AS n_a, any_value(c.n) AS n_b,
+       count(*) / any_value(total.n) AS support, count(*) * any_value(total.n) / (any_value(a.n) * any_value(c.n)) AS lift
+FROM b x JOIN b y ON x.member_id = y.member_id AND x.session = y.session AND x.line < y.line
+JOIN single a ON a.line = x.line JOIN single c ON c.line = y.line CROSS JOIN total
+GROUP BY 1, 2
+"""
+
 ROLLING_ACTIVE_BUYERS_SQL = f"""
 WITH {CURRENT},
 d AS (SELECT member_id, CAST(purchased_at AS DATE) AS day FROM ok WHERE member_id IS NOT NULL),
@@ -702,6 +718,7 @@ REFERENCE_SQL = {
     "price_vs_member_range": PRICE_VS_MEMBER_RANGE_SQL,
     "purchase_gaps": PURCHASE_GAPS_SQL,
     "purchase_sessions": PURCHASE_SESSIONS_SQL,
+    "session_basket_pairs": SESSION_BASKET_PAIRS_SQL,
     "purchase_interval_by_segment": PURCHASE_INTERVAL_BY_SEGMENT_SQL,
     "member_reactivations": MEMBER_REACTIVATIONS_SQL,
     "rolling_active_buyers": ROLLING_ACTIVE_BUYERS_SQL,

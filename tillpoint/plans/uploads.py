@@ -272,10 +272,16 @@ def target_types(lines: DataFrame, target: str, wide: DataFrame, columns: list[s
 
 
 def import_uploads(
-    spark: SparkSession, lines: DataFrame, target: str, table: str, mode: str = "append"
+    spark: SparkSession, lines: DataFrame, target: str, table: str, mode: str = "append", skip: DataFrame | None = None
 ) -> str:
-    """Import all accepted `target` files into `table`, creating and extending it as needed."""
-    wide, columns = upload_rows(lines, target)
+    """Import all accepted `target` files into `table`, creating and extending it as needed.
+
+    `skip` lists files to leave out by `file_name`, such as repeated deliveries.
+    """
+    files = accepted_files(lines, target)
+    if skip is not None:
+        files = files.join(skip.select("file_name"), "file_name", "left_anti")
+    wide, columns = upload_rows(lines, target, files)
     schema = target_types(lines, target, wide, columns)
     key = KEY_COLUMNS[target]
     if not table_exists(spark, table):
@@ -313,15 +319,16 @@ def _typed(v: Column, dt: T.DataType) -> Column:
     return convert(v, dt.simpleString())
 
 
-def resume_member_import(
+def resume_import(
     spark: SparkSession,
     lines: DataFrame,
     table: str,
     ledger: str,
     files_per_commit: int | None = None,
     stop_after_commits: int | None = None,
+    target: str = "members",
 ) -> int:
-    """Import accepted member files not yet recorded in `ledger`; return how many were loaded.
+    """Import accepted `target` files not yet recorded in `ledger`; return how many were loaded.
 
     `table` is partitioned by file_name and each commit overwrites exactly the
     partitions of its files, so a commit interrupted before its files were
@@ -329,7 +336,7 @@ def resume_member_import(
     `files_per_commit` at a time; `stop_after_commits` ends the run early (as a
     stopped job would).
     """
-    key = KEY_COLUMNS["members"]
+    key = KEY_COLUMNS[target]
     if not table_exists(spark, table):
         create_table(
             spark, table, struct_of([("line_no", "BIGINT"), (key, "BIGINT"), ("file_name", "STRING")]),
@@ -338,7 +345,7 @@ def resume_member_import(
     if not table_exists(spark, ledger):
         create_table(spark, ledger, struct_of([("file_name", "STRING"), ("loaded_at", "TIMESTAMP")]))
     done = spark.table(ledger).select("file_name")
-    pending = accepted_files(lines, "members").join(done, "file_name", "left_anti")
+    pending = accepted_files(lines, target).join(done, "file_name", "left_anti")
     # Commit numbers are assigned in Spark (position in delivery order divided
     # by the batch size); only the number of commits reaches the driver.
     ranked = global_positions(pending.select("file_name", "target"), [_delivery_order()])
@@ -355,8 +362,8 @@ def resume_member_import(
             break
         # `ranked` is materialised, so this selection is cheap to evaluate twice.
         files = ranked.where(F.col("commit_no") == i).select("file_name", "target")
-        wide, columns = upload_rows(lines, "members", files)
-        add_columns(spark, table, target_types(lines, "members", wide, columns))
+        wide, columns = upload_rows(lines, target, files)
+        add_columns(spark, table, target_types(lines, target, wide, columns))
         aligned_rows(spark, wide, table).write.option("partitionOverwriteMode", "dynamic").insertInto(
             table, overwrite=True
         )
