@@ -33,8 +33,8 @@ def test_redelivered_files(spark, request, folder):
         content.setdefault(r.file_name, set()).add((r.line_no, r.line))
         count[r.file_name] = count.get(r.file_name, 0) + 1
     alike = {}
-    for name, lines in content.items():
-        alike.setdefault((name.split("_")[0], frozenset(lines)), []).append(name)
+    for name, text in content.items():
+        alike.setdefault((name.split("_")[0], frozenset(text)), []).append(name)
     accepted = {r.file_name: r.accepted for r in uploads.upload_file_report(lines).collect()}
     expected = set()
     for names in alike.values():
