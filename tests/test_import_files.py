@@ -109,6 +109,43 @@ def test_values_that_do_not_fit_fail_and_leave_table(spark, db):
     assert [(r.id, r.p) for r in spark.table(table).collect()] == [(1, Decimal("1.50"))]
 
 
+def test_typed_sources_keep_their_types(spark, db):
+    path = tempfile.mkdtemp() + "/typed"
+    typed = "phone string, price double, code int, tags array<string>, day date, at timestamp_ntz"
+    rows = [("0123", 1.0, 7, ["a"], dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 5)), ("99", 2.0, None, None, None, None)]
+    source = spark.createDataFrame(rows, typed)
+    source.write.parquet(path)
+    import_file(spark, f"{db}.typed", path, format="parquet")
+    table = spark.table(f"{db}.typed")
+    assert [f.dataType for f in table.schema.fields] == [f.dataType for f in source.schema.fields]
+    assert sorted(table.collect(), key=str) == sorted(source.collect(), key=str)
+
+
+@pytest.mark.parametrize("value, source, target", [(1.7, "double", "bigint"), (300, "int", "tinyint"), (1.005, "double", "decimal(18,2)"),
+                                                   ("1.7", "string", "bigint"), (dt.datetime(2024, 1, 1, 5), "timestamp_ntz", "date")])
+def test_values_that_would_change_are_refused(spark, db, value, source, target):
+    table = f"{db}.t_{abs(hash((source, target)))}"
+    catalog.create_table(spark, table, T._parse_datatype_string(f"v {target}"))
+    with pytest.raises(LoadError):
+        catalog.load_rows(spark, spark.createDataFrame([(value,)], f"v {source}"), table)
+    whole = {"double": 2.0, "int": 100, "string": "2", "timestamp_ntz": dt.datetime(2024, 1, 1)}[source]
+    catalog.load_rows(spark, spark.createDataFrame([(whole,), (None,)], f"v {source}"), table)
+    assert spark.table(table).count() == 2
+
+
+def test_refused_imports_change_nothing(spark, db):
+    import_file(spark, f"{db}.firm", _csv("id\n1\n"))
+    with pytest.raises(LoadError):
+        import_file(spark, f"{db}.firm", _csv("id,extra\nx,2\n"))
+    assert spark.table(f"{db}.firm").columns == ["id"] and spark.table(f"{db}.firm").count() == 1
+    declared = T._parse_datatype_string("id int")
+    with pytest.raises(LoadError):
+        import_file(spark, f"{db}.never", _csv("id\nx\n"), declared=declared)
+    assert not spark.catalog.tableExists(f"{db}.never")
+    with pytest.raises(ValueError, match="other columns or types"):
+        catalog.create_table(spark, f"{db}.firm", declared)
+
+
 def test_append_and_overwrite(spark, db):
     table = f"{db}.modes"
     path = _csv("id,d\n1,2024-01-31\n2,2024-02-01\n")

@@ -133,3 +133,11 @@ def test_money_brand_and_age_rules(spark):
     assert [r.b for r in out] == ["Brassway", None, "X"]
     assert [r.age for r in out] == [26, 25, None]
     assert [r.band for r in out] == ["20_29", "20_29", "unknown"]
+
+
+def test_job_titles_are_case_folded(spark):
+    from tillpoint.plans.membership import job_title_counts
+
+    rows = [("Senior  Maßschneider", "a"), (" senior MASSSCHNEIDER", "b"), ("ﬁtter", "n/a"), ("FITTER", None), (" ", "a"), (None, "a")]
+    got = job_title_counts(spark.createDataFrame(rows, "job_title string, job_industry string")).collect()
+    assert sorted(tuple(r) for r in got) == [("fitter", 2, False, 0), ("senior massschneider", 2, True, 2)]

@@ -31,3 +31,9 @@ def fold_text(value: str | None) -> str | None:
 @F.pandas_udf(T.StringType())
 def fold_text_udf(values: pd.Series) -> pd.Series:
     return values.map(fold_text, na_action="ignore")
+
+
+@F.pandas_udf(T.StringType())
+def casefold_udf(values: pd.Series) -> pd.Series:
+    """Full Unicode case-folding, which also makes "ß" and "SS" the same; Spark's lower() doesn't."""
+    return values.str.casefold()

@@ -10,8 +10,8 @@ These are the import steps as Spark catalog operations:
                    and pointing the table at it in one metadata change;
 * `run_script`     run a list of statements, or one BEGIN ... END block, and
                    return the result of the last statement;
-* `import_table`   infer the types a source of text columns needs, create or
-                   extend the table, and load it.
+* `import_table`   work out the types a source needs, check its values, create
+                   or extend the table, and load it.
 
 Tables live in a database whose folder sits under the shared working folder, so
 every executor can write it and reruns can find it.
@@ -59,8 +59,9 @@ def create_table(
 ) -> list[str]:
     """Declare an empty Parquet table; return the columns it has.
 
-    Declaring an existing table with the same columns changes nothing.  An
-    empty column list is an error raised before any SQL runs.
+    Declaring an existing table with the same columns changes nothing; one whose
+    columns lack a declared name or have another type is an error.  So is an empty
+    column list, before any SQL runs.
     """
     if schema is None or len(schema.fields) == 0:
         raise ValueError(f"table {table} needs at least one column")
@@ -69,8 +70,10 @@ def create_table(
         raise ValueError(f"duplicate column names for {table}: {[f.name for f in schema.fields]}")
     if table_exists(spark, table):
         existing = [f.name.lower() for f in spark.table(table).schema.fields]
-        if existing[: len(lowered)] != lowered and set(lowered) - set(existing):
-            raise ValueError(f"table {table} exists with columns {existing}")
+        types = {f.name.lower(): f.dataType for f in spark.table(table).schema.fields}
+        other = [f.name for f in schema.fields if types.get(f.name.lower()) != f.dataType]
+        if other:
+            raise ValueError(f"table {table} exists with other columns or types for {other}: {types}")
         return existing
     parts = f" PARTITIONED BY ({', '.join(quote(p) for p in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING parquet{parts}")
@@ -100,13 +103,17 @@ def add_columns(spark: SparkSession, table: str, schema: T.StructType) -> list[s
 
 
 def aligned_to_table(spark: SparkSession, df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """`df` cast to the table's schema in table order, plus a one-row count of refused values.
+    """`df` cast to the table's schema in table order, plus a one-row count of refused values."""
+    return aligned_to_schema(df, spark.table(table).schema)
 
-    Columns match by name, case-insensitively; table columns missing from
-    `df` load as null.  A non-null value that does not convert, or would be
-    rounded, counts as refused.
+
+def aligned_to_schema(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """`df` cast to a schema in its order, plus a one-row count of refused values per column.
+
+    Columns match by name, case-insensitively; columns missing from `df` load as
+    null.  A non-null value counts as refused if it doesn't convert, or if the
+    converted value is another one, such as a rounded or cut-off number.
     """
-    schema = spark.table(table).schema
     by_lower = {c.lower(): c for c in df.columns}
     cols, refused = [], []
     for f in schema.fields:
@@ -116,30 +123,34 @@ def aligned_to_table(spark: SparkSession, df: DataFrame, table: str) -> tuple[Da
             continue
         v = F.col(quote(src))
         src_type = df.schema[src].dataType
-        if isinstance(src_type, T.StringType) and not isinstance(f.dataType, T.StringType):
-            out = convert(v, f.dataType.simpleString())
-        elif src_type == f.dataType:
-            out = v
-        else:
-            out = v.try_cast(f.dataType)
+        if src_type == f.dataType:
+            cols.append(v.alias(f.name))
+            continue
+        from_text = isinstance(src_type, T.StringType)
+        out = convert(v, f.dataType.simpleString()) if from_text else v.try_cast(f.dataType)
         cols.append(out.alias(f.name))
-        bad = v.isNotNull() & out.isNull()
-        if isinstance(f.dataType, T.DecimalType) and isinstance(src_type, T.StringType):
-            # A decimal that would be rounded does not fit.
-            bad = bad | (v.isNotNull() & out.isNotNull() & (v.try_cast("decimal(38,18)") != out))
-        refused.append(F.sum(F.when(bad, 1).otherwise(0)).alias(f.name))
-    aligned = df.select(*cols)
-    return aligned, df.agg(*refused) if refused else None
+        bad = out.isNull()
+        if isinstance(f.dataType, T.DecimalType) and from_text:
+            bad = bad | (v.try_cast("decimal(38,18)") != out)
+        elif not from_text and not isinstance(f.dataType, T.StringType):
+            # Casting back shows whether anything was lost.
+            bad = bad | ~out.try_cast(src_type).eqNullSafe(v)
+        refused.append(F.count(F.when(v.isNotNull() & bad, 1)).alias(f.name))
+    return df.select(*cols), df.agg(*refused) if refused else None
+
+
+def refuse_misfits(refused: DataFrame | None, table: str) -> None:
+    """Raise LoadError if the count of refused values isn't zero for every column."""
+    counts = refused.first().asDict() if refused is not None else {}
+    bad = {k: v for k, v in counts.items() if v}
+    if bad:
+        raise LoadError(f"values that do not fit table {table}: {bad}")
 
 
 def load_rows(spark: SparkSession, df: DataFrame, table: str, mode: str = "append") -> None:
     """Insert `df` into `table` by column name; refuse the whole load if a value does not fit."""
     aligned, refused = aligned_to_table(spark, df, table)
-    if refused is not None:
-        counts = refused.first().asDict()
-        bad = {k: v for k, v in counts.items() if v}
-        if bad:
-            raise LoadError(f"values that do not fit table {table}: {bad}")
+    refuse_misfits(refused, table)
     aligned.write.insertInto(table, overwrite=(mode == "overwrite"))
 
 
@@ -175,16 +186,14 @@ def run_script(spark: SparkSession, script: str | Iterable[str], args: dict | No
 
 
 def infer_columns(df: DataFrame) -> T.StructType:
-    """The types the text columns of `df` need, from one aggregation pass."""
-    names = df.columns
-    aggs = []
-    for i, name in enumerate(names):
-        aggs.extend(profile_aggs(F.col(quote(name)).cast("string"), f"c{i}_"))
-    profile = df.agg(*aggs)
-    decided = profile.select(*[decide_type(f"c{i}_").alias(f"c{i}") for i in range(len(names))]).first()
-    return T.StructType(
-        [T.StructField(name, _parse_type(decided[f"c{i}"])) for i, name in enumerate(names)]
-    )
+    """The types that the columns of `df` need: text columns by their values, in one pass; others keep their type."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    decided = {}
+    if text:
+        profile = df.agg(*[a for i, name in enumerate(text) for a in profile_aggs(F.col(quote(name)), f"c{i}_")])
+        row = profile.select(*[decide_type(f"c{i}_").alias(f"c{i}") for i in range(len(text))]).first()
+        decided = {name: _parse_type(row[f"c{i}"]) for i, name in enumerate(text)}
+    return T.StructType([T.StructField(f.name, decided.get(f.name, f.dataType)) for f in df.schema.fields])
 
 
 def _parse_type(name: str) -> T.DataType:
@@ -197,31 +206,31 @@ def import_table(
     source: DataFrame,
     mode: str = "append",
     declared: T.StructType | None = None,
+    text_source: bool = True,
 ) -> list[str]:
-    """Create or extend `table` for `source` (text columns) and load it; return added columns.
+    """Create or extend `table` for `source` and load it; return the columns added.
 
-    Declared types win over inferred ones; other new columns get the inferred
-    type; existing columns keep theirs.
+    Existing columns keep their type and declared types come next.  Other new
+    columns get the type their values need if the source is text, such as CSV,
+    and the source's own type otherwise.  All values are checked before the table
+    is created or altered, so a refused import changes nothing.
     """
     lowered = [c.lower() for c in source.columns]
     if len(set(lowered)) != len(lowered):
         raise ValueError(f"duplicate column names in source: {source.columns}")
-    declared_by_name = {f.name.lower(): f for f in (declared.fields if declared else [])}
-    existing = {f.name.lower() for f in spark.table(table).schema.fields} if table_exists(spark, table) else set()
-    to_infer = [c for c in source.columns if c.lower() not in declared_by_name and c.lower() not in existing]
-    inferred = {f.name.lower(): f for f in infer_columns(source.select(*to_infer)).fields} if to_infer else {}
-    fields = []
-    for c in source.columns:
-        key = c.lower()
-        if key in existing:
-            continue
-        f = declared_by_name.get(key) or inferred[key]
-        fields.append(T.StructField(c, f.dataType))
-    added: list[str] = []
-    if not table_exists(spark, table):
+    existing = spark.table(table).schema.fields if table_exists(spark, table) else []
+    known = {f.name.lower() for f in existing}
+    declared_types = {f.name.lower(): f.dataType for f in (declared.fields if declared else [])}
+    new = source.select(*[quote(c) for c in source.columns if c.lower() not in known])
+    to_infer = new.select(*[quote(c) for c in new.columns if c.lower() not in declared_types])
+    inferred = {f.name: f.dataType for f in (infer_columns(to_infer) if text_source else to_infer.schema).fields}
+    fields = [T.StructField(c, declared_types.get(c.lower()) or inferred[c]) for c in new.columns]
+
+    aligned, refused = aligned_to_schema(source, T.StructType([*existing, *fields]))
+    refuse_misfits(refused, table)
+    if not existing:
         create_table(spark, table, T.StructType(fields))
-        added = [f.name for f in fields]
     elif fields:
-        added = add_columns(spark, table, T.StructType(fields))
-    load_rows(spark, source, table, mode=mode)
-    return added
+        add_columns(spark, table, T.StructType(fields))
+    aligned.select(*map(quote, spark.table(table).columns)).write.insertInto(table, overwrite=(mode == "overwrite"))
+    return [f.name for f in fields]

@@ -13,7 +13,7 @@ from tillpoint.functions.rules import (
     month_start,
     tidy_spaces,
 )
-from tillpoint.functions.text import fold_text_udf
+from tillpoint.functions.text import casefold_udf, fold_text_udf
 from tillpoint.operators.current import approved_current
 from tillpoint.operators.lookups import broadcast_if_small, postcode_states, state_keys, with_state_code
 
@@ -95,14 +95,22 @@ def email_domain_counts(members: DataFrame) -> DataFrame:
 
 
 def job_title_counts(members: DataFrame) -> DataFrame:
-    """Members per tidied job title with a seniority flag and industry count."""
-    title = F.lower(tidy_spaces("job_title"))
+    """Members per tidied and case-folded job title, with a seniority flag and industry count.
+
+    Members are counted per title and industry first, so only the distinct titles
+    are folded in Python.
+    """
     industry = F.when(F.col("job_industry") != "n/a", F.col("job_industry"))
-    return (
-        members.select(title.alias("title"), industry.alias("_industry"))
+    counted = (
+        members.select(tidy_spaces("job_title").alias("title"), industry.alias("_industry"))
         .where(F.col("title").isNotNull())
+        .groupBy("title", "_industry")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        counted.withColumn("title", casefold_udf("title"))
         .groupBy("title")
-        .agg(F.count(F.lit(1)).alias("n_members"), F.countDistinct("_industry").alias("industries"))
+        .agg(F.sum("n").alias("n_members"), F.countDistinct("_industry").alias("industries"))
         .withColumn("senior", F.col("title").startswith("senior"))
         .select("title", "n_members", "senior", "industries")
     )

@@ -56,4 +56,4 @@ def import_file(
 ) -> list[str]:
     """Read a source, then create or extend `table` for it and load its rows; return added columns."""
     source = read_source(spark, path, format, **options)
-    return catalog.import_table(spark, table, source, mode=mode, declared=declared)
+    return catalog.import_table(spark, table, source, mode=mode, declared=declared, text_source=format == "csv")

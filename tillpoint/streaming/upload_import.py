@@ -4,10 +4,11 @@ Lines of one file may arrive over several micro batches.  Each batch
 
 1. lands its lines durably (partitioned by file and batch id, so a replayed
    batch rewrites the same files) and records per-file arrival figures;
-2. looks at the files not yet settled: a file is complete when its distinct
-   line numbers run 1..n without a gap and no new line of it arrived in this
-   batch; when the stream has been drained every gap-free file is complete;
-3. validates each complete file exactly like the batch import
+2. looks at the files with lines that aren't settled yet: a file is taken for
+   complete when its line numbers run 1..n without a gap and no line of it
+   arrived in this batch.  Nothing marks a file's end, so when the stream has been
+   drained every file is judged by the lines it has, gaps or not;
+3. validates each of these files exactly like the batch import
    (`tillpoint.plans.uploads`), loads accepted files into the import table by
    overwriting their file partitions, and records every settled file,
    accepted or rejected, in a ledger.
@@ -15,9 +16,9 @@ Lines of one file may arrive over several micro batches.  Each batch
 The ledger also says how many lines a file had when it was settled.  If more
 arrive later, the file is settled again from all its lines: its rows are
 overwritten, or removed if it is now rejected.  A load interrupted before its
-ledger entry is simply redone (it overwrites the same partition), so the final
-table holds each accepted file exactly once however the job is stopped and
-restarted.  Stream offsets live in the checkpoint location.
+ledger entry is simply redone: it overwrites the same partition, or removes it,
+whatever the ledger says.  So the final table holds each accepted file exactly
+once however the job is stopped and restarted.  Stream offsets live in the checkpoint location.
 """
 
 from __future__ import annotations
@@ -55,7 +56,11 @@ LANDED_SCHEMA = "line_no long, line string, file_name string, batch_id long"
 def settle_complete_files(
     spark: SparkSession, state_dir: str, table: str, settle_id: str, just_arrived: DataFrame | None
 ) -> int:
-    """Validate and load every complete, unsettled file; return how many were settled."""
+    """Validate and load every complete, unsettled file; return how many were settled.
+
+    `just_arrived` names the files of the latest batch, which wait for more lines;
+    without it the stream is drained, and all files are settled.
+    """
     landing, ledger_dir = f"{state_dir}/landing", f"{state_dir}/ledger"
     arrivals = _read(spark, f"{state_dir}/arrivals", ARRIVAL_SCHEMA)
     ledger = _read(spark, ledger_dir, LEDGER_SCHEMA)
@@ -75,13 +80,15 @@ def settle_complete_files(
         .dropDuplicates(["file_name", "line_no"])
         .select("file_name", "line_no", "line")
     )
-    shape = lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n"), F.max("line_no").alias("top"), F.min("line_no").alias("low")
-    )
-    complete = [r.file_name for r in shape.where((F.col("n") == F.col("top")) & (F.col("low") == 1)).collect()]
-    if not complete:
-        return 0
-    lines = lines.where(F.col("file_name").isin(complete))
+    complete = names
+    if just_arrived is not None:
+        shape = lines.groupBy("file_name").agg(
+            F.count(F.lit(1)).alias("n"), F.max("line_no").alias("top"), F.min("line_no").alias("low")
+        )
+        complete = [r.file_name for r in shape.where((F.col("n") == F.col("top")) & (F.col("low") == 1)).collect()]
+        if not complete:
+            return 0
+        lines = lines.where(F.col("file_name").isin(complete))
     report = uploads.upload_file_report(lines).where(F.col("target") == "purchases")
     accepted = report.where("accepted").select("file_name", "target")
     if accepted.limit(1).count():
@@ -100,7 +107,8 @@ def settle_complete_files(
         "lines",
         F.lit(settle_id).alias("settle_id"),
     )
-    loaded_before = ledger.where("accepted").select("file_name").distinct()
+    # The table itself says what an earlier run loaded, also if it stopped before its ledger entry.
+    loaded_before = spark.table(table).where(F.col("file_name").isin(complete)).select("file_name").distinct()
     for row in outcome.where("not accepted").join(loaded_before, "file_name", "left_semi").collect():
         name = row.file_name.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (file_name = '{name}')")
