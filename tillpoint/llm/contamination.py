@@ -31,6 +31,8 @@ ship_by_value(__name__)
 #: Items that are searched for at once, which bounds what every task holds.
 ITEMS_PER_BLOCK = 5000
 PASSAGE_WORDS, STEP_WORDS = 48, 16
+#: Steps whose words are looked up at once, which bounds the memory for their vectors.
+STEPS_AT_ONCE = 500
 #: Windows of two and of four steps, for short and for long passages.
 WINDOW_STEPS = (2, 4)
 RANK, POWER_ITERATIONS = 128, 2
@@ -75,7 +77,9 @@ def find_contamination(
     `covered` is the share of the item's passage that the document has in the
     same order, at least MIN_COVERED.  `answer` names a column of `benchmark`
     with words that must be there too; without it, the share alone decides.
-    Items and documents without words match nothing.
+    Items and documents without words match nothing, nor does an empty benchmark.
+    Repeated documents each give their rows; repeated items count once.  Long texts
+    are searched in full, and take memory in proportion to their length.
     """
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text"), (F.col(answer) if answer else F.lit(None).cast("string")).alias("answer"))
     items = items.dropna(subset=["item", "text"])
@@ -83,13 +87,18 @@ def find_contamination(
     found = None
     for block in range(blocks):
         passages = _index(documents.select(F.col(text).alias("text")), items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block))
+        if not passages:
+            continue
         hits = batch_column(_searcher(passages), "array<struct<item: bigint, covered: double>>", text)
         one = documents.select(F.col(id), F.explode(hits).alias("hit")).select(id, F.col("hit.item").alias(item), "hit.covered")
         found = one if found is None else found.union(one)
-    return found
+    if found is not None:
+        return found
+    return documents.select(id, F.lit(None).cast("bigint").alias(item), F.lit(None).cast("double").alias("covered")).limit(0)
 
 
-def _index(documents: DataFrame, items: DataFrame) -> Passages:
+def _index(documents: DataFrame, items: DataFrame) -> Passages | None:
+    """What a search for the items needs; nothing if none of them has words."""
     rows = items.orderBy("item", "text").collect()
     found = [(r["item"], _words(r["text"]), _words(r["answer"])) for r in rows]
     numbers, words, answers = [], [], []
@@ -102,6 +111,8 @@ def _index(documents: DataFrame, items: DataFrame) -> Passages:
                 numbers.append(number)
                 words.append(passage)
                 answers.append(answer)
+    if not words:
+        return None
     vocabulary = {w: i for i, w in enumerate(sorted({w for p in words for w in p}))}
 
     # Document frequencies come from all documents.
@@ -113,7 +124,7 @@ def _index(documents: DataFrame, items: DataFrame) -> Passages:
     # No word weighs nothing: what many documents and passages share may be a widespread leak.
     weights = np.log((total + 1) / (n + 1)) + 0.1
 
-    table = documents.sparkSession.createDataFrame([([vocabulary[w] for w in p],) for p in words] or [([],)], "words array<int>")
+    table = documents.sparkSession.createDataFrame([([vocabulary[w] for w in p],) for p in words], "words array<int>")
     basis = _main_directions(table.repartition(min(8, max(1, len(words) // 100))), weights)
     word_vectors = (weights[:, None] * basis).astype(np.float32)
     latent = np.array([word_vectors[[vocabulary[w] for w in p]].sum(0) for p in words], np.float32).reshape(-1, basis.shape[1])
@@ -235,9 +246,11 @@ def candidate_windows(documents: list[list[str]], passages: Passages) -> Iterato
     owner = np.repeat(np.arange(len(documents)), sizes)[told]
     step = first_step[owner] + (told - first_word[owner]) // STEP_WORDS
     sums = np.zeros((steps.sum() + max(WINDOW_STEPS), passages.word_vectors.shape[1]), np.float32)
-    if len(told):
-        begins = np.flatnonzero(np.diff(step, prepend=-1))
-        sums[step[begins]] = np.add.reduceat(passages.word_vectors[ids[told]], begins, axis=0)
+    begins = np.flatnonzero(np.diff(step, prepend=-1))
+    for at in range(0, len(begins), STEPS_AT_ONCE):
+        some = begins[at : at + STEPS_AT_ONCE]
+        words = told[some[0] : begins[at + STEPS_AT_ONCE] if at + STEPS_AT_ONCE < len(begins) else len(told)]
+        sums[step[some]] = np.add.reduceat(passages.word_vectors[ids[words]], some - some[0], axis=0)
     step_owner = np.concatenate([np.repeat(np.arange(len(documents)), steps), np.full(max(WINDOW_STEPS), -1)])
     for width in WINDOW_STEPS:
         windows = sums[: len(sums) - width].copy()

@@ -182,7 +182,9 @@ def _detector(model: LanguageModel) -> Callable[[pa.Array], pa.Array]:
     names = np.array([*model.languages, UNDETERMINED], object)
 
     def detect(texts: pa.Array) -> pa.Array:
-        phrases = count_phrases([t or "" for t in texts.to_pylist()], model, code_of)
+        # Marks belong to words too, but don't make a text without any letter one in some language.
+        lettered = [t if t and any(map(str.isalpha, t)) else "" for t in texts.to_pylist()]
+        phrases = count_phrases(lettered, model, code_of)
         costs = phrases * model.phrase_bits[:, None]
         best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
         told = np.flatnonzero(phrases.any(axis=0))

@@ -11,11 +11,16 @@ most k * d / (d + 1) bits: none in the first, one in the first two, and so on.
 The first two segments make an equality join: one side has them as they are, the
 other also with each set bit cleared.  Longer chains are checked on the pairs
 that meet, the full ring last.
+
+Where very many fingerprints meet, as those of a large group of near copies do,
+pairs would grow with the square of their number.  These fingerprints are linked
+through the values around them instead, a bounded number for each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +34,8 @@ from tillpoint.session import cut_lineage, ship_by_value
 ship_by_value(__name__)
 
 BITS = 64
+#: Fingerprints that may meet in one place of the ring before they are linked through values.
+CROWD = 500
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
@@ -73,12 +80,32 @@ def _low(bits: int) -> int:
     return -1 if bits >= BITS else (1 << bits) - 1
 
 
+def links_through_values(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Links that connect the same fingerprints as all pairs within `max_distance` bits do.
+
+    Two such fingerprints have a value between them, within half the distance of one
+    and the rest of the other.  So all fingerprints around a value link to the
+    smallest node among those closest to it, which is within the distance of each.
+    """
+
+    def around(bits: int) -> Column:
+        masks = [sum(1 << b for b in chosen) for n in range(bits + 1) for chosen in combinations(range(BITS), n)]
+        # One text instead of thousands of literals.
+        masks = F.split(F.lit(",".join(str(m - (1 << BITS) if m >> (BITS - 1) else m) for m in masks)), ",").cast("array<bigint>")
+        return F.explode(F.transform(masks, lambda m: F.col("fingerprint").bitwiseXOR(m))).alias("value")
+
+    close = prints.select("node", around(max_distance // 2)).groupBy("value").agg(F.min("node").alias("a"))
+    far = prints.select(F.col("node").alias("b"), around(max_distance - max_distance // 2))
+    return far.join(close, "value").where("a <> b").select("a", "b").distinct()
+
+
 def similar_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
-    """Pairs of distinct fingerprints that differ in 1 to `max_distance` bits.
+    """Links between distinct fingerprints that differ in 1 to `max_distance` bits.
 
     `prints` has one row per fingerprint: `fingerprint` and `node`, a name for
-    it.  Returns `a` and `b`, the nodes of each pair; a pair may come several
-    times.  A fingerprint has a bounded number of neighbours, whatever the data.
+    it.  Returns `a` and `b`, the nodes of each link, once each.  Where more than
+    CROWD fingerprints meet, not every pair has a link of its own, but its nodes are
+    connected by others.
     """
     parts = max_distance + 1
     starts = [BITS * i // parts for i in range(parts + 1)]
@@ -97,6 +124,12 @@ def similar_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     whole = prints.select("node", F.explode(F.array(*plain)).alias("s")).select("node", "s.*")
     # Equal first segments meet once on each side; the cleared ones have a null for each bit that is not set.
     varied = prints.select("node", F.explode(F.array_compact(F.array(*plain, *cleared))).alias("s")).select("node", "s.*")
+    crowds = cut_lineage(whole.groupBy("part", "key").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("part", "key"))
+    through_values = None
+    if not crowds.isEmpty():
+        crowded = prints.join(varied.join(crowds, ["part", "key"], "left_semi").select("node").distinct(), "node", "left_semi")
+        through_values = links_through_values(cut_lineage(crowded), max_distance)
+        whole = whole.join(crowds, ["part", "key"], "left_anti")
     x, y = whole.alias("x"), varied.alias("y")
     differ = F.col("x.ring").bitwiseXOR(F.col("y.ring"))
     condition = (F.col("x.part") == F.col("y.part")) & (F.col("x.key") == F.col("y.key")) & (F.col("x.node") != F.col("y.node"))
@@ -110,7 +143,9 @@ def similar_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
                 break
     if parts <= 2:
         condition &= F.bit_count(differ) <= max_distance
-    return x.join(y, condition).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    a, b = F.col("x.node"), F.col("y.node")
+    pairs = x.join(y, condition).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    return pairs if through_values is None else pairs.union(through_values)
 
 
 def near_duplicates(
