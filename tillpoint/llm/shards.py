@@ -52,8 +52,9 @@ def range_shards(records: DataFrame, key: Column | str, size: Column | str, shar
     path = new_run_dir(spark, "sharded-records")
     placed = ranged.select("*", F.count("*").over(within).alias("nth"), F.sum("size").over(within).alias("upto")).join(broadcast_if_small(starts), "range")
     offset = F.col("total_before") + F.col("upto") - F.col("size")
+    # Keys are wrapped, so that null keys equal each other.
     placed.select(
-        "row", F.col("place.key").alias("key"), "size",
+        "row", F.struct("place.key").alias("key"), "size",
         (F.col("n_before") + F.col("nth") - 1).alias("position"),
         F.floor(offset / F.lit(max(total, 1)) * shards).cast("int").alias("shard"),
     ).write.parquet(path)
@@ -85,11 +86,11 @@ def _cut(records: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _keys_together(placed: DataFrame, shard_size: float) -> DataFrame:
     """Move records whose key began in an earlier shard there, unless they are too many."""
     # A row for each shard; at most one key less than there are shards is in several.
-    ends = placed.groupBy("shard").agg(F.min(F.struct("key")).alias("low"), F.max(F.struct("key")).alias("high"))
-    split = ends.select(F.explode(F.array_distinct(F.array("low", "high"))).alias("k")).groupBy("k").count().where("count > 1")
-    sizes = placed.join(F.broadcast(split), F.struct("key").eqNullSafe(F.col("k")), "left_semi").groupBy("key").agg(F.sum("size").alias("all"), F.min("shard").alias("first"))
-    moved = sizes.where(F.col("all") <= TOGETHER * shard_size).select(F.col("key").alias("k"), "first")
-    return placed.join(F.broadcast(moved), F.col("key").eqNullSafe(F.col("k")), "left").withColumn("shard", F.coalesce("first", "shard"))
+    ends = placed.groupBy("shard").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    split = ends.select(F.explode(F.array_distinct(F.array("low", "high"))).alias("key")).groupBy("key").count().where("count > 1")
+    sizes = placed.join(F.broadcast(split), "key", "left_semi").groupBy("key").agg(F.sum("size").alias("all"), F.min("shard").alias("first"))
+    moved = sizes.where(F.col("all") <= TOGETHER * shard_size).select("key", "first")
+    return placed.join(F.broadcast(moved), "key", "left").withColumn("shard", F.coalesce("first", "shard"))
 
 
 def _with_slots(placed: DataFrame) -> DataFrame:
