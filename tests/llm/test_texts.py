@@ -178,3 +178,15 @@ def test_chat_windows_restore_every_turn(spark):
     (back,) = read_chats(windows).collect()
     assert [(t["role"], t["text"]) for t in back["turns"]] == [(r, t or "") for r, t in zip(roles, texts)]
     assert back["targets"] == [texts[2], texts[4]]
+
+
+@pytest.mark.parametrize("items", [[], [(1, None), (2, " "), (3, " ")]])
+def test_a_benchmark_without_words_is_found_nowhere(spark, odd, items):
+    found = find_contamination(odd, spark.createDataFrame(items, "item_id bigint, text string"))
+    assert found.columns == ["doc_id", "item_id", "covered"] and found.collect() == []
+
+
+def test_marks_alone_are_no_language(spark):
+    model = learn_languages(spark.createDataFrame([("ein wort und noch ein wort", "de")], "text string, lang string"))
+    texts = spark.createDataFrame([("́̂ ́",), ("wort",)], "text string")
+    assert [r["f"]["lang"] for r in texts.select(detect_language("text", model).alias("f")).collect()] == ["und", "de"]
