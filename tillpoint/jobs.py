@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillpoint.operators.catalog import open_database, quote, replace_rows, run_script
 from tillpoint.plans import (
+    anonymous,
     approx,
     behaviour,
     changes,
+    demand,
     identity,
+    journal,
     membership,
     models,
     persons,
@@ -434,6 +437,12 @@ def export_purchases_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.export_purchases_by_month(_t(spark, data_dir).purchases, out_dir)
 
 
+def post_revenue_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the revenue journal of the purchase log; return it by month of sale and booking."""
+    database = open_database(spark, "journal")
+    return journal.journal_by_month(journal.post_journal(spark, _t(spark, data_dir).purchases, f"{quote(database)}.revenue_journal"))
+
+
 # --- member records ------------------------------------------------------------
 
 def member_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,6 +521,10 @@ def build_sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts
 
 
+def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.forecast_product_demand(_t(spark, data_dir).purchases)
+
+
 # --- identity ------------------------------------------------------------------
 
 def duplicate_member_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -560,6 +573,20 @@ def erase_deleted_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def publish_anonymous_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write members and purchases under pseudonyms for analysis; return the published groups."""
+    t = _t(spark, data_dir)
+    private, public = open_database(spark, "pseudonyms"), open_database(spark, "anonymous_sales")
+    described = _persist(spark, anonymous.with_pseudonyms(anonymous.described_members(t.members)), private, "members")
+    published = _persist(spark, described.select("pseudonym", *anonymous.DESCRIPTION), public, "members")
+    anonymous.check_group_sizes(published)
+    _persist(spark, anonymous.published_purchases(t.purchases, described), public, "purchases")
+    groups = _persist(spark, anonymous.published_groups(described, t.purchases), public, "groups")
+    # Nobody needs to know which pseudonym is whose.
+    spark.sql(f"DROP TABLE {quote(private)}.members")
+    return groups
+
+
 # --- approximate and sampled -----------------------------------------------------
 
 def approx_distinct_buyers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

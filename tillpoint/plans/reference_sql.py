@@ -689,6 +689,49 @@ ranked AS (
 SELECT member_id, CAST(rank AS INT) AS rank, product_id, score FROM ranked WHERE rank <= 5
 """
 
+POST_REVENUE_JOURNAL_SQL = """
+WITH versions AS (
+  SELECT DISTINCT purchase_id, recorded_at, purchased_at,
+         CASE WHEN lower(trim(status)) = 'approved' THEN CAST(round(list_price * 100) AS BIGINT) ELSE 0 END AS worth
+  FROM purchases
+),
+steps AS (
+  SELECT recorded_at, first_value(purchased_at) OVER w AS sold_at, worth - lag(worth, 1, 0) OVER w AS amount
+  FROM versions WINDOW w AS (PARTITION BY purchase_id ORDER BY recorded_at)
+)
+SELECT CAST(date_trunc('month', sold_at) AS DATE) AS sales_month, CAST(date_trunc('month', recorded_at) AS DATE) AS booked_month,
+       count(*) AS n_entries, CAST(sum(amount) AS BIGINT) AS amount_cents
+FROM steps WHERE amount <> 0 GROUP BY 1, 2
+"""
+
+PUBLISH_ANONYMOUS_SALES_SQL = f"""
+WITH {CURRENT},
+bought AS (SELECT member_id, count(*) AS n, sum(cents) AS cents FROM ok GROUP BY 1),
+known AS (
+  SELECT member_id, year(birth_date) AS born, postcode,
+         CASE WHEN lower(trim(gender)) IN ('female', 'f', 'femal') THEN 'Female'
+              WHEN lower(trim(gender)) IN ('male', 'm') THEN 'Male' ELSE 'Unknown' END AS gender
+  FROM members
+),
+one AS (
+  SELECT *, count(*) OVER (PARTITION BY gender, born // 5, left(postcode, 2)) >= 10 AS fits FROM known
+),
+two AS (
+  SELECT * REPLACE (count(*) OVER (PARTITION BY gender, born // 10, left(postcode, 1)) >= 10 AS fits) FROM one WHERE NOT fits
+),
+three AS (
+  SELECT * REPLACE (count(*) OVER (PARTITION BY gender, born // 10) >= 10 AS fits) FROM two WHERE NOT fits
+),
+published AS (
+  SELECT 1 AS level, member_id, gender, born // 5 * 5 AS birth_from, left(postcode, 2) AS area FROM one WHERE fits
+  UNION ALL SELECT 2, member_id, gender, born // 10 * 10, left(postcode, 1) FROM two WHERE fits
+  UNION ALL SELECT 3, member_id, gender, born // 10 * 10, NULL FROM three WHERE fits
+)
+SELECT level, gender, birth_from, area, count(*) AS n_members, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_purchases,
+       CAST(coalesce(sum(cents), 0) AS BIGINT) AS revenue_cents
+FROM published LEFT JOIN bought USING (member_id) GROUP BY 1, 2, 3, 4
+"""
+
 REFERENCE_SQL = {
     "build_product_catalogue": BUILD_PRODUCT_CATALOGUE_SQL,
     "recommend_products": RECOMMEND_PRODUCTS_SQL,
@@ -737,6 +780,8 @@ REFERENCE_SQL = {
     "member_localities": MEMBER_LOCALITIES_SQL,
     "state_postcode_mismatch": STATE_POSTCODE_MISMATCH_SQL,
     "interest_revenue": INTEREST_REVENUE_SQL,
+    "post_revenue_journal": POST_REVENUE_JOURNAL_SQL,
+    "publish_anonymous_sales": PUBLISH_ANONYMOUS_SALES_SQL,
     "current_purchases": CURRENT_PURCHASES_SQL,
     "purchase_corrections": PURCHASE_CORRECTIONS_SQL,
     "resent_purchase_rows": RESENT_PURCHASE_ROWS_SQL,
