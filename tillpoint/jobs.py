@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillpoint.functions.rules import REPORT_DATE
 from tillpoint.operators.catalog import open_database, quote, replace_rows, run_script
+from tillpoint.operators.current import current_rows
 from tillpoint.plans import (
     anonymous,
     approx,
@@ -27,6 +29,7 @@ from tillpoint.plans import (
     quality,
     sales,
     scripts,
+    upload_export,
     upload_repairs,
     uploads,
 )
@@ -385,6 +388,47 @@ def _replaced(spark: SparkSession, df: DataFrame, database: str, name: str) -> D
     return spark.table(table)
 
 
+def export_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write members and current purchases as CSV upload files; return the lines of the files."""
+    t = _t(spark, data_dir)
+    return export_files_into(spark, t.members, t.purchases, open_database(spark, "exports"))
+
+
+def export_files_into(spark: SparkSession, members: DataFrame, purchases: DataFrame, database: str) -> DataFrame:
+    """`export_upload_files` with the table of `database`, which from then on points to the new files."""
+    date = f"{REPORT_DATE:%Y%m%d}"
+    lines = upload_export.upload_lines_of(members, "members", date)
+    lines = lines.unionByName(upload_export.upload_lines_of(current_rows(purchases), "purchases", date))
+    return upload_export.export_files(spark, lines, new_run_dir(spark, "upload_files"), f"{quote(database)}.upload_files")
+
+
+def withdraw_member_upload(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
+    """Take back the import of a member file, by default the newest; return what became of the members in it."""
+    t = _t(spark, data_dir)
+    database = open_database(spark, "uploads")
+    table = uploads.import_uploads(spark, t.upload_lines, "members", f"{quote(database)}.members_import")
+    return withdraw_upload_from(spark, t.upload_lines, t.members, table, database, file_name)
+
+
+def withdraw_upload_from(
+    spark: SparkSession, lines: DataFrame, members: DataFrame, table: str, database: str, file_name: str | None = None
+) -> DataFrame:
+    """`withdraw_member_upload` for rows imported into `table`.
+
+    Later imports take the table `withdrawn_files` as `skip`.
+    """
+    withdrawn = _persist(spark, upload_repairs.files_to_withdraw(lines, file_name), database, "withdrawn_files")
+    imported = uploads.ordered_columns(spark.table(table), uploads.MEMBER_IMPORT_COLUMNS)
+    touched = upload_repairs.members_in_files(imported, withdrawn)
+    before = uploads.merge_member_rows(imported.join(touched, "member_id", "left_semi"), lines, members.join(touched, "member_id", "left_semi"))
+    before = _persist(spark, before, database, "members_before")
+    kept = spark.table(table).join(withdrawn, "file_name", "left_anti")
+    replace_rows(spark, kept, table)
+    left = uploads.ordered_columns(spark.table(table), uploads.MEMBER_IMPORT_COLUMNS)
+    restored = _persist(spark, uploads.merge_member_rows(left, lines, members), database, "members")
+    return upload_repairs.withdrawal_report(before, restored)
+
+
 def merge_purchase_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the purchase log and the imported uploads as one table with a row per purchase."""
     t = _t(spark, data_dir)

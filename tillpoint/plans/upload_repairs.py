@@ -1,4 +1,4 @@
-"""Second looks at upload files: repeated deliveries, repairs, and merging into the purchase log."""
+"""Second looks at upload files: repeated deliveries, withdrawals, repairs, and merging into the purchase log."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions.rules import folded, to_cents
 from tillpoint.operators.current import current_rows
-from tillpoint.plans.uploads import upload_file_report
+from tillpoint.plans.uploads import accepted_files, upload_file_report
 from tillpoint.session import cut_lineage
 from tillpoint.sources.uploads import KEY_COLUMNS, checked_lines, file_date_of, target_of
 
@@ -43,6 +43,36 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     )
 
 
+# --- withdrawals ------------------------------------------------------------------
+
+def files_to_withdraw(lines: DataFrame, file_name: str | None = None) -> DataFrame:
+    """(file_name): an accepted member file, by default the newest, and the files that repeat it under other names.
+
+    The newest file has the latest date in its name; among those, the greatest name counts.
+    There is none if no accepted member file has that name.
+    """
+    accepted = cut_lineage(accepted_files(lines, "members").select("file_name"))
+    newest = accepted.orderBy(F.desc(file_date_of(F.col("file_name"))), F.desc("file_name")).limit(1)
+    chosen = newest if file_name is None else accepted.where(F.col("file_name") == file_name)
+    repeated = redelivered_files(lines).select("file_name", "original_file")
+    originals = accepted.join(repeated, "file_name", "left").select("file_name", F.coalesce("original_file", "file_name").alias("original_file"))
+    return originals.join(originals.join(chosen, "file_name", "left_semi").select("original_file"), "original_file", "left_semi").select("file_name")
+
+
+def members_in_files(imported: DataFrame, files: DataFrame) -> DataFrame:
+    """The distinct member ids in the imported rows of the files."""
+    return imported.join(files, "file_name", "left_semi").where("member_id is not null").select("member_id").distinct()
+
+
+def withdrawal_report(before: DataFrame, restored: DataFrame) -> DataFrame:
+    """For each member of `before`, whether the restored table lacks it, changed it or has it as it was, and its record there."""
+    record = [c for c in restored.columns if c != "member_id"]
+    old = before.select("member_id", F.struct(*[c for c in record if c != "source"]).alias("old"))
+    new = restored.select("member_id", F.struct(*[c for c in record if c != "source"]).alias("new"), *record)
+    outcome = F.when(F.col("new").isNull(), "removed").when(F.col("old") == F.col("new"), "same").otherwise("changed")
+    return old.join(new, "member_id", "left").select("member_id", outcome.alias("outcome"), *record)
+
+
 # --- repairs ----------------------------------------------------------------------
 
 #: Columns in which `n/a` stands for a missing value.

@@ -427,16 +427,22 @@ UPSERT_COLUMNS = [
 ]
 
 
-def _rows_with_presence(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Member upload rows with, per compared column, whether the row's file header carries it."""
-    rows = member_upload_rows(spark, lines)
-    head = headers(lines).select("file_name", "header")
-    return rows.join(head, "file_name")
+def _rows_with_presence(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Member upload rows with the header of their file, which tells the columns it carries."""
+    return rows.join(headers(lines).select("file_name", "header"), "file_name")
 
 
 def upsert_member_uploads(spark: SparkSession, lines: DataFrame, members: DataFrame) -> DataFrame:
-    """Members merged with upload rows: later files win, columns absent from a file keep their value."""
-    rows = _rows_with_presence(spark, lines).where(F.col("member_id").isNotNull())
+    """Members merged with all accepted upload rows."""
+    return merge_member_rows(member_upload_rows(spark, lines), lines, members)
+
+
+def merge_member_rows(rows: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Members merged with imported rows: later files win, columns absent from a file keep their value.
+
+    `lines` are the upload files' lines, of which only the headers are read.
+    """
+    rows = _rows_with_presence(rows, lines).where(F.col("member_id").isNotNull())
     order = F.struct(file_date_of(F.col("file_name")), F.col("file_name"), F.col("line_no"))
     aggs = [F.max_by("file_name", order).alias("source")]
     for c in UPSERT_COLUMNS:
@@ -455,7 +461,7 @@ def upsert_member_uploads(spark: SparkSession, lines: DataFrame, members: DataFr
 
 def upload_changes_vs_table(spark: SparkSession, lines: DataFrame, members: DataFrame) -> DataFrame:
     """For uploaded rows of known members, each compared field whose value differs from the table."""
-    rows = _rows_with_presence(spark, lines).where(F.col("member_id").isNotNull())
+    rows = _rows_with_presence(member_upload_rows(spark, lines), lines).where(F.col("member_id").isNotNull())
     stored = members.select("member_id", *[F.col(c).alias(f"_t_{c}") for c in UPSERT_COLUMNS])
     joined = rows.join(stored, "member_id")
 
@@ -496,7 +502,7 @@ def upload_member_conflicts(spark: SparkSession, lines: DataFrame) -> DataFrame:
     One row per (member_id, delivery_date, field) with the number of files and
     of distinct values.
     """
-    rows = _rows_with_presence(spark, lines).where(F.col("member_id").isNotNull())
+    rows = _rows_with_presence(member_upload_rows(spark, lines), lines).where(F.col("member_id").isNotNull())
     entries = F.array(
         *[
             F.struct(
