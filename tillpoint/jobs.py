@@ -35,7 +35,7 @@ from tillpoint.plans import (
 )
 from tillpoint.session import new_run_dir
 from tillpoint.sources.tables import Tables, table_path
-from tillpoint.streaming import daily_revenue, incremental, member_updates, upload_import
+from tillpoint.streaming import daily_revenue, incremental, member_updates, takeover_alerts, upload_import
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -692,6 +692,15 @@ def stream_import_purchase_uploads(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def stream_account_takeover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process both streams to their end and write the alerts as a table."""
+    run = new_run_dir(spark, "stream_takeover_alerts")
+    alerts = takeover_alerts.run_takeover_alerts(
+        spark, _stream_source(data_dir, "purchases"), _stream_source(data_dir, "member_updates"), f"{run}/state", f"{run}/checkpoint"
+    )
+    return _persist(spark, alerts, open_database(spark, "alerts"), "takeover_alerts")
+
+
 def incremental_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the purchase log one recorded day at a time, then restart once to show nothing is redone."""
     run = new_run_dir(spark, "incremental_monthly_revenue")

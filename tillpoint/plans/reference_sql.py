@@ -732,6 +732,23 @@ SELECT level, gender, birth_from, area, count(*) AS n_members, CAST(coalesce(sum
 FROM published LEFT JOIN bought USING (member_id) GROUP BY 1, 2, 3, 4
 """
 
+STREAM_ACCOUNT_TAKEOVER_ALERTS_SQL = """
+WITH first AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY recorded_at) AS rn FROM purchases
+  ) WHERE rn = 1
+),
+changes AS (
+  SELECT DISTINCT change_id, member_id, changed_at FROM member_updates
+  WHERE op = 'update' AND (email IS NOT NULL OR phone IS NOT NULL OR address IS NOT NULL)
+)
+SELECT f.purchase_id, f.member_id, f.purchased_at, CAST(round(f.list_price * 100) AS BIGINT) AS price_cents,
+       max(c.changed_at) AS last_changed_at, count(*) AS n_changes
+FROM first f JOIN changes c ON f.member_id = c.member_id
+ AND c.changed_at <= f.purchased_at AND c.changed_at >= f.purchased_at - INTERVAL 72 HOUR
+WHERE f.online_order GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
     "build_product_catalogue": BUILD_PRODUCT_CATALOGUE_SQL,
     "recommend_products": RECOMMEND_PRODUCTS_SQL,
@@ -782,6 +799,7 @@ REFERENCE_SQL = {
     "interest_revenue": INTEREST_REVENUE_SQL,
     "post_revenue_journal": POST_REVENUE_JOURNAL_SQL,
     "publish_anonymous_sales": PUBLISH_ANONYMOUS_SALES_SQL,
+    "stream_account_takeover_alerts": STREAM_ACCOUNT_TAKEOVER_ALERTS_SQL,
     "current_purchases": CURRENT_PURCHASES_SQL,
     "purchase_corrections": PURCHASE_CORRECTIONS_SQL,
     "resent_purchase_rows": RESENT_PURCHASE_ROWS_SQL,
