@@ -121,6 +121,11 @@ def ntz_micros(col: str | Column) -> Column:
     return micros_between(F.lit(EPOCH_NTZ).cast("timestamp_ntz"), _c(col))
 
 
+def hour_number(col: str | Column) -> Column:
+    """Hours from 1970-01-01 00:00:00 to the hour of a TIMESTAMP_NTZ value, zone-independent."""
+    return F.floor(ntz_micros(col) / F.lit(MICROS_PER_HOUR))
+
+
 def ntz_as_event_time(col: str | Column) -> Column:
     """A TIMESTAMP instant whose UTC reading equals the TIMESTAMP_NTZ value.
 

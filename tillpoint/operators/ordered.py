@@ -7,7 +7,7 @@ value so far) and previous- or next-row lookups are computed in two levels
 instead:
 
 1. a local window per (key, bucket), where the bucket is an ordered slice of
-   the key's rows (for purchases: the calendar day);
+   the key's rows (for purchases: the hour);
 2. one small summary row per (key, bucket), taken from the bucket's last
    windowed row: its row count, sums, first and last values and last non-null
    carried values; a window over these summaries per key yields the offsets
@@ -50,12 +50,16 @@ def within_key_prefix(
     for each column of `following` (null on a key's last row), and for each
     entry of `carries` the last non-null value of its expression so far:
     `last_<name>` with this row included and `last_before_<name>` without it.
+    Rows without a key or bucket are left out.
     """
     sums = sums or {}
     carries = carries or {}
     # Columns are added in a few wide selects rather than one withColumn each,
     # which keeps the plan (and its analysis time) small.
     b = df.select("*", bucket.alias("_bucket"), *[col.alias(f"_cval_{name}") for name, col in carries.items()])
+    # The join below would drop these rows, but on one of its sides only after the
+    # exchange.  With the filter here both sides read the same exchange.
+    b = b.where(F.col(key).isNotNull() & F.col("_bucket").isNotNull())
     local = Window.partitionBy(key, "_bucket").orderBy(*order)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = local.rowsBetween(Window.unboundedPreceding, -1)
@@ -101,7 +105,7 @@ def within_key_prefix(
     out = b.join(summary, [key, "_bucket"])
     first_in_bucket = F.col("_lseq") == 1
     last_in_bucket = F.col("_lseq") == F.col("_bucket_n")
-    added = {"seq": (F.col("_lseq") + F.col("_off_n")).cast("int")}
+    added = {"seq": F.col("_lseq") + F.col("_off_n")}
     for name in sums:
         added[f"cum_{name}"] = F.col(f"_lsum_{name}") + F.coalesce(F.col(f"_off_{name}"), F.lit(0))
     for col in previous:

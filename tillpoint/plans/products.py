@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillpoint.functions.rules import brand_label, is_approved, ntz_micros, to_cents
+from tillpoint.functions.rules import brand_label, hour_number, is_approved, ntz_micros, to_cents
 from tillpoint.operators.current import current_rows
 from tillpoint.operators.lookups import broadcast_if_small
 from tillpoint.operators.ordered import within_key_prefix
@@ -136,7 +136,7 @@ def purchase_facts(purchases: DataFrame, history: DataFrame) -> DataFrame:
         timeline.withColumn("is_purchase", F.col("version").isNull()),
         "member_id",
         ["at", "is_purchase", "version", "purchase_id"],
-        bucket=F.to_date("at"),
+        bucket=hour_number("at"),
         carries={"seen": F.when(F.col("version").isNotNull(), F.struct("version", "valid_to"))},
     )
     valid = F.col("last_seen.valid_to").isNull() | (F.col("last_seen.valid_to") > F.col("at"))
