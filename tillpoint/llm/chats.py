@@ -76,45 +76,49 @@ def format_chats(
     grouped = turns.select(F.col(conversation).alias("_id"), one.alias("t")).groupBy("_id")
     chats = grouped.agg(F.array_sort(F.collect_list("t")).alias("turns"))
 
-    # Prefix sums: each turn gets the tokens before it and the window in which it is new.
+    # Prefix sums: each turn gets the tokens before it, and its window with the tokens before that.
     room = F.lit(budget - history).cast("bigint")
-    empty = F.lit([]).cast("array<struct<at: int, before: bigint, window: int>>")
+    empty = F.lit([]).cast("array<struct<at: int, before: bigint, window: int, base: bigint>>")
     first = F.struct(empty.alias("placed"), F.lit(0).cast("bigint").alias("sum"), F.lit(0).cast("bigint").alias("base"), F.lit(0).alias("window"))
 
     def place(state: Column, t: Column) -> Column:
         full = (state["sum"] + t["tokens"] - state["base"] > room) & (state["sum"] > state["base"])
-        window = state["window"] + full.cast("int")
-        placed = F.struct(F.size(state["placed"]).alias("at"), state["sum"].alias("before"), window.alias("window"))
+        window, base = state["window"] + full.cast("int"), F.when(full, state["sum"]).otherwise(state["base"])
+        placed = F.struct(F.size(state["placed"]).alias("at"), state["sum"].alias("before"), window.alias("window"), base.alias("base"))
         return F.struct(
             F.concat(state["placed"], F.array(placed)).alias("placed"),
             (state["sum"] + t["tokens"]).alias("sum"),
-            F.when(full, state["sum"]).otherwise(state["base"]).alias("base"),
+            base.alias("base"),
             window.alias("window"),
         )
 
     placed = chats.select("_id", "turns", F.aggregate("turns", first, place, lambda s: s["placed"]).alias("placed"))
-    joined = F.zip_with(
-        "turns",
-        "placed",
-        lambda t, p: F.struct(t["role"].alias("role"), t["text"].alias("text"), p["at"].alias("at"), p["before"].alias("before"), p["window"].alias("window")),
-    )
-    windows = (
-        placed.select("_id", joined.alias("turns"))
-        .withColumn("window", F.explode(F.sequence(F.lit(0), F.element_at("turns", -1)["window"])))
-        .withColumn("begin", F.filter("turns", lambda t: t["window"] == F.col("window"))[0])
-    )
 
-    def included(t: Column) -> Column:
-        recent = F.col("begin.before") - t["before"] <= history
-        system = (t["at"] == 0) & (t["role"] == SYSTEM_ROLE)
-        return (t["window"] == F.col("window")) | ((t["window"] < F.col("window")) & (recent | system))
+    # A window is a span of turns: those new in it, and the recent ones before them.
+    # Spans are found on the turns' numbers alone, and each takes only its own texts along.
+    def span_of(p: Column, i: Column) -> Column:
+        begins = (i == 0) | (p["window"] > F.get("placed", i - 1)["window"])
+        return F.when(begins, F.struct(p["window"].alias("window"), p["at"].alias("new"), p["base"].alias("base")))
+
+    starts = F.filter(F.transform("placed", span_of), lambda s: s.isNotNull())
+    spans_of_turns = placed.select("_id", "turns", "placed", starts.alias("starts"))
+
+    def with_turns(s: Column) -> Column:
+        recent = F.filter("placed", lambda p: (p["at"] < s["new"]) & (s["base"] - p["before"] <= history))
+        begin = F.coalesce(F.get(recent, F.lit(0))["at"], s["new"])
+        end = F.coalesce(F.get("starts", s["window"] + 1)["new"], F.size("turns"))
+        system = F.filter(F.slice("turns", 1, 1), lambda t: (begin > 0) & (t["role"] == SYSTEM_ROLE))
+        turns = F.concat(system, F.slice("turns", begin + 1, end - begin))
+        return F.struct(s["window"].alias("window"), (F.size(system) + s["new"] - begin).alias("repeated"), turns.alias("turns"))
+
+    windows = spans_of_turns.select("_id", F.explode(F.transform("starts", with_turns)).alias("w")).select("_id", "w.*")
 
-    def render(t: Column) -> Column:
-        target = (t["window"] == F.col("window")) & (t["role"] == TARGET_ROLE)
+    def render(t: Column, i: Column) -> Column:
+        target = (i >= F.col("repeated")) & (t["role"] == TARGET_ROLE)
         head = F.concat(F.lit(START), _escape_role(t["role"]), F.lit("\n"))
-        return F.struct(head.alias("head"), escape(t["text"]).alias("text"), target.alias("target"), (t["window"] < F.col("window")).alias("old"))
+        return F.struct(head.alias("head"), escape(t["text"]).alias("text"), target.alias("target"))
 
-    rendered = windows.select("_id", "window", F.transform(F.filter("turns", included), render).alias("parts"))
+    rendered = windows.select("_id", "window", "repeated", F.transform("turns", render).alias("parts"))
     spans = F.struct(F.lit([]).cast("array<struct<start: int, end: int>>").alias("spans"), F.lit(0).alias("at"))
     tail = len(END) + 1
 
@@ -128,7 +132,7 @@ def format_chats(
         F.col("_id").alias(conversation),
         "window",
         F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["text"], F.lit(END + "\n"))), "").alias("formatted"),
-        F.size(F.filter("parts", lambda p: p["old"])).alias("repeated"),
+        "repeated",
         F.aggregate("parts", spans, span, lambda s: s["spans"]).alias("loss"),
     )
 

@@ -8,12 +8,16 @@ the random numbers follow from the row's key, a row always gets the same one.
 
 No piece continues over a space, so the lattice falls apart at spaces: the
 forward pass runs once for each distinct word, and the backward pass takes one
-step for many words at once.
+step for many words at once.  Very long words, such as texts of scripts without
+spaces, are gone through block by block, which takes little memory.
 """
 
 from __future__ import annotations
 
+import math
+import random
 import re
+from array import array
 from collections.abc import Callable
 from itertools import groupby
 
@@ -28,6 +32,10 @@ from tillpoint.session import ship_by_value
 ship_by_value(__name__)
 
 SPACE = "▁"
+#: Words with more characters than this are sampled on their own.
+LONG_WORD = 1000
+#: Characters of a long word whose pieces are looked up at a time.
+BLOCK = 1 << 14
 
 
 class Vocabulary:
@@ -129,6 +137,54 @@ def _lattices(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.
     return np.concatenate(firsts), *map(np.concatenate, columns)
 
 
+def _edges_into(characters: np.ndarray, begin: int, stop: int, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
+    """The pieces that end after character begin + 1, ..., stop of a word: starts, ends, pieces and log weights by end."""
+    low = max(0, begin + 1 - vocabulary.longest)
+    part = characters[low:stop].astype(np.uint64)
+    hashes, edges = np.zeros(len(part) + 1, np.uint64), []
+    for length in range(1, min(len(part), vocabulary.longest) + 1):
+        hashes = _extended(hashes[: len(part) - length + 1], part[length - 1 :])
+        pieces = vocabulary.find(hashes)
+        if length == 1:
+            pieces = np.where(pieces < 0, len(vocabulary.weights) + part.astype(np.int64), pieces)
+        starts = low + np.flatnonzero(pieces >= 0)
+        edges.append(np.stack([starts, starts + length, pieces[starts - low]])[:, starts + length > begin])
+    starts, ends, pieces = np.concatenate(edges, axis=1)
+    order = np.argsort(ends, kind="stable")
+    return starts[order], ends[order], pieces[order], np.log(vocabulary.weight_of(pieces[order]))
+
+
+def _long_word_pieces(word: str, key: int, vocabulary: Vocabulary) -> np.ndarray:
+    """Pieces sampled for one long word.  Only the log weight of each position is kept from the forward pass."""
+    characters = np.frombuffer((" " + word).encode("utf-32-le"), "<u4")
+    size = len(characters)
+    reach = array("d", [0.0])
+    for begin in range(0, size, BLOCK):
+        starts, ends, _, weights = _edges_into(characters, begin, min(begin + BLOCK, size), vocabulary)
+        total = 0.0
+        # Every position is the end of a piece or of a character spelt in bytes.
+        for start, end, weight in zip(starts.tolist(), ends.tolist(), weights.tolist()):
+            if end > len(reach):
+                reach.append(reach[-1] + math.log(total))
+                total = 0.0
+            total += math.exp(reach[start] - reach[-1] + weight)
+        reach.append(reach[-1] + math.log(total))
+    draw, at, chosen = random.Random(key).random, size, array("q")
+    for begin in reversed(range(0, size, BLOCK)):
+        starts, ends, pieces, weights = _edges_into(characters, begin, min(begin + BLOCK, size), vocabulary)
+        bounds = np.searchsorted(ends, np.arange(begin + 1, begin + BLOCK + 2)).tolist()
+        starts, pieces, weights = starts.tolist(), pieces.tolist(), weights.tolist()
+        while at > begin:
+            left, edge = draw(), bounds[at - begin - 1]
+            for edge in range(edge, bounds[at - begin]):
+                left -= math.exp(reach[starts[edge]] - reach[at] + weights[edge])
+                if left < 0:
+                    break
+            chosen.append(pieces[edge])
+            at = starts[edge]
+    return np.array(chosen, np.int64)[::-1]
+
+
 def _extended(hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
     """Hashes of strings that are one character longer."""
     mixed = (hashes ^ (characters + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
@@ -167,16 +223,21 @@ def _sampler(model: bytes, smoothing: float) -> Callable[[pa.Array, pa.Array], p
     def batch(texts: pa.Array, keys: pa.Array) -> pa.Array:
         texts, keys = texts.to_pylist(), keys.to_numpy(zero_copy_only=False).view(np.uint64)
         words = [_units(t) if t else [] for t in texts]
-        distinct = sorted(set().union(*words), key=len)
+        distinct = sorted((w for w in set().union(*words) if len(w) <= LONG_WORD), key=len)
         first, came_from, piece, share = _lattices(distinct, vocabulary)
         last = first + np.array([len(w) + 1 for w in distinct], np.int64)
         index = dict(zip(distinct, range(len(distinct))))
         sizes = np.array([len(w) for w in words])
-        which = np.array([index[w] for ws in words for w in ws], np.int64)
+        which = np.array([index.get(w, -1) for ws in words for w in ws], np.int64)
         number = np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         random_keys = _mixed(np.repeat(keys, sizes), number)
         active = np.argsort(which, kind="stable")  # neighbours then look up neighbouring edges
+        active = active[which[active] >= 0]
         at, steps, taken = last[which[active]], np.zeros(len(which), np.int64), []
+        long_words = (w for ws in words for w in ws if len(w) > LONG_WORD)
+        apart = {i: _long_word_pieces(w, int(random_keys[i]), vocabulary) for i, w in zip(np.flatnonzero(which < 0).tolist(), long_words)}
+        for i, pieces in apart.items():
+            steps[i] = len(pieces)
         while len(active):
             edge = np.searchsorted(share, at + _random(random_keys[active], len(taken)), "right")
             taken.append((active, piece[edge]))
@@ -188,6 +249,8 @@ def _sampler(model: bytes, smoothing: float) -> Callable[[pa.Array, pa.Array], p
         ids = np.zeros(ends[-1] if len(ends) else 0, np.int64)
         for step, (words_at, chosen) in enumerate(taken):
             ids[ends[words_at] - 1 - step] = chosen
+        for i, pieces in apart.items():
+            ids[ends[i] - len(pieces) : ends[i]] = pieces
         bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
         ids, bounds = _with_bytes(ids, bounds, vocabulary)
         missing = pa.array([t is None for t in texts], type=pa.bool_())
