@@ -18,8 +18,9 @@ import math
 import random
 import re
 from array import array
+from bisect import bisect_right
 from collections.abc import Callable
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -223,12 +224,14 @@ def _sampler(model: bytes, smoothing: float) -> Callable[[pa.Array, pa.Array], p
     def batch(texts: pa.Array, keys: pa.Array) -> pa.Array:
         texts, keys = texts.to_pylist(), keys.to_numpy(zero_copy_only=False).view(np.uint64)
         words = [_units(t) if t else [] for t in texts]
-        distinct = sorted((w for w in set().union(*words) if len(w) <= LONG_WORD), key=len)
+        distinct = sorted(set().union(*words), key=len)
+        n_short = bisect_right(distinct, LONG_WORD, key=len)
+        index = dict(zip(distinct, range(n_short))) | dict.fromkeys(distinct[n_short:], -1)
+        distinct = distinct[:n_short]
         first, came_from, piece, share = _lattices(distinct, vocabulary)
         last = first + np.array([len(w) + 1 for w in distinct], np.int64)
-        index = dict(zip(distinct, range(len(distinct))))
-        sizes = np.array([len(w) for w in words])
-        which = np.array([index.get(w, -1) for ws in words for w in ws], np.int64)
+        sizes = np.array([len(w) for w in words], np.int64)
+        which = np.fromiter(map(index.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
         number = np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         random_keys = _mixed(np.repeat(keys, sizes), number)
         active = np.argsort(which, kind="stable")  # neighbours then look up neighbouring edges
