@@ -2,6 +2,7 @@
 
 import math
 import re
+from itertools import takewhile
 
 import pandas as pd
 import pytest
@@ -201,6 +202,20 @@ def test_similar_names_segment_filter_matches_all_pairs(spark):
     assert got == want
 
 
+def test_similar_names_never_broadcast_name_segments(spark, sf_tiny):
+    members = spark.read.parquet(f"{sf_tiny}/members.parquet")
+    plan = identity.similar_name_members(members)._jdf.queryExecution().executedPlan().toString().splitlines()
+    depths = [re.search(r"[A-Z]", line).start() if re.search(r"[A-Z]", line) else 0 for line in plan]
+    below_broadcast = [
+        plan[j]
+        for i, line in enumerate(plan) if "BroadcastExchange" in line
+        for j in takewhile(lambda j: depths[j] > depths[i], range(i + 1, len(plan)))
+    ]
+    assert any("Generate" in line for line in plan)
+    # Names brought together after the comparison may be broadcast; what the comparison reads may not.
+    assert not any("Generate" in line for line in below_broadcast)
+
+
 def dt_date(rng):
     import datetime
 

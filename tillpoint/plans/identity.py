@@ -96,6 +96,10 @@ def member_identity_clusters(members: DataFrame, max_rounds: int = 100) -> DataF
     )
 
 
+#: Members are compared by name only if these are equal.
+BLOCK = ["birth_date", "postcode"]
+
+
 def full_name(members: DataFrame) -> DataFrame:
     return members.select(
         "member_id",
@@ -127,15 +131,23 @@ def similar_name_members(members: DataFrame, max_distance: int = 2) -> DataFrame
     every segment i, the substrings at the possible shifted positions; equal
     keys give the candidates, and the edit distance is computed only for them.
     Names shorter than max_distance + 1 characters are matched on length alone.
+
+    Only different names are compared, each once per block, and only in blocks
+    with more than one; members meet once their names are known to be close.
+    The segments are many times the size of the member table, which Spark's
+    size estimate does not see, so their join is always a shuffled one.
     """
     tau, parts = max_distance, max_distance + 1
     names = full_name(members).where(
         F.col("_named") & F.col("birth_date").isNotNull() & F.col("postcode").isNotNull()
-    ).select("member_id", "birth_date", "postcode", "full_name", F.length("full_name").alias("len"))
+    ).select("member_id", *BLOCK, "full_name")
+    texts = names.select(*BLOCK, "full_name").distinct()
+    crowded = texts.groupBy(*BLOCK).count().where("count > 1")
+    texts = texts.join(crowded, BLOCK, "left_semi").withColumn("len", F.length("full_name"))
 
     seg_len, seg_pos = _segment_len("len", "i", parts), _segment_pos("len", "i", parts)
-    index = names.select(
-        "member_id", "birth_date", "postcode", "full_name", "len",
+    index = texts.select(
+        *BLOCK, "full_name", "len",
         F.explode(
             F.expr(
                 f"CASE WHEN len < {parts} THEN array(named_struct('i', -1, 'seg', '')) "
@@ -143,10 +155,7 @@ def similar_name_members(members: DataFrame, max_distance: int = 2) -> DataFrame
                 f"'seg', substring(full_name, {seg_pos} + 1, {seg_len}))) END"
             )
         ).alias("k"),
-    ).select(
-        F.col("member_id").alias("member_id_a"), "birth_date", "postcode",
-        F.col("full_name").alias("name_a"), F.col("len").alias("target_len"), "k.i", "k.seg",
-    )
+    ).select(*BLOCK, F.col("full_name").alias("name_a"), F.col("len").alias("target_len"), "k.i", "k.seg")
 
     probe_len, probe_pos = _segment_len("l", "i", parts), _segment_pos("l", "i", parts)
     probe_keys = (
@@ -157,20 +166,21 @@ def similar_name_members(members: DataFrame, max_distance: int = 2) -> DataFrame
         f"q -> q >= 0 AND q <= len - {probe_len}), "
         f"q -> named_struct('l', l, 'i', i, 'seg', substring(full_name, q + 1, {probe_len}))))) END))"
     )
-    probe = names.select(
-        "member_id", "birth_date", "postcode", "full_name", F.explode(F.expr(probe_keys)).alias("k")
-    ).select(
-        F.col("member_id").alias("member_id_b"), "birth_date", "postcode",
-        F.col("full_name").alias("name_b"), F.col("k.l").alias("target_len"), "k.i", "k.seg",
+    probe = texts.select(*BLOCK, "full_name", F.explode(F.expr(probe_keys)).alias("k")).select(
+        *BLOCK, F.col("full_name").alias("name_b"), F.col("k.l").alias("target_len"), "k.i", "k.seg"
     )
 
     candidates = (
-        index.join(probe, ["birth_date", "postcode", "target_len", "i", "seg"])
-        .where(F.col("member_id_a") < F.col("member_id_b"))
-        .select("member_id_a", "member_id_b", "name_a", "name_b")
+        index.hint("merge").join(probe, [*BLOCK, "target_len", "i", "seg"])
+        .where(F.col("name_a") < F.col("name_b"))
+        .select(*BLOCK, "name_a", "name_b")
         .distinct()
     )
-    dist = F.levenshtein("name_a", "name_b", max_distance)
-    return candidates.select("member_id_a", "member_id_b", dist.cast("int").alias("distance")).where(
-        F.col("distance") >= 0
-    )
+    close = candidates.withColumn("distance", F.levenshtein("name_a", "name_b", max_distance).cast("int")).where("distance >= 0")
+
+    a = names.select(F.col("member_id").alias("id_a"), *BLOCK, F.col("full_name").alias("name_a"))
+    b = names.select(F.col("member_id").alias("id_b"), *BLOCK, F.col("full_name").alias("name_b"))
+    alike = close.join(a, [*BLOCK, "name_a"]).join(b, [*BLOCK, "name_b"]).where("id_a != id_b")
+    same = a.join(b.withColumn("name_a", F.col("name_b")), [*BLOCK, "name_a"]).where("id_a < id_b").withColumn("distance", F.lit(0))
+    columns = [F.least("id_a", "id_b").alias("member_id_a"), F.greatest("id_a", "id_b").alias("member_id_b"), "name_a", "name_b", "distance"]
+    return alike.select(*columns).unionByName(same.select(*columns)).distinct().select("member_id_a", "member_id_b", "distance")
