@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.functions.rules import is_approved, micros_between, ntz_as_event_time, to_cents
+from tillpoint.session import state_on_disk
+from tillpoint.sources.tables import stream_parquet
 
 LATE_LIMIT_MICROS = 48 * 3_600_000_000
 
@@ -60,19 +62,20 @@ def run_daily_revenue(
     source_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Process everything available in `source_dir` (resuming from `checkpoint_dir`) and return the days."""
     schema = spark.read.parquet(source_dir).schema
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    query = (
+    source = stream_parquet(spark, source_dir, schema, files_per_batch)
+    days = (
         daily_revenue_stream(spark, source)
         .writeStream.outputMode("update")
         .foreachBatch(_writer(out_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
+    with state_on_disk(spark):
+        query = days.start()
     query.awaitTermination()
     return read_days(spark, out_dir)
 
