@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 
 from compare import diff_rows
 from test_streaming import _expected_days, _split
@@ -39,3 +40,13 @@ def test_daily_revenue_of_files_in_any_order(spark, sf_tiny):
     got, batches = _batches(spark, jobs.stream_daily_revenue, _folder_of_parts(sf_tiny, "purchases"))
     assert batches == 1
     assert diff_rows(got, _expected_days(pd.read_parquet(f"{sf_tiny}/purchases.parquet"))) == ""
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (jobs.stream_account_takeover_alerts, ["purchases", "member_updates"]),
+    ],
+)
+def test_small_files_share_a_batch(spark, sf_tiny, job, tables):
+    assert _batches(spark, job, _folder_of_parts(sf_tiny, *tables))[1] == 1

@@ -14,8 +14,7 @@ neither can slip past the other between batches.
 
 Purchases and changes meet by member and day: a change is entered under each day
 that it reaches, so one busy account is many small groups.  The aggregate keeps
-a row per purchase and change; on a cluster let RocksDB hold it
-(`spark.sql.streaming.stateStore.providerClass`).
+a row per purchase and change, which RocksDB holds on the executors' disks.
 """
 
 from __future__ import annotations
@@ -25,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.functions.rules import MICROS_PER_HOUR, micros_between, to_cents
-from tillpoint.session import is_missing_path
+from tillpoint.session import is_missing_path, state_on_disk
+from tillpoint.sources.tables import stream_parquet
 
 #: How long after a change a purchase is suspicious.
 REACH_DAYS = 3
@@ -105,20 +105,18 @@ def current_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def run_takeover_alerts(
-    spark: SparkSession, purchases_dir: str, updates_dir: str, state_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, purchases_dir: str, updates_dir: str, state_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Process what has arrived in the two folders since the last run; return all alerts."""
-
-    def source(path: str, schema: str) -> DataFrame:
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-    events = first_events(source(purchases_dir, PURCHASES), source(updates_dir, UPDATES))
-    query = (
+    purchases = stream_parquet(spark, purchases_dir, PURCHASES, files_per_batch)
+    events = first_events(purchases, stream_parquet(spark, updates_dir, UPDATES, files_per_batch))
+    alerts = (
         events.writeStream.outputMode("update")
         .foreachBatch(_process(state_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
+    with state_on_disk(spark):
+        query = alerts.start()
     query.awaitTermination()
     return current_alerts(spark, state_dir)
