@@ -46,6 +46,7 @@ def test_daily_revenue_of_files_in_any_order(spark, sf_tiny):
     ("job", "tables"),
     [
         (jobs.stream_account_takeover_alerts, ["purchases", "member_updates"]),
+        (jobs.stream_apply_member_updates, ["member_updates"]),
     ],
 )
 def test_small_files_share_a_batch(spark, sf_tiny, job, tables):
