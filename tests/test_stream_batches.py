@@ -47,6 +47,7 @@ def test_daily_revenue_of_files_in_any_order(spark, sf_tiny):
     [
         (jobs.stream_account_takeover_alerts, ["purchases", "member_updates"]),
         (jobs.stream_apply_member_updates, ["member_updates"]),
+        (jobs.stream_import_purchase_uploads, ["upload_lines"]),
     ],
 )
 def test_small_files_share_a_batch(spark, sf_tiny, job, tables):
