@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,45 +74,22 @@ def purchase_quality_issues(purchases: DataFrame, members: DataFrame) -> DataFra
 def profile_purchase_columns(purchases: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct non-null values, and min/max written as text.
 
-    Two single-row aggregations over the log: one for counts and extremes, one
-    for the exact distinct counts (which Spark plans as one shared expansion).
-    Each is turned into one row per column and the two are joined by name.
+    Each column is counted by value on its own, and the rest follows from its
+    values.  So a task holds values of one column at a time, and columns with few
+    values are hardly shuffled.
     """
-    cols = purchases.columns
-    basic = purchases.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[a for i, c in enumerate(cols) for a in (
-            F.count(F.col(c)).alias(f"_nn{i}"),
-            F.min(F.col(c)).cast("string").alias(f"_min{i}"),
-            F.max(F.col(c)).cast("string").alias(f"_max{i}"),
-        )],
-    )
-    basic_rows = basic.select(
-        F.explode(
-            F.array(*[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col("_rows").alias("n_rows"),
-                    (F.col("_rows") - F.col(f"_nn{i}")).alias("n_nulls"),
-                    F.col(f"_min{i}").alias("min_value"),
-                    F.col(f"_max{i}").alias("max_value"),
-                )
-                for i, c in enumerate(cols)
-            ])
-        ).alias("e")
-    ).select("e.*")
-    distinct = purchases.agg(*[F.countDistinct(F.col(c)).alias(f"_nd{i}") for i, c in enumerate(cols)])
-    distinct_rows = distinct.select(
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(c).alias("column_name"), F.col(f"_nd{i}").cast("long").alias("n_distinct"))
-                for i, c in enumerate(cols)
-            ])
-        ).alias("e")
-    ).select("e.*")
-    return basic_rows.join(distinct_rows, "column_name").select(
-        "column_name", "n_rows", "n_nulls", "n_distinct", "min_value", "max_value"
-    )
+
+    def profile(column: str) -> DataFrame:
+        values = purchases.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+        return values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_nulls"),
+            F.count("value").alias("n_distinct"),
+            F.min("value").cast("string").alias("min_value"),
+            F.max("value").cast("string").alias("max_value"),
+        ).select(F.lit(column).alias("column_name"), "*")
+
+    return reduce(DataFrame.union, [profile(c) for c in purchases.columns])
 
 
 def enrich_purchases(purchases: DataFrame, members: DataFrame, postal_areas: DataFrame) -> DataFrame:
