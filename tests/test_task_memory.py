@@ -1,6 +1,6 @@
 """Jobs whose tasks must stay small however many rows there are, seen from their plans."""
 
-from tillpoint.plans import quality
+from tillpoint.plans import behaviour, quality
 
 
 def _plan(df) -> str:
@@ -9,3 +9,9 @@ def _plan(df) -> str:
 
 def test_profile_does_not_copy_rows_per_column(spark, sf_tiny):
     assert "Expand" not in _plan(quality.profile_purchase_columns(spark.read.parquet(f"{sf_tiny}/purchases.parquet")))
+
+
+def test_rolling_buyers_keep_no_sets_of_members(spark, sf_tiny):
+    days = behaviour.rolling_active_buyers(spark.read.parquet(f"{sf_tiny}/purchases.parquet"))
+    # By now members are counted; what is left to join are days.
+    assert "member_id" not in _plan(days)
