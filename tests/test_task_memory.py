@@ -1,6 +1,9 @@
 """Jobs whose tasks must stay small however many rows there are, seen from their plans."""
 
-from tillpoint.plans import behaviour, quality
+import pandas as pd
+from compare import diff_rows
+
+from tillpoint.plans import behaviour, products, quality
 
 
 def _plan(df) -> str:
@@ -15,3 +18,12 @@ def test_rolling_buyers_keep_no_sets_of_members(spark, sf_tiny):
     days = behaviour.rolling_active_buyers(spark.read.parquet(f"{sf_tiny}/purchases.parquet"))
     # By now members are counted; what is left to join are days.
     assert "member_id" not in _plan(days)
+
+
+def test_recommendations_are_scored_in_tasks_of_bounded_size(spark, sf_tiny, monkeypatch):
+    purchases = spark.read.parquet(f"{sf_tiny}/purchases.parquet")
+    want: pd.DataFrame = products.recommend_products(purchases).toPandas()
+    monkeypatch.setattr(products, "SCORES_PER_TASK", 1_000)
+    got = products.recommend_products(purchases)
+    assert got.rdd.getNumPartitions() > 10
+    assert diff_rows(got.toPandas(), want) == ""

@@ -78,6 +78,10 @@ def product_likeness(bought: DataFrame) -> DataFrame:
     return one_way.union(one_way.select("other", "product_id", "likeness"))
 
 
+#: Scores of members for products, about 100 bytes each, that one task works out.
+SCORES_PER_TASK = 2_000_000
+
+
 def recommend_products(purchases: DataFrame, k: int = 5) -> DataFrame:
     """The `k` products that best match what each member bought, among those not bought yet.
 
@@ -99,9 +103,11 @@ def recommend_products(purchases: DataFrame, k: int = 5) -> DataFrame:
         ranked = scored.where("n = alike and score > 0").withColumn("rank", F.row_number().over(order))
         return ranked.where(F.col("rank") <= k).select("member_id", "rank", F.col("other").alias("product_id"), "score")
 
-    # Most members are scored where their products lie.  Those with very many are
-    # spread by slice, and their scores added up across tasks.
-    few = bought.where("slices = 1").repartition("member_id")
+    # Most members are scored where their products lie, in tasks small enough to hold
+    # their scores in memory.  Members with very many products are spread by slice,
+    # and their scores added up across tasks.
+    scores = bought.agg((F.countDistinct("member_id") * itself.count()).alias("most")).first().most
+    few = bought.where("slices = 1").repartition(1 + scores // SCORES_PER_TASK, "member_id")
     many = bought.where("slices > 1").repartition("member_id", "slice")
     return best(few).union(best(many))
 
