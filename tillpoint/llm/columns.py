@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import sys
+import threading
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +21,19 @@ ship_by_value(__name__)
 
 #: Bytes of text (or of list values) that a function gets at once, save for a single longer row.
 SLICE_BYTES = 2_500_000
+#: Seconds without a task after which a process gives up its models and what it remembers.
+IDLE_SECONDS = 3
 
 
 def batch_column(make: Callable[[], Callable[..., pa.Array]], returns: str, *inputs: Column | str) -> Column:
     """A column computed from Arrow arrays, in Python processes on the executors.
 
     `make` runs once per process and gives the function for the rows, which so
-    keeps its model and what it remembers from one task to the next.  Rows come
-    in slices whose first column is bounded in size, so memory doesn't depend on
-    how long the rows of a batch are.  The expression counts as
-    non-deterministic, so that Spark never evaluates it a second time for a
-    filter on its result.
+    keeps its model and what it remembers from one task to the next, but not for
+    later stages, which need the memory.  Rows come in slices whose first column
+    is bounded in size, so memory doesn't depend on how long the rows of a batch
+    are.  The expression counts as non-deterministic, so that Spark never
+    evaluates it a second time for a filter on its result.
     """
 
     column = uuid.uuid4().hex
@@ -40,28 +45,47 @@ def batch_column(make: Callable[[], Callable[..., pa.Array]], returns: str, *inp
     if len(inputs) == 1:
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            one = _kept(column, make)
-            for batch in batches:
-                yield sliced(one, (batch,))
+            with _kept(column, make) as one:
+                for batch in batches:
+                    yield sliced(one, (batch,))
 
     else:
 
         def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            one = _kept(column, make)
-            for batch in batches:
-                yield sliced(one, batch)
+            with _kept(column, make) as one:
+                for batch in batches:
+                    yield sliced(one, batch)
 
     return F.arrow_udf(run, returns).asNondeterministic()(*inputs)
 
 
-def _kept(key: str, make: Callable[[], Callable[..., pa.Array]]) -> Callable[..., pa.Array]:
-    """The function made for a column earlier in this process, or a new one; only those of the last two columns stay."""
-    kept = vars(sys).setdefault("_tillpoint_batch_functions", {})
+@contextmanager
+def _kept(key: str, make: Callable[[], Callable[..., pa.Array]]) -> Iterator[Callable[..., pa.Array]]:
+    """The function made for a column earlier in this process, or a new one; only those of the last two columns stay.
+
+    All of them go once the process has been idle for IDLE_SECONDS.
+    """
+    state = vars(sys)
+    kept = state.setdefault("_tillpoint_batch_functions", {})
+    if "_tillpoint_idle_timer" in state:
+        state["_tillpoint_idle_timer"].cancel()
     function = kept.pop(key, None) or make()
     while len(kept) > 1:
-        kept.pop(next(iter(kept)))
+        kept.pop(next(iter(kept)), None)
     kept[key] = function
-    return function
+    try:
+        yield function
+    finally:
+        timer = state["_tillpoint_idle_timer"] = threading.Timer(IDLE_SECONDS, _give_up, [kept])
+        timer.daemon = True
+        timer.start()
+
+
+def _give_up(kept: dict[str, Callable[..., pa.Array]]) -> None:
+    """Forget the functions and hand their memory back to the system, which a waiting process would hold on to."""
+    kept.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
 
 
 def _bounds(rows: pa.Array) -> list[tuple[int, int]]:
