@@ -9,7 +9,9 @@ id range; Bloom filters on the document id prune lookups of single documents.
 from __future__ import annotations
 
 import re
+import string
 import zlib
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -26,6 +28,8 @@ ship_by_value(__name__)
 REMEMBERED_WORDS = 600_000
 #: A line break beside other white space, with which it forms one run.
 BROKEN_RUN = re.compile(r"\n\s|\s\n")
+#: Letters up to here are letters in every version of Unicode in use.
+LAST_OLD_LETTER = 0x4FF
 
 
 def token_ids(text: Column | str, tokenizer_json: str, end_id: int | None = None) -> Column:
@@ -37,6 +41,21 @@ def token_ids(text: Column | str, tokenizer_json: str, end_id: int | None = None
     return batch_column(lambda: _encoder(tokenizer_json, end_id), "array<int>", text)
 
 
+def _letter_symbols(tokenizer) -> dict[int, str] | None:
+    """How the model spells letters beyond ASCII, by code point; None unless it takes a run of letters as one word.
+
+    Such a word, with the space before it, can go straight to the model.
+    """
+    from tokenizers import pre_tokenizers
+
+    cut = tokenizer.pre_tokenizer
+    plain = isinstance(cut, pre_tokenizers.ByteLevel) and cut.use_regex and not cut.add_prefix_space and tokenizer.normalizer is None
+    if not plain or any(t.content.strip().isalpha() for t in tokenizer.get_added_tokens_decoder().values()):
+        return None
+    letters = filter(str.isalpha, map(chr, range(0x80, LAST_OLD_LETTER + 1)))
+    return {ord(c): cut.pre_tokenize_str(c)[0][0] for c in letters}
+
+
 def _encoder(tokenizer_json: str, end_id: int | None) -> Callable[[pa.Array], pa.Array]:
     """Encodes texts word by word: each word is given to the tokenizer once and then looked up."""
     from tokenizers import Tokenizer
@@ -45,6 +64,8 @@ def _encoder(tokenizer_json: str, end_id: int | None) -> Callable[[pa.Array], pa
     end = b"" if end_id is None else np.array([end_id], "<i4").tobytes()
     (line_break,) = tokenizer.encode("\n", add_special_tokens=False).ids
     break_ids = np.array([line_break], "<i4").tobytes()
+    symbols, tokenize = _letter_symbols(tokenizer), tokenizer.model.tokenize
+    space = tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0] if symbols else ""
     # Ids of words after a space (the space included) and of words after anything else.  None
     # marks words with white space at an edge: it forms one run with the space beside it, so
     # texts can't be cut there.
@@ -67,9 +88,20 @@ def _encoder(tokenizer_json: str, end_id: int | None) -> Callable[[pa.Array], pa
     def learn(known: dict[str, bytes | None], words: set[str], prefix: str) -> None:
         """Encode new words by their lines, and marks after a letter apart: no token reaches across these places."""
         marked, lined = {}, {}
+        before = space if prefix else ""
         for word in words.difference(known):
-            core = word.rstrip(".,")
-            if core.isalpha():
+            core = word.rstrip(string.punctuation)
+            if symbols and core.isalpha() and (core.isascii() or ord(max(core)) <= LAST_OLD_LETTER):
+                ids = known.get(core)
+                if ids is None:
+                    tokens = tokenize(before + (core if core.isascii() else core.translate(symbols)))
+                    known[core] = ids = array("i", [t.id for t in tokens]).tobytes()
+                if word != core:
+                    marks = word[len(core) :]
+                    if marks not in bare:
+                        bare[marks] = encode(marks)
+                    known[word] = ids + bare[marks]
+            elif core.isalpha():
                 marked[word] = core
             elif not word or word[0].isspace() or word[-1].isspace():
                 known[word] = None
