@@ -47,6 +47,18 @@ def test_purchases_by_person(spark):
     assert sorted(moved.collect()) == [(1, 10), (2, 10), (3, None), (4, None)] and moved.columns == ["purchase_id", "person_id"]
 
 
+def test_purchases_of_a_busy_member_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(persons, "broadcast_if_small", lambda df: df.hint("merge"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        purchases = spark.range(1000).selectExpr("id as purchase_id", "10L as member_id")
+        of_members = spark.createDataFrame([(10, 7)], "member_id long, person_id long")
+        sizes = persons.purchases_of_persons(purchases, of_members).where("person_id = 7").rdd.mapPartitions(lambda rows: [len(list(rows))]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 1000 and max(sizes) < 1000
+
+
 def test_erased_members(spark, sf_tiny):
     current = {r.member_id for r in jobs.apply_member_updates(spark, sf_tiny).collect()}
     deleted = {}

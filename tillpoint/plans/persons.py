@@ -13,6 +13,9 @@ PERSON_FIELDS = (
     "first_name", "last_name", "gender", "birth_date", "email", "phone", "address", "postcode", "state", "wealth_segment",
 )
 
+#: Parts that the purchases of one member are dealt to.
+MEMBER_PARTS = 8
+
 
 def merged_members(members: DataFrame, persons: DataFrame, purchases: DataFrame) -> DataFrame:
     """One record per person, made of the newest value of each field, with the purchases of all its records.
@@ -40,9 +43,16 @@ def merged_members(members: DataFrame, persons: DataFrame, purchases: DataFrame)
 
 
 def purchases_of_persons(purchases: DataFrame, persons: DataFrame) -> DataFrame:
-    """All purchase rows with person_id in place of member_id; null where the member is unknown."""
+    """All purchase rows with person_id in place of member_id; null where the member is unknown.
+
+    The purchases of each member are dealt to MEMBER_PARTS parts, each of which meets
+    a copy of the member's person, as one account may have a large share of them.
+    """
     columns = ["person_id" if c == "member_id" else c for c in purchases.columns]
-    return purchases.join(broadcast_if_small(persons.select("member_id", "person_id")), "member_id", "left").select(*columns)
+    parts = F.array(*[F.lit(i).cast("long") for i in range(MEMBER_PARTS)])
+    copies = persons.select("member_id", "person_id", F.explode(parts).alias("_part"))
+    dealt = purchases.withColumn("_part", F.pmod(F.xxhash64("purchase_id"), F.lit(MEMBER_PARTS)))
+    return dealt.join(broadcast_if_small(copies), ["member_id", "_part"], "left").select(*columns)
 
 
 # --- erasure --------------------------------------------------------------------
