@@ -4,6 +4,7 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import upload_reference as ref
 from tillpoint import jobs
@@ -62,6 +63,19 @@ def test_awkward_texts_come_back_and_old_files_go(spark):
     assert [(r.file_name, r.line_no) for r in again.orderBy("line_no").collect()] == [("members_20260701_b0000001.csv", n) for n in (1, 2)]
 
 
+def test_exported_rows_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(key):
+        seen.add(1)
+        return key
+
+    columns = [f"cast(null as {kind}) as {name}" for name, kind in uploads.KNOWN_COLUMNS["members"][1:]]
+    rows = spark.range(50).select(F.udf(count, "long")("id").alias("member_id"), *map(F.expr, columns))
+    assert upload_export.upload_lines_of(rows, "members", "20260701").count() == 51
+    assert seen.value == 50
+
+
 def _merged(records, members):
     state = {k: {f: m[f] for f in ref.MEMBER_FIELDS} for k, m in members.items()}
     for name, line_no, header, values in sorted(records, key=lambda r: (ref._delivery_key(r[0]), r[1])):

@@ -14,9 +14,10 @@ from pyspark.sql import types as T
 
 from tillpoint.functions.rules import to_cents
 from tillpoint.operators.catalog import table_exists
+from tillpoint.operators.lookups import BROADCAST_ROW_LIMIT
 from tillpoint.operators.ordered import global_positions
 from tillpoint.plans.uploads import KNOWN_COLUMNS, upload_file_report
-from tillpoint.session import ship_by_value
+from tillpoint.session import cut_lineage, ship_by_value
 from tillpoint.sources.uploads import KEY_COLUMNS
 
 ship_by_value(__name__)
@@ -48,7 +49,8 @@ def upload_lines_of(rows: DataFrame, target: str, date: str, lines_per_file: int
     """
     columns, key = KNOWN_COLUMNS[target], KEY_COLUMNS[target]
     line = F.concat_ws(",", *[_text_of(name, declared, rows.schema[name].dataType) for name, declared in columns])
-    placed = global_positions(rows.select(key, line.alias("line")), [F.col(key)])
+    # Sorting reads its input twice, first for the bounds of the ranges.
+    placed = global_positions(cut_lineage(rows.select(key, line.alias("line"))), [F.col(key)])
     number = F.floor(F.col("pos") / lines_per_file)
     data = placed.select(number.alias("number"), (F.col("pos") % lines_per_file + 2).alias("line_no"), "line")
     header = F.lit(",".join(name for name, _ in columns))
@@ -98,10 +100,10 @@ def export_files(spark: SparkSession, lines: DataFrame, folder: str, table: str)
     The table leaves the files of an earlier run for the new ones in one step, once
     the import's own check accepts each of them.
     """
-    write_files(lines, folder)
+    few_files = write_files(lines, folder) <= BROADCAST_ROW_LIMIT
     staged = f"{table}_staged"
     _point_to(spark, staged, folder)
-    refused = upload_file_report(read_files(spark, staged)).where("not accepted")
+    refused = upload_file_report(read_files(spark, staged), few_files).where("not accepted")
     if not refused.isEmpty():
         raise RuntimeError(f"exported files that an import would refuse: {refused.limit(20).collect()}")
     _point_to(spark, table, folder)
