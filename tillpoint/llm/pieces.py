@@ -37,6 +37,8 @@ SPACE = "▁"
 LONG_WORD = 1000
 #: Characters of a long word whose pieces are looked up at a time.
 BLOCK = 1 << 14
+#: Bytes of text whose lattices are held at once.
+SLICE_BYTES = 1_000_000
 
 
 class Vocabulary:
@@ -200,7 +202,7 @@ def sampled_pieces(text: Column | str, key: Column | str, model: bytes, seed: in
     gives null and an empty one no pieces.
     """
     key = F.xxhash64(F.lit(seed), key)
-    return batch_column(lambda: _sampler(model, smoothing), "array<int>", text, key)
+    return batch_column(lambda: _sampler(model, smoothing), "array<int>", text, key, slice_bytes=SLICE_BYTES)
 
 
 def _units(text: str) -> list[str]:
