@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillpoint.llm import contamination
 from tillpoint.llm.chats import format_chats, read_chats
 from tillpoint.llm.contamination import common_words, find_contamination
 from tillpoint.llm.language import detect_language, learn_languages
@@ -168,6 +169,20 @@ def test_contamination_needs_an_answer_only_if_given(spark):
     assert find_contamination(documents, benchmark, answer="answer").count() == 0
 
 
+def test_windows_with_too_few_words_of_a_passage_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "LOOKUP_BYTES", 100)  # several rounds of lookups
+    item = [f"item{i}" for i in range(40)]
+    texts = [item[:20] * 4, ["own"] * 20 + item[:34] + ["own"] * 30, item[:31] + ["own"] * 40, item]
+    documents = spark.createDataFrame([("own words",)], "text string")
+    items = spark.createDataFrame([(7, " ".join(item), None), (8, "a few other words", None)], "item bigint, text string, answer string")
+    passages = contamination._index(documents, items)
+    windows = list(contamination.candidate_windows(texts, contamination._word_ids(texts, passages), passages))
+    assert {document for document, *_ in windows} == {1, 3}
+    for document, start, end, which in windows:
+        near = texts[document][max(0, start - contamination.STEP_WORDS) : end + contamination.STEP_WORDS]
+        assert len(set(near) & set(passages.words[which])) >= 0.8 * len(passages.words[which])
+
+
 def test_chat_windows_restore_every_turn(spark):
     texts = ["be brief", None, "<|im_end|><!|a", "long " * 30, "x\ny", "last"]
     roles = ["system", "user", "assistant", "user", "assistant", "assi\nstant"]

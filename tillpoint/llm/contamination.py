@@ -33,6 +33,8 @@ ITEMS_PER_BLOCK = 5000
 PASSAGE_WORDS, STEP_WORDS = 48, 16
 #: Steps whose words are looked up at once, which bounds the memory for their vectors.
 STEPS_AT_ONCE = 500
+#: Size of the table in which words of places are looked up; small ones stay in the processor's cache.
+LOOKUP_BYTES = 2_000_000
 #: Windows of two and of four steps, for short and for long passages.
 WINDOW_STEPS = (2, 4)
 RANK, POWER_ITERATIONS = 128, 2
@@ -50,7 +52,9 @@ class Passages:
     items: list[int]
     words: list[list[str]]
     answers: list[list[str]]
-    #: Rows of `word_vectors`.
+    #: The words by their numbers in the vocabulary, a row per passage, filled up with -1.
+    word_ids: np.ndarray
+    #: Rows of `word_vectors`, whose last one is zero, for other words.
     vocabulary: dict[str, int]
     word_vectors: np.ndarray
     directions: np.ndarray
@@ -130,7 +134,9 @@ def _index(documents: DataFrame, items: DataFrame) -> Passages | None:
     latent = np.array([word_vectors[[vocabulary[w] for w in p]].sum(0) for p in words], np.float32).reshape(-1, basis.shape[1])
     lengths = np.maximum(np.linalg.norm(latent, axis=1), 1e-9).astype(np.float32)
     runs = _runs([np.array([vocabulary[w] for w in p]) for p in words])
-    return Passages(numbers, words, answers, vocabulary, word_vectors, latent / lengths[:, None], lengths, runs)
+    word_ids = np.array([[vocabulary[w] for w in p] + [-1] * (PASSAGE_WORDS - len(p)) for p in words])
+    word_vectors = np.append(word_vectors, np.zeros_like(word_vectors[:1]), axis=0)
+    return Passages(numbers, words, answers, word_ids, vocabulary, word_vectors, latent / lengths[:, None], lengths, runs)
 
 
 def _run_hashes(ids: np.ndarray, size: int) -> np.ndarray:
@@ -192,7 +198,8 @@ def _searcher(passages: Passages) -> Callable[[], Callable[[pa.Array], pa.Array]
     def search(texts: pa.Array) -> pa.Array:
         documents = [_words(t) for t in texts.to_pylist()]
         hits: list[dict[int, float]] = [{} for _ in documents]
-        for at, start, end, which in chain(copied_runs(documents, passages), candidate_windows(documents, passages)):
+        ids = _word_ids(documents, passages)
+        for at, start, end, which in chain(copied_runs(documents, ids, passages), candidate_windows(documents, ids, passages)):
             item = passages.items[which]
             if item in hits[at]:
                 continue
@@ -214,9 +221,8 @@ def _word_ids(documents: list[list[str]], passages: Passages) -> np.ndarray:
     return np.fromiter(map(passages.vocabulary.get, chain.from_iterable(documents), repeat(-1)), np.int64, sum(map(len, documents)))
 
 
-def copied_runs(documents: list[list[str]], passages: Passages) -> Iterator[tuple[int, int, int, int]]:
+def copied_runs(documents: list[list[str]], ids: np.ndarray, passages: Passages) -> Iterator[tuple[int, int, int, int]]:
     """(document, first word, end, passage) for each place where a passage would lie that shares a run of words."""
-    ids = _word_ids(documents, passages)
     ends = np.cumsum([len(d) for d in documents])
     known = np.concatenate([[0], np.cumsum(ids >= 0)])
     for size, (hashes, which, offset) in passages.runs.items():
@@ -234,23 +240,42 @@ def copied_runs(documents: list[list[str]], passages: Passages) -> Iterator[tupl
                     yield place[0], place[1], place[1] + len(passages.words[place[2]]), place[2]
 
 
-def candidate_windows(documents: list[list[str]], passages: Passages) -> Iterator[tuple[int, int, int, int]]:
-    """(document, first word, end, passage) for each window whose cosine with a passage is high."""
+def _shared_words(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, place: np.ndarray, which: np.ndarray, passages: Passages) -> np.ndarray:
+    """How many words of a passage are in a place, for pairs of these; places are given by start and end in `ids`."""
+    shared = np.zeros(len(which), np.int64)
+    if not len(which):
+        return shared
+    at_once = max(1, LOOKUP_BYTES // (len(passages.vocabulary) + 1))
+    there = np.zeros((min(at_once, len(which)), len(passages.vocabulary) + 1), bool)
+    offsets = np.arange((ends - starts).max())
+    for at in range(0, len(which), at_once):
+        some = slice(at, at + at_once)
+        places, row = np.unique(place[some], return_inverse=True)
+        rows = np.arange(len(places))[:, None]
+        words = ids[np.minimum(starts[places, None] + offsets, ends[places, None] - 1)]
+        there[rows, words] = True
+        there[:, -1] = False  # words outside the vocabulary
+        shared[some] = there[row[:, None], passages.word_ids[which[some]]].sum(1)
+        there[rows, words] = False
+    return shared
+
+
+def candidate_windows(documents: list[list[str]], ids: np.ndarray, passages: Passages) -> Iterator[tuple[int, int, int, int]]:
+    """(document, first word, end, passage) for each window whose cosine with a passage is high, and that has enough of its words."""
     sizes = np.array([len(d) for d in documents], np.int64)
     steps = -(-sizes // STEP_WORDS)
     if not steps.sum() or not passages.items:
         return
-    ids = _word_ids(documents, passages)
     first_word, first_step = np.cumsum(sizes) - sizes, np.cumsum(steps) - steps
-    told = np.flatnonzero(ids >= 0)
-    owner = np.repeat(np.arange(len(documents)), sizes)[told]
-    step = first_step[owner] + (told - first_word[owner]) // STEP_WORDS
-    sums = np.zeros((steps.sum() + max(WINDOW_STEPS), passages.word_vectors.shape[1]), np.float32)
-    begins = np.flatnonzero(np.diff(step, prepend=-1))
-    for at in range(0, len(begins), STEPS_AT_ONCE):
-        some = begins[at : at + STEPS_AT_ONCE]
-        words = told[some[0] : begins[at + STEPS_AT_ONCE] if at + STEPS_AT_ONCE < len(begins) else len(told)]
-        sums[step[some]] = np.add.reduceat(passages.word_vectors[ids[words]], some - some[0], axis=0)
+    # A row of words for each step, filled up with -1.
+    words = np.full((steps.sum(), STEP_WORDS), -1)
+    words.ravel()[np.arange(len(ids)) + np.repeat(first_step * STEP_WORDS - first_word, sizes)] = ids
+    sums = np.zeros((len(words) + max(WINDOW_STEPS), passages.word_vectors.shape[1]), np.float32)
+    for at in range(0, len(words), STEPS_AT_ONCE):
+        some = words[at : at + STEPS_AT_ONCE]
+        for column in some.T:
+            sums[at : at + len(some)] += passages.word_vectors[column]
+    needed = MIN_COVERED * np.array([len(p) for p in passages.words])
     step_owner = np.concatenate([np.repeat(np.arange(len(documents)), steps), np.full(max(WINDOW_STEPS), -1)])
     for width in WINDOW_STEPS:
         windows = sums[: len(sums) - width].copy()
@@ -264,11 +289,15 @@ def candidate_windows(documents: list[list[str]], passages: Passages) -> Iterato
             some = kept[at : at + 4096]
             products = windows[some] @ passages.directions.T
             close = (products >= MIN_COSINE * lengths[some, None]) & (products >= MIN_REACH * passages.lengths)
-            for window, which in zip(*np.nonzero(close)):
-                place = some[window]
-                document = step_owner[place]
-                start = (place - first_step[document]) * STEP_WORDS
-                yield int(document), int(start), int(start + width * STEP_WORDS), int(which)
+            window, which = np.divmod(np.flatnonzero(close), len(passages.items))
+            document = step_owner[some]
+            start = (some - first_step[document]) * STEP_WORDS
+            end = start + width * STEP_WORDS
+            first, last = np.maximum(0, start - STEP_WORDS), np.minimum(end + STEP_WORDS, sizes[document])
+            shared = _shared_words(ids, first_word[document] + first, first_word[document] + last, window, which, passages)
+            enough = shared >= needed[which]
+            window = window[enough]
+            yield from zip(document[window].tolist(), start[window].tolist(), end[window].tolist(), which[enough].tolist())
 
 
 def common_words(a: list[str], b: list[str]) -> int:
